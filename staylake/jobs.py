@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
-from staylake.plans import gold, reconcile, silver
+from staylake.plans import gold, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
 from staylake.schemas import GOLD
 from staylake.session import scratch_path
@@ -159,3 +159,129 @@ def run_history(spark: SparkSession, source_dir: str, step: str | None = None) -
     return history(RawTables(spark, source_dir).run_log(), step)
 
 
+
+
+# Reports -----------------------------------------------------------------------------------
+def _raw_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, source_dir)
+    return {e.raw: raw.table(e.raw) for e in ENTITIES.values()}
+
+
+def _silver_frames(s: silver.SilverFrames) -> dict[str, DataFrame]:
+    return {name: getattr(s, name) for name in ENTITIES}
+
+
+def hotel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hotel_monthly_revenue(_silver(spark, source_dir).bookings)
+
+
+def top_hotels_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_hotels_by_revenue(reports.hotel_monthly_revenue(_silver(spark, source_dir).bookings))
+
+
+def city_monthly_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.city_monthly_dashboard(s.bookings, s.room_inventory, s.hotels)
+
+
+def channel_segment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.channel_segment_mix(_silver(spark, source_dir).bookings)
+
+
+def lead_time_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.lead_time_cancellation(_silver(spark, source_dir).bookings)
+
+
+def length_of_stay_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.length_of_stay_mix(_silver(spark, source_dir).bookings)
+
+
+def rate_vs_base_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.rate_vs_base_rate(s.bookings, s.room_types)
+
+
+def payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.payment_balance(s.bookings, s.payments)
+
+
+def payment_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_status_monthly(_silver(spark, source_dir).payments)
+
+
+def hotel_daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.hotel_daily_occupancy(_silver(spark, source_dir).room_inventory)
+
+
+def revpar_by_hotel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.revpar_by_hotel_month(s.bookings, s.room_inventory)
+
+
+def city_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.city_mismatch_report(s.bookings, s.hotels)
+
+
+def inventory_repeat_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.inventory_repeat_days(_silver(spark, source_dir).room_inventory)
+
+
+def room_nights_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.room_nights_by_month(_silver(spark, source_dir).bookings)
+
+
+def amount_mismatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.amount_mismatch_report(_silver(spark, source_dir).bookings)
+
+
+def rolling_28d_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rolling_28d_bookings(_silver(spark, source_dir).bookings)
+
+
+def hotel_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.hotel_catalog(s.hotels, s.room_types)
+
+
+def amended_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return quality.amended_bookings(s.bookings, s.raw.bookings())
+
+
+def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return quality.orphan_report(_raw_frames(spark, source_dir), _silver_frames(s))
+
+
+def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(_raw_frames(spark, source_dir))
+
+
+def data_quality_scorecard(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    s = _silver(spark, source_dir)
+    rejects = {name: s.rejects(name, run_id) for name in ENTITIES}
+    return quality.data_quality_scorecard(_raw_frames(spark, source_dir), _silver_frames(s), rejects)
+
+
+def parse_quarantined_bookings(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    return quality.parse_quarantined_bookings(reject_bookings(spark, source_dir, run_id))
+
+
+def approx_distinct_raw_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.approx_distinct_raw_keys(_raw_frames(spark, source_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.approx_price_quantiles(_silver(spark, source_dir).bookings)
+
+
+def approx_occupancy_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return quality.approx_occupancy_quantiles(s.room_inventory, s.hotels)
+
+
+def approx_heavy_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.approx_heavy_hotels(RawTables(spark, source_dir).bookings())

@@ -368,3 +368,213 @@ REJECTED_BY_REASON = (
     )
     + ") GROUP BY reason"
 )
+
+
+# Reports ----------------------------------------------------------------------------------
+_MONTH = "CAST(date_trunc('month', checkin_date) AS DATE)"
+
+
+def _rev_report(group_select: str, group_by: str, cols: str) -> str:
+    return (
+        _with("clean_bookings")
+        + f", rev AS ({_rev_agg(group_select, group_by)})\n"
+        + f"SELECT {cols}, confirmed_bookings, cancelled_bookings, total_bookings, total_revenue, "
+        + f"{_adr('rev_cents', 'confirmed_bookings')} AS adr FROM rev"
+    )
+
+
+HOTEL_MONTHLY_REVENUE = _rev_report(f"hotel_id, {_MONTH} AS month", "1, 2", "hotel_id, month")
+
+TOP_HOTELS_BY_REVENUE = (
+    _with("clean_bookings")
+    + f", rev AS ({_rev_agg(f'hotel_id, {_MONTH} AS month', '1, 2')})\n"
+    + """, ranked AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY total_revenue DESC, hotel_id ASC) AS INTEGER) AS rank,
+         hotel_id, total_revenue, confirmed_bookings
+  FROM rev WHERE total_revenue IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10"""
+)
+
+CITY_MONTHLY_DASHBOARD = (
+    _with("clean_bookings", "clean_room_inventory")
+    + """, b AS (SELECT h.city, x.* FROM clean_bookings x JOIN clean_hotels h USING (hotel_id))
+, i AS (SELECT h.city, x.* FROM clean_room_inventory x JOIN clean_hotels h USING (hotel_id))
+"""
+    + f", rev AS ({_rev_agg(f'city, {_MONTH} AS month', '1, 2').replace('FROM clean_bookings', 'FROM b')})\n"
+    + f""", occ AS (
+  SELECT city, CAST(date_trunc('month', date) AS DATE) AS month,
+         {_rate4('sum(occupied_rooms)', 'sum(available_rooms)')} AS occupancy_rate
+  FROM i GROUP BY 1, 2)
+, d AS (
+  SELECT r.city, r.month, r.total_bookings, r.confirmed_bookings, r.cancelled_bookings,
+         {_rate4('r.cancelled_bookings', 'r.total_bookings')} AS cancellation_rate,
+         r.total_revenue, {_adr('r.rev_cents', 'r.confirmed_bookings')} AS adr, o.occupancy_rate
+  FROM rev r LEFT JOIN occ o ON r.city = o.city AND r.month = o.month)
+SELECT city, month, total_bookings, confirmed_bookings, cancelled_bookings, cancellation_rate, total_revenue,
+       adr, occupancy_rate,
+       CASE WHEN adr IS NULL OR occupancy_rate IS NULL THEN NULL ELSE {_revpar('adr', 'occupancy_rate')} END AS revpar
+FROM d"""
+)
+
+CHANNEL_SEGMENT_MIX = _with("clean_bookings") + f"""SELECT {_MONTH} AS month, booking_channel, market_segment,
+  CAST(count(*) AS BIGINT) AS total_bookings,
+  CAST(count(*) FILTER (WHERE booking_status = 'Cancelled') AS BIGINT) AS cancelled_bookings,
+  CAST(sum(total_amount) FILTER (WHERE booking_status = 'Confirmed') AS DECIMAL(28,2)) AS total_revenue
+FROM clean_bookings GROUP BY 1, 2, 3"""
+
+LEAD_TIME_CANCELLATION = _with("clean_bookings") + f"""SELECT lead_band, CAST(count(*) AS BIGINT) AS total_bookings,
+  CAST(count(*) FILTER (WHERE booking_status = 'Cancelled') AS BIGINT) AS cancelled_bookings,
+  {_rate4("count(*) FILTER (WHERE booking_status = 'Cancelled')", 'count(*)')} AS cancellation_rate
+FROM (
+  SELECT *, CASE WHEN booking_date IS NULL OR checkin_date - booking_date < 0 THEN 'unknown'
+                 WHEN checkin_date - booking_date <= 6 THEN '0-6'
+                 WHEN checkin_date - booking_date <= 29 THEN '7-29'
+                 WHEN checkin_date - booking_date <= 89 THEN '30-89'
+                 ELSE '90+' END AS lead_band
+  FROM clean_bookings) GROUP BY 1"""
+
+LENGTH_OF_STAY_MIX = _with("clean_bookings") + f"""SELECT {_MONTH} AS month, nights,
+  CAST(count(*) AS BIGINT) AS total_bookings,
+  CAST(count(*) FILTER (WHERE booking_status = 'Confirmed') AS BIGINT) AS confirmed_bookings,
+  CAST(sum(total_amount) FILTER (WHERE booking_status = 'Confirmed') AS DECIMAL(28,2)) AS total_revenue
+FROM clean_bookings GROUP BY 1, 2"""
+
+RATE_VS_BASE_RATE = _with("clean_bookings", "clean_room_types") + f""", base AS (
+  SELECT hotel_id, room_type, max(base_rate) AS base_rate FROM clean_room_types GROUP BY 1, 2)
+, bk AS (
+  SELECT hotel_id, room_type, {_MONTH} AS month, count(*) AS n,
+         sum(CAST(room_price_per_night * 100 AS HUGEINT)) AS price_cents
+  FROM clean_bookings GROUP BY 1, 2, 3)
+, j AS (
+  SELECT bk.*, base.base_rate, {_adr('price_cents', 'n')} AS avg_price
+  FROM bk JOIN base USING (hotel_id, room_type))
+SELECT hotel_id, room_type, month, CAST(n AS BIGINT) AS bookings, avg_price, CAST(base_rate AS DECIMAL(18,2)) AS base_rate,
+       CAST({_rate4('CAST(avg_price * 100 AS HUGEINT)', 'CAST(base_rate * 100 AS HUGEINT)')} AS DECIMAL(12,4)) AS price_to_base
+FROM j"""
+
+PAYMENT_BALANCE = _with("clean_payments") + """, p AS (
+  SELECT booking_id, count(*) AS n,
+         sum(paid_amount) FILTER (WHERE payment_status = 'Paid') AS paid,
+         sum(paid_amount) FILTER (WHERE payment_status = 'Refunded') AS refunded
+  FROM clean_payments GROUP BY 1)
+SELECT b.booking_id, b.booking_status, b.total_amount, CAST(coalesce(p.n, 0) AS BIGINT) AS payment_count,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(28,2)) AS paid_amount,
+       CAST(coalesce(p.refunded, 0) AS DECIMAL(28,2)) AS refunded_amount,
+       CAST(b.total_amount - coalesce(p.paid, 0) + coalesce(p.refunded, 0) AS DECIMAL(28,2)) AS balance
+FROM clean_bookings b LEFT JOIN p USING (booking_id)"""
+
+PAYMENT_STATUS_MONTHLY = _with("clean_payments") + """SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month,
+  payment_status, CAST(count(*) AS BIGINT) AS payments, CAST(sum(paid_amount) AS DECIMAL(28,2)) AS amount
+FROM clean_payments GROUP BY 1, 2"""
+
+HOTEL_DAILY_OCCUPANCY = _with("clean_room_inventory") + f"""SELECT hotel_id, date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(sum(occupied_rooms) AS BIGINT) AS occupied_rooms, CAST(sum(available_rooms) AS BIGINT) AS available_rooms,
+  {_rate4('sum(occupied_rooms)', 'sum(available_rooms)')} AS occupancy_rate
+FROM clean_room_inventory GROUP BY 1, 2"""
+
+REVPAR_BY_HOTEL_MONTH = (
+    _with("clean_bookings", "clean_room_inventory")
+    + f", rev AS ({_rev_agg(f'hotel_id, {_MONTH} AS month', '1, 2')})\n"
+    + f""", occ AS (
+  SELECT hotel_id, CAST(date_trunc('month', date) AS DATE) AS month,
+         {_rate4('sum(occupied_rooms)', 'sum(available_rooms)')} AS occupancy_rate
+  FROM clean_room_inventory GROUP BY 1, 2)
+, d AS (SELECT r.hotel_id, r.month, {_adr('r.rev_cents', 'r.confirmed_bookings')} AS adr, o.occupancy_rate
+        FROM rev r LEFT JOIN occ o ON r.hotel_id = o.hotel_id AND r.month = o.month)
+SELECT hotel_id, month, adr, occupancy_rate,
+       CASE WHEN adr IS NULL OR occupancy_rate IS NULL THEN NULL ELSE {_revpar('adr', 'occupancy_rate')} END AS revpar
+FROM d"""
+)
+
+CITY_MISMATCH_REPORT = _with("clean_bookings") + """SELECT h.city AS hotel_city, b.city AS booking_city,
+  CAST(count(*) AS BIGINT) AS bookings
+FROM clean_bookings b JOIN clean_hotels h USING (hotel_id)
+WHERE h.city IS DISTINCT FROM b.city GROUP BY 1, 2"""
+
+INVENTORY_REPEAT_DAYS = _with("clean_room_inventory") + """SELECT hotel_id, date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT (available_rooms, occupied_rooms)) AS BIGINT) AS versions,
+  CAST(min(occupied_rooms) AS INTEGER) AS min_occupied, CAST(max(occupied_rooms) AS INTEGER) AS max_occupied
+FROM clean_room_inventory GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+# Brute force: one row per stay-night.
+ROOM_NIGHTS_BY_MONTH = _with("clean_bookings") + """, nights AS (
+  SELECT booking_id, unnest(generate_series(CAST(checkin_date AS TIMESTAMP), CAST(checkout_date AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS night
+  FROM clean_bookings WHERE booking_status = 'Confirmed' AND checkout_date > checkin_date)
+SELECT CAST(date_trunc('month', night) AS DATE) AS month, CAST(count(*) AS BIGINT) AS room_nights,
+       CAST(count(DISTINCT booking_id) AS BIGINT) AS bookings
+FROM nights GROUP BY 1"""
+
+AMOUNT_MISMATCH_REPORT = _with("clean_bookings") + f"""SELECT {_MONTH} AS month, CAST(count(*) AS BIGINT) AS bookings,
+  CAST(count(*) FILTER (WHERE total_amount <> nights * room_price_per_night) AS BIGINT) AS mismatched,
+  CAST(coalesce(sum(total_amount - nights * room_price_per_night) FILTER (WHERE total_amount <> nights * room_price_per_night), 0) AS DECIMAL(28,2)) AS total_gap
+FROM clean_bookings GROUP BY 1"""
+
+# Brute force: a self-join of daily counts over the trailing window.
+ROLLING_28D_BOOKINGS = _with("clean_bookings") + """, d AS (SELECT hotel_id, checkin_date, count(*) AS n FROM clean_bookings GROUP BY 1, 2)
+SELECT a.hotel_id, a.checkin_date, CAST(a.n AS BIGINT) AS day_bookings, CAST(sum(b.n) AS BIGINT) AS bookings_28d
+FROM d a JOIN d b ON a.hotel_id = b.hotel_id AND b.checkin_date BETWEEN a.checkin_date - 27 AND a.checkin_date
+GROUP BY a.hotel_id, a.checkin_date, a.n"""
+
+HOTEL_CATALOG = _with("clean_room_types") + """, rt AS (
+  SELECT hotel_id, count(*) AS n, min(base_rate) AS lo, max(base_rate) AS hi,
+         string_agg(DISTINCT room_type, ', ' ORDER BY room_type) AS types
+  FROM clean_room_types GROUP BY 1)
+SELECT h.hotel_id, h.hotel_name, h.city, h.total_rooms, CAST(coalesce(rt.n, 0) AS BIGINT) AS room_types,
+       CAST(rt.lo AS DECIMAL(18,2)) AS min_base_rate, CAST(rt.hi AS DECIMAL(18,2)) AS max_base_rate,
+       coalesce(rt.types, '') AS room_type_list
+FROM clean_hotels h LEFT JOIN rt USING (hotel_id)"""
+
+AMENDED_BOOKINGS = _with("clean_bookings") + f""", v AS (
+  SELECT {_trim('booking_id')} AS booking_id, count(*) AS versions
+  FROM (SELECT DISTINCT * FROM bookings_raw) WHERE booking_id IS NOT NULL AND {_trim('booking_id')} <> ''
+  GROUP BY 1 HAVING count(*) >= 2)
+SELECT {_MONTH} AS month, CAST(count(*) AS BIGINT) AS bookings,
+  CAST(count(v.booking_id) AS BIGINT) AS amended,
+  CAST(count(v.booking_id) FILTER (WHERE booking_status = 'Cancelled') AS BIGINT) AS amended_cancelled
+FROM clean_bookings b LEFT JOIN v USING (booking_id) GROUP BY 1"""
+
+ORPHAN_REPORT = _with("clean_bookings") + f"""SELECT 'room_types_raw' AS source_table, 'hotels' AS parent_table,
+  CAST(count(*) FILTER (WHERE {_orphan('r.hotel_id', 'clean_hotels', 'hotel_id')}) AS BIGINT) AS orphan_rows FROM room_types_raw r
+UNION ALL SELECT 'bookings_raw', 'hotels', CAST(count(*) FILTER (WHERE {_orphan('r.hotel_id', 'clean_hotels', 'hotel_id')}) AS BIGINT) FROM bookings_raw r
+UNION ALL SELECT 'payments_raw', 'bookings', CAST(count(*) FILTER (WHERE {_orphan('r.booking_id', 'clean_bookings', 'booking_id')}) AS BIGINT) FROM payments_raw r
+UNION ALL SELECT 'room_inventory_raw', 'hotels', CAST(count(*) FILTER (WHERE {_orphan('r.hotel_id', 'clean_hotels', 'hotel_id')}) AS BIGINT) FROM room_inventory_raw r"""
+
+
+def _dup(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS source_table, {_trim(key)} AS key_value, CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(count(DISTINCT r) AS BIGINT) AS distinct_rows
+FROM (SELECT *, {table} AS r FROM {table}) t
+WHERE {key} IS NOT NULL AND {_trim(key)} <> '' GROUP BY 2 HAVING count(*) >= 2"""
+
+
+DUPLICATE_KEY_REPORT = "\nUNION ALL\n".join(
+    _dup(t, k)
+    for t, k in (("hotels_raw", "hotel_id"), ("room_types_raw", "room_type_id"), ("bookings_raw", "booking_id"), ("payments_raw", "payment_id"))
+)
+
+
+def _count(q: str) -> str:
+    return f"(SELECT count(*) FROM ({q}))"
+
+
+def _score(table: str, key: str, silver_sql: str, reject_sql: str) -> str:
+    return f"""SELECT '{table}' AS source_table, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS raw_rows,
+  CAST({_count(silver_sql)} AS BIGINT) AS silver_rows, CAST({_count(reject_sql)} AS BIGINT) AS rejected_rows,
+  CAST((SELECT count(*) FROM {table} WHERE {key} IS NULL OR {_trim(key)} = '') AS BIGINT) AS null_key_rows"""
+
+
+DATA_QUALITY_SCORECARD = "\nUNION ALL\n".join(
+    [
+        _score("hotels_raw", "hotel_id", CLEAN_HOTELS, REJECT_HOTELS),
+        _score("room_types_raw", "room_type_id", CLEAN_ROOM_TYPES, REJECT_ROOM_TYPES),
+        _score("bookings_raw", "booking_id", CLEAN_BOOKINGS, REJECT_BOOKINGS),
+        _score("payments_raw", "payment_id", CLEAN_PAYMENTS, REJECT_PAYMENTS),
+        _score("room_inventory_raw", "hotel_id", CLEAN_ROOM_INVENTORY, REJECT_ROOM_INVENTORY),
+    ]
+)
+
+# The raw rows the booking quarantine selects, which its payloads must parse back into.
+PARSE_QUARANTINED_BOOKINGS = REJECT_BOOKINGS.replace(
+    _reject("bronze.bookings_raw", "silver.bookings", "INVALID_BOOKING_OR_FK", "bookings_raw", _BOOKING_COLS, "X").split(" FROM ")[0],
+    "SELECT r.*",
+)
