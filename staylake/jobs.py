@@ -8,6 +8,8 @@ what was stored. Pure reporting jobs return a lazy plan over the raw tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
 from staylake.plans import gold, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
-from staylake.schemas import GOLD
+from staylake.plans.pipeline import Pipeline, StageFailed
+from staylake.schemas import BRONZE, GOLD
 from staylake.session import scratch_path
+from staylake.sources import checksum, landing
 from staylake.sources.audit_tables import Quarantine
 from staylake.sources.tables import RawTables
 from staylake.sources.warehouse import Warehouse
@@ -285,3 +289,94 @@ def approx_occupancy_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 def approx_heavy_hotels(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.approx_heavy_hotels(RawTables(spark, source_dir).bookings())
+
+
+# Landed files and the pipeline -------------------------------------------------------------
+def _pipeline(spark: SparkSession, name: str) -> Pipeline:
+    return Pipeline(_warehouse(spark, name), DEFAULT_RULES)
+
+
+def csv_ingest(spark: SparkSession, source_dir: str, entity: str = "bookings_raw") -> DataFrame:
+    return landing.csv_ingest(RawTables(spark, source_dir).landing(), entity)
+
+
+def landing_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.file_validation(RawTables(spark, source_dir).landing())
+
+
+def file_checksum(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checksum.landed_file_checksums(RawTables(spark, source_dir).landing())
+
+
+def load_bronze(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    return _pipeline(spark, "load_bronze").load_bronze(RawTables(spark, source_dir).landing(), run_id)
+
+
+def idempotent_reload(spark: SparkSession, source_dir: str, entity: str = "hotels_raw") -> DataFrame:
+    """Load one bronze table from its landed files twice; the table after the second load."""
+    p = _pipeline(spark, "idempotent_reload")
+    landed = RawTables(spark, source_dir).landing()
+    for attempt in ("first", "second"):
+        run_id = f"{run_id_now()}-{attempt}"
+        if not p.load_entity(landed, entity, run_id):
+            raise StageFailed(f"load of {entity} failed")
+    return p.warehouse.read("bronze", entity, BRONZE[entity])
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Build silver from the raw tables as bronze; the six counts logged for the run."""
+    run_id = run_id or run_id_now()
+    return _pipeline(spark, "layer_row_counts").build_silver(run_id, _raw_frames(spark, source_dir))
+
+
+def build_silver(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    return _pipeline(spark, "build_silver").build_silver(run_id, _raw_frames(spark, source_dir))
+
+
+def build_gold(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    p = _pipeline(spark, "build_gold")
+    p.build_silver(run_id, _raw_frames(spark, source_dir))
+    return p.build_gold(run_id)
+
+
+def run_all_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    return _pipeline(spark, "run_all_layers").run_all(RawTables(spark, source_dir).landing(), run_id)
+
+
+def run_log(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """Run the whole pipeline once; the run-log rows it appended."""
+    run_id = run_id or run_id_now()
+    p = _pipeline(spark, "run_log")
+    p.run_all(RawTables(spark, source_dir).landing(), run_id)
+    return p.run_log.read().where(F.col("run_id") == run_id)
+
+
+def export_dashboard(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    run_id = run_id or run_id_now()
+    p = _pipeline(spark, "export_dashboard")
+    p.build_silver(run_id, _raw_frames(spark, source_dir))
+    p.build_gold(run_id)
+    return p.export_dashboard(f"{p.warehouse.root}/exports/dashboard_monthly_summary")
+
+
+def rebuild_gold_month(spark: SparkSession, source_dir: str, month: dt.date = DEFAULT_RULES.period_start) -> DataFrame:
+    """Build gold, then recompute one month from silver; the month's dashboard row."""
+    run_id = run_id_now()
+    p = _pipeline(spark, "rebuild_gold_month")
+    p.build_silver(run_id, _raw_frames(spark, source_dir))
+    p.build_gold(run_id)
+    return p.rebuild_gold_month(month)
+
+
+def append_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine two runs ('run_a', then 'run_b') into one table; rows per run and reason."""
+    s = _silver(spark, source_dir)
+    q = Quarantine(_warehouse(spark, "append_quarantine"))
+    for run_id in ("run_a", "run_b"):
+        for name, entity in ENTITIES.items():
+            q.append(s.rejects(name, run_id), run_id, entity.raw)
+    return q.read().groupBy("run_id", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rejected_count"))

@@ -578,3 +578,9 @@ PARSE_QUARANTINED_BOOKINGS = REJECT_BOOKINGS.replace(
     _reject("bronze.bookings_raw", "silver.bookings", "INVALID_BOOKING_OR_FK", "bookings_raw", _BOOKING_COLS, "X").split(" FROM ")[0],
     "SELECT r.*",
 )
+
+# Landed files ------------------------------------------------------------------------------
+FILE_CHECKSUM = """SELECT file_name,
+  sha256(string_agg(coalesce(line, '') || chr(10), '' ORDER BY line_no)) AS checksum,
+  CAST(sum(strlen(coalesce(line, '')) + 1) AS BIGINT) AS size_bytes
+FROM landing_csv GROUP BY file_name"""
