@@ -66,6 +66,17 @@ class Warehouse:
                 return path
         return None
 
+    def current_version(self, layer: str, table: str) -> int | None:
+        """Number of the newest committed version, or None."""
+        path = self.current_version_path(layer, table)
+        return None if path is None else int(_VERSION.match(path.rsplit("/", 1)[1]).group(1))
+
+    def read_version(self, layer: str, table: str, version: int | None, schema: T.StructType) -> DataFrame:
+        """The table as of a committed version (None: before its first write, i.e. empty)."""
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.table_path(layer, table)}/v{version:06d}")
+
     def has(self, layer: str, table: str) -> bool:
         return self.current_version_path(layer, table) is not None
 
