@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
-from staylake.plans import gold, quality, reconcile, reports, silver
+from staylake.plans import gold, models, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed
 from staylake.schemas import BRONZE, GOLD
@@ -380,3 +380,23 @@ def append_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, entity in ENTITIES.items():
             q.append(s.rejects(name, run_id), run_id, entity.raw)
     return q.read().groupBy("run_id", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rejected_count"))
+
+
+# Learned and scored reports ----------------------------------------------------------------
+def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return models.cancellation_model(s.bookings, s.hotels)
+
+
+def occupancy_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return models.occupancy_forecast(s.room_inventory, s.hotels)
+
+
+def booking_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.booking_anomaly_scores(RawTables(spark, source_dir).bookings())
+
+
+def hotel_kpi_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return models.hotel_kpi_clustering(models.hotel_month_profile(s.bookings, s.room_inventory))
