@@ -14,15 +14,16 @@ the gold tables are reconciled against gold *as stored*.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES, Rules
 from staylake.functions.audit import audit_message
 from staylake.plans import gold, reconcile
-from staylake.plans.audit import layer_row_counts
 from staylake.plans.entities import BUILD_ORDER, ENTITIES, PARENT_KEY
 from staylake.plans.silver import clean, reject
 from staylake.schemas import BRONZE, BRONZE_ORDER, GOLD, RECONCILIATION, SILVER
@@ -32,6 +33,19 @@ from staylake.sources.landing import file_validation, parsed_records
 from staylake.sources.warehouse import Warehouse
 
 
+def run_concurrently(tasks: list) -> list:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Independent table writes then share the cluster instead of queueing: a small table's job no
+    longer leaves most executors idle while a large one waits behind it.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class StageFailed(RuntimeError):
     """A pipeline stage failed; it has been logged and later stages must not run."""
 
@@ -62,28 +76,65 @@ class Pipeline:
         self.warehouse.replace(files, "audit", f"landed_files_{_safe(run_id)}")
         return self.warehouse.read("audit", f"landed_files_{_safe(run_id)}")
 
-    def load_entity(self, landing: DataFrame, entity: str, run_id: str, files: DataFrame | None = None) -> bool:
-        """Replace one bronze table with the entity's landed files; False (and nothing replaced)
+    def load_entity(self, landing: DataFrame, entity: str, run_id: str) -> bool:
+        """Replace one bronze table with the entity's landed files; False (nothing replaced)
         when a file fails validation or the entity has no files. Logs one row per file."""
-        started = utc_now()
-        files = files if files is not None else self.landed_files(landing, run_id)
-        mine = files.where(F.col("entity") == entity)
-        n_files, n_failed = mine.agg(F.count(F.lit(1)), F.count_if(F.col("status") != "pass")).first()
-        if n_files == 0:
-            self.run_log.log(run_id, "load_bronze", entity, "failed", started, message=f"no landed files for {entity}")
-            return False
-        ok = n_failed == 0
-        if ok:
+        return self._load(landing, run_id, [entity])
+
+    def _load(self, landing: DataFrame, run_id: str, entities: list[str]) -> bool:
+        """Load ``entities`` in order, stopping at the first that fails; logs every attempted file.
+
+        Validation and checksums of all landed files are one job and one small stored table; the
+        per-entity verdicts (five rows) are the only figures brought to the driver.
+        """
+        files = self.landed_files(landing, run_id)
+        verdicts = {
+            r.entity: (r.n_files, r.n_failed)
+            for r in files.groupBy("entity")
+            .agg(F.count(F.lit(1)).alias("n_files"), F.count_if(F.col("status") != "pass").alias("n_failed"))
+            .collect()
+        }
+        # Entities load in order and the first failure stops the rest; every verdict is known
+        # up front, so the entities before the first failure are written concurrently.
+        to_load, failed_entity, missing = [], None, None
+        for entity in entities:
+            n_files, n_failed = verdicts.get(entity, (0, 0))
+            if n_files == 0:
+                missing = entity
+                break
+            if n_failed:
+                failed_entity = entity
+                break
+            to_load.append(entity)
+
+        def write(entity: str):
+            started = utc_now()
             rows = parsed_records(landing, entity).select(*BRONZE[entity].fieldNames())
             self.warehouse.replace(rows, "bronze", entity)
-        ended = utc_now()
-        status = F.when(F.lit(ok), F.lit("success")).otherwise(F.lit("failed"))
+            return (entity, started, utc_now(), True)
+
+        spans = run_concurrently([lambda e=e: write(e) for e in to_load]) if to_load else []
+        if failed_entity is not None:
+            spans.append((failed_entity, utc_now(), utc_now(), False))
+        if missing is not None:
+            self.run_log.log(run_id, "load_bronze", missing, "failed", utc_now(), message=f"no landed files for {missing}")
+        ok_all = failed_entity is None and missing is None
+        if spans:
+            self._log_files(files, run_id, spans)
+        return ok_all
+
+    def _log_files(self, files: DataFrame, run_id: str, spans: list[tuple]) -> None:
+        """One log row per attempted file, written in one append to each audit table."""
+        span = self.spark.createDataFrame(
+            [(e, s, t, ok) for e, s, t, ok in spans], "entity string, started_at timestamp, ended_at timestamp, ok boolean"
+        )
+        ok = F.col("ok")
         message = F.when(
-            F.lit(ok), F.format_string("%d rows -> bronze.%s (%s)", F.col("records"), F.lit(entity), F.col("file_name"))
+            ok, F.format_string("%d rows -> bronze.%s (%s)", F.col("records"), F.col("entity"), F.col("file_name"))
         ).otherwise(
             F.when(
                 F.col("status") == "pass",
-                F.format_string("not loaded: another %s file failed (%s)", F.lit(entity), F.col("file_name")),
+                F.format_string("not loaded: another %s file failed (%s)", F.col("entity"), F.col("file_name")),
             ).otherwise(
                 F.format_string(
                     "invalid file %s: long_records=%d unknown_columns=%d bad_values=%d",
@@ -91,21 +142,22 @@ class Pipeline:
                 )
             )
         )
-        per_file = mine.select(
+        # At most five span rows: a broadcast of a frame whose size is fixed by the entity list.
+        per_file = files.join(F.broadcast(span), "entity").select(
             F.lit(run_id).alias("run_id"),
             F.lit("load_bronze").alias("step"),
-            F.lit(entity).alias("dataset"),
-            F.lit(started).cast("timestamp").alias("started_at"),
-            F.lit(ended).cast("timestamp").alias("ended_at"),
-            status.alias("status"),
-            F.when(F.lit(ok), F.col("records")).cast("bigint").alias("row_count"),
+            F.col("entity").alias("dataset"),
+            "started_at",
+            "ended_at",
+            F.when(ok, F.lit("success")).otherwise(F.lit("failed")).alias("status"),
+            F.when(ok, F.col("records")).cast("bigint").alias("row_count"),
             F.col("checksum"),
             F.substring(message, 1, 1000).alias("message"),
             F.col("file_name"),
         )
-        self.warehouse.append(per_file, "audit", LOAD_FILES)
-        self.run_log.append_frame(per_file)
-        return ok
+        self.warehouse.replace(per_file, "audit", f"{LOAD_FILES}_{_safe(run_id)}")
+        stored = self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}")
+        self.run_log.append_frame(stored)
 
     def load_bronze(self, landing: DataFrame, run_id: str) -> DataFrame:
         """Load the five bronze tables in order, stopping at the first entity that fails.
@@ -115,10 +167,8 @@ class Pipeline:
         """
         started = utc_now()
         try:
-            files = self.landed_files(landing, run_id)
-            for entity in BRONZE_ORDER:
-                if not self.load_entity(landing, entity, run_id, files):
-                    raise StageFailed(f"bronze load of {entity} failed")
+            if not self._load(landing, run_id, list(BRONZE_ORDER)):
+                raise StageFailed("bronze load failed; see the file rows of this run")
         except Exception as exc:
             self.run_log.log(run_id, "load_bronze", "all_bronze_tables", "failed", started, message=str(exc))
             raise
@@ -127,8 +177,8 @@ class Pipeline:
 
     def load_results(self, run_id: str) -> DataFrame:
         """The per-file load rows of one run."""
-        rows = self.warehouse.spark.read.parquet(self.warehouse.table_path("audit", LOAD_FILES))
-        return rows.where(F.col("run_id") == run_id).select("dataset", "file_name", "status", "row_count", "checksum")
+        rows = self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}")
+        return rows.select("dataset", "file_name", "status", "row_count", "checksum")
 
     def bronze(self) -> dict[str, DataFrame]:
         return {t: self.warehouse.read("bronze", t, BRONZE[t]) for t in BRONZE_ORDER}
@@ -136,27 +186,46 @@ class Pipeline:
     # -- silver -----------------------------------------------------------------------------
     def build_silver(self, run_id: str, bronze: dict[str, DataFrame] | None = None) -> DataFrame:
         """Replace the five silver tables (parents first), append this run's quarantine rows and
-        log the counts. Returns the six labelled counts."""
+        log the counts. Returns the six labelled counts.
+
+        Each silver write counts its own rows through an observation, and the quarantine rows of
+        all five entities go out in one write, so the stage runs one job per table plus one for
+        the quarantine, with no extra counting pass.
+        """
         started = utc_now()
         try:
             bronze = bronze or self.bronze()
             stored: dict[str, DataFrame] = {}
-            for name in BUILD_ORDER:
+            counted: dict[str, int] = {}
+
+            def build(name: str) -> None:
                 entity = ENTITIES[name]
                 parent_keys = None
                 if entity.parent is not None:
                     parent_keys = stored[entity.parent].select(PARENT_KEY[entity.parent])
-                raw = bronze[entity.raw]
-                self.warehouse.replace(clean(raw, entity, parent_keys, self.rules), "silver", name)
+                obs = Observation(f"silver_{name}_{uuid.uuid4().hex[:8]}")
+                table = clean(bronze[entity.raw], entity, parent_keys, self.rules).observe(obs, F.count(F.lit(1)).alias("rows"))
+                self.warehouse.replace(table, "silver", name)
+                counted[name] = int(obs.get["rows"])
                 stored[name] = self.warehouse.read("silver", name, SILVER[name])
-                self.quarantine.append(reject(raw, entity, run_id, parent_keys, self.rules), run_id, entity.raw)
-            counts = layer_row_counts(stored, self.quarantine.read_run(run_id))
-            pairs = [(r["t"], int(r["c"])) for r in counts.collect()]
+
+            # Parents first; tables that depend only on written parents are built together.
+            for wave in (("hotels",), ("room_types", "bookings", "room_inventory"), ("payments",)):
+                run_concurrently([lambda n=n: build(n) for n in wave])
+            counts = [(name, counted[name]) for name in BUILD_ORDER]
+            rejects = None
+            for name in BUILD_ORDER:
+                entity = ENTITIES[name]
+                parent_keys = None if entity.parent is None else stored[entity.parent].select(PARENT_KEY[entity.parent])
+                r = reject(bronze[entity.raw], entity, run_id, parent_keys, self.rules)
+                rejects = r if rejects is None else rejects.unionByName(r)
+            load_id = F.regexp_replace(F.col("source_table"), r"^bronze\.", "")
+            counts.append(("rejected_rows_this_run", self.quarantine.append(rejects, run_id, load_id)))
         except Exception as exc:
             self.run_log.log(run_id, "build_silver", "silver_layer", "failed", started, message=str(exc))
             raise
-        self.run_log.log(run_id, "build_silver", "silver_layer", "success", started, message=audit_message(pairs))
-        return self.spark.createDataFrame(pairs, "t string, c bigint")
+        self.run_log.log(run_id, "build_silver", "silver_layer", "success", started, message=audit_message(counts))
+        return self.spark.createDataFrame(counts, "t string, c bigint")
 
     def silver(self) -> dict[str, DataFrame]:
         return {n: self.warehouse.read("silver", n, SILVER[n]) for n in BUILD_ORDER}
@@ -169,12 +238,20 @@ class Pipeline:
         try:
             bookings = wh.read("silver", "bookings", SILVER["bookings"])
             inventory = wh.read("silver", "room_inventory", SILVER["room_inventory"])
-            wh.replace(gold.monthly_revenue(bookings), "gold", "monthly_revenue")
-            wh.replace(gold.monthly_occupancy(inventory), "gold", "monthly_occupancy")
+            run_concurrently(
+                [
+                    lambda: wh.replace(gold.monthly_revenue(bookings), "gold", "monthly_revenue"),
+                    lambda: wh.replace(gold.monthly_occupancy(inventory), "gold", "monthly_occupancy"),
+                ]
+            )
             revenue = wh.read("gold", "monthly_revenue", GOLD["monthly_revenue"])
             occupancy = wh.read("gold", "monthly_occupancy", GOLD["monthly_occupancy"])
-            wh.replace(gold.monthly_dashboard(revenue, occupancy), "gold", "monthly_dashboard")
-            wh.replace(reconcile.reconciliation_report(bookings, revenue), "gold", "reconciliation_report")
+            run_concurrently(
+                [
+                    lambda: wh.replace(gold.monthly_dashboard(revenue, occupancy), "gold", "monthly_dashboard"),
+                    lambda: wh.replace(reconcile.reconciliation_report(bookings, revenue), "gold", "reconciliation_report"),
+                ]
+            )
             report = wh.read("gold", "reconciliation_report", RECONCILIATION)
             summary = "; ".join(f"{r.check_name} diff={r.diff}" for r in report.collect())
         except Exception as exc:

@@ -11,8 +11,9 @@ above the highest id handed out so far, recorded in the small ``audit/rejected_r
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +46,14 @@ class Quarantine:
         top = ids.agg(F.max("last_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
-    def append(self, rejects: DataFrame, run_id: str, load_id: str) -> int:
-        """Add one load of quarantine rows of ``run_id`` (columns: layer, source_table,
-        target_table, reason, row_data; a run_id column, if present, is replaced). Fills
-        ``rejected_id`` and ``rejected_at``. Returns the row count."""
+    def append(self, rejects: DataFrame, run_id: str, load_id: str | Column) -> int:
+        """Add quarantine rows of ``run_id`` (columns: layer, source_table, target_table, reason,
+        row_data; a run_id column, if present, is replaced). ``load_id`` names the load, as a
+        string or as a column when one write carries several loads. Fills ``rejected_id`` and
+        ``rejected_at``. Returns the number of rows written, observed during the write itself."""
         first = self._next_id()
-        obs = Observation(f"quarantine_{load_id}")
+        load = F.lit(load_id) if isinstance(load_id, str) else load_id
+        obs = Observation(f"quarantine_{uuid.uuid4().hex[:8]}")
         rows = rejects.select(
             (F.lit(first) + F.monotonically_increasing_id()).alias("rejected_id"),
             F.lit(run_id).alias("run_id"),
@@ -60,15 +63,15 @@ class Quarantine:
             "reason",
             F.current_timestamp().alias("rejected_at"),
             "row_data",
-            F.lit(load_id).alias("load_id"),
-        ).observe(obs, F.count(F.lit(1)).alias("rows"), F.max("rejected_id").alias("last_id"))
-        self.wh.write_partitions(rows, self.LAYER, self.TABLE, ["run_id", "load_id"])
+            load.alias("load_id"),
+        )
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("rejected_id").alias("last_id"))
+        self.wh.write_partitions(observed, self.LAYER, self.TABLE, ["run_id", "load_id"])
         stats = obs.get
         n = int(stats.get("rows") or 0)
-        last = stats.get("last_id")
         if n:
             alloc = self.spark.createDataFrame(
-                [(run_id, load_id, first, int(last), n, utc_now())],
+                [(run_id, load_id if isinstance(load_id, str) else "*", first, int(stats["last_id"]), n, utc_now())],
                 ID_ALLOCATIONS,
             )
             self.wh.append(alloc, self.LAYER, self.IDS)

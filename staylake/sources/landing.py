@@ -134,37 +134,70 @@ def parsed_records(landing: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def _per_entity(entities: list[str], build) -> Column:
+    """``CASE entity WHEN e THEN build(e) ... END`` over the given entities."""
+    expr = None
+    for e in entities:
+        test = F.col("entity") == F.lit(e)
+        expr = F.when(test, build(e)) if expr is None else expr.when(test, build(e))
+    return expr
+
+
+def _bad_count(entity: str) -> Column:
+    schema = BRONZE[entity]
+    total = F.lit(0)
+    for field in schema.fields:
+        pos = F.array_position(F.col("header"), field.name)
+        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+        _, is_bad = _typed(_null_token(text), field.dataType)
+        total = total + F.when(is_bad, 1).otherwise(0)
+    return total
+
+
 def file_validation(landing: DataFrame, entity: str | None = None) -> DataFrame:
     """Per landed file: records, short/long records, unknown/missing columns, bad values, status.
 
-    With ``entity`` None every entity folder with a declared bronze table is validated.
+    One pass over the landed lines for every entity at once (the entity's column list is picked
+    per row), so the landing table is scanned once and aggregated once, not once per entity.
+    Files in folders without a declared bronze table are ignored.
     """
     entities = [entity] if entity else list(BRONZE)
-    out = None
-    for e in entities:
-        lines = landed_lines(landing, e)
-        headers = _header_frame(lines, BRONZE[e].fieldNames())
-        stats = (
-            parsed_records(landing, e)
-            .groupBy("file_name")
-            .agg(
-                F.count(F.lit(1)).alias("records"),
-                F.count_if(F.col("n_fields") < F.col("n_header")).alias("short_records"),
-                F.count_if(F.col("n_fields") > F.col("n_header")).alias("long_records"),
-                F.sum("bad_values").alias("bad_values"),
-            )
-        )
-        df = headers.join(stats, "file_name", "left").select(
-            "file_name",
-            F.lit(e).alias("entity"),
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce("short_records", F.lit(0)).cast("bigint").alias("short_records"),
-            F.coalesce("long_records", F.lit(0)).cast("bigint").alias("long_records"),
-            F.col("unknown_columns").cast("int").alias("unknown_columns"),
-            F.col("missing_columns").cast("int").alias("missing_columns"),
-            F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values"),
-        )
-        out = df if out is None else out.unionByName(df)
+    lines = landed_lines(landing, entity).where(F.col("entity").isin(entities))
+    known = _per_entity(entities, lambda e: F.array(*[F.lit(c) for c in BRONZE[e].fieldNames()]))
+    headers = lines.where(F.col("line_no") == 1).select(
+        "file_name", "entity", fields_of(F.col("text")).alias("header")
+    ).select(
+        "file_name",
+        "entity",
+        "header",
+        F.size(F.filter("header", lambda h: ~F.array_contains(known, h))).alias("unknown_columns"),
+        F.size(F.filter(known, lambda c: ~F.array_contains(F.col("header"), c))).alias("missing_columns"),
+    )
+    records = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
+        "file_name", fields_of(F.col("text")).alias("fields")
+    )
+    per_record = records.join(headers.select("file_name", "entity", "header"), "file_name").select(
+        "file_name",
+        F.size("fields").alias("n_fields"),
+        F.size("header").alias("n_header"),
+        _per_entity(entities, _bad_count).alias("bad_values"),
+    )
+    stats = per_record.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("n_fields") < F.col("n_header")).alias("short_records"),
+        F.count_if(F.col("n_fields") > F.col("n_header")).alias("long_records"),
+        F.sum("bad_values").alias("bad_values"),
+    )
+    out = headers.join(stats, "file_name", "left").select(
+        "file_name",
+        "entity",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("short_records", F.lit(0)).cast("bigint").alias("short_records"),
+        F.coalesce("long_records", F.lit(0)).cast("bigint").alias("long_records"),
+        F.col("unknown_columns").cast("int").alias("unknown_columns"),
+        F.col("missing_columns").cast("int").alias("missing_columns"),
+        F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values"),
+    )
     ok = (F.col("long_records") == 0) & (F.col("unknown_columns") == 0) & (F.col("bad_values") == 0)
     return out.withColumn("status", F.when(ok, F.lit("pass")).otherwise(F.lit("fail")))
 
