@@ -16,7 +16,7 @@ from staylake.schemas import BRONZE, LANDING
 from staylake.sources import landing as L
 from staylake.sources.checksum import landed_file_checksums
 
-from conftest import as_bag, assert_same_bag
+from bags import as_bag, assert_same_bag
 
 NULLS = set(L.NULL_TOKENS)
 

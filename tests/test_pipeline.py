@@ -16,7 +16,7 @@ from staylake.schemas import BRONZE, GOLD, LANDING, SILVER
 from staylake.sources.tables import RawTables
 from staylake.sources.warehouse import Warehouse
 
-from conftest import as_bag, assert_same_bag
+from bags import as_bag, assert_same_bag
 
 
 def _pipeline(spark) -> Pipeline:

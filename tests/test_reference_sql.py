@@ -7,7 +7,7 @@ import pytest
 from staylake import jobs
 from staylake.plans import reference_sql as R
 
-from conftest import assert_same_bag, duck_bag, spark_bag
+from bags import assert_same_bag, duck_bag, spark_bag
 
 EXACT = {
     "clean_hotels": (jobs.clean_hotels, R.CLEAN_HOTELS),

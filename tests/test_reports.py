@@ -9,7 +9,7 @@ import pytest
 from staylake import jobs
 from staylake.plans import reference_sql as R
 
-from conftest import assert_same_bag, duck, duck_bag, spark_bag
+from bags import assert_same_bag, duck, duck_bag, spark_bag
 
 EXACT = {
     "hotel_monthly_revenue": (jobs.hotel_monthly_revenue, R.HOTEL_MONTHLY_REVENUE),
