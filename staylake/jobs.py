@@ -400,3 +400,13 @@ def booking_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def hotel_kpi_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return models.hotel_kpi_clustering(models.hotel_month_profile(s.bookings, s.room_inventory))
+
+
+def payment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.payment_coverage(s.bookings, s.payments)
+
+
+def hotel_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.hotel_versions(s.raw.hotels(), s.hotels)

@@ -584,3 +584,31 @@ FILE_CHECKSUM = """SELECT file_name,
   sha256(string_agg(coalesce(line, '') || chr(10), '' ORDER BY line_no)) AS checksum,
   CAST(sum(strlen(coalesce(line, '')) + 1) AS BIGINT) AS size_bytes
 FROM landing_csv GROUP BY file_name"""
+
+# Added reports -----------------------------------------------------------------------------
+PAYMENT_COVERAGE = _with("clean_payments") + f""", p AS (
+  SELECT booking_id,
+         coalesce(sum(paid_amount) FILTER (WHERE payment_status = 'Paid'), 0) AS paid,
+         coalesce(sum(paid_amount) FILTER (WHERE payment_status = 'Refunded'), 0) AS refunded
+  FROM clean_payments GROUP BY 1)
+, m AS (
+  SELECT {_MONTH} AS month, count(*) AS n, sum(total_amount) AS rev,
+         coalesce(sum(p.paid), 0) AS paid, coalesce(sum(p.refunded), 0) AS refunded
+  FROM clean_bookings b LEFT JOIN p USING (booking_id)
+  WHERE booking_status = 'Confirmed' GROUP BY 1)
+SELECT month, CAST(n AS BIGINT) AS confirmed_bookings, CAST(rev AS DECIMAL(28,2)) AS confirmed_revenue,
+       CAST(paid AS DECIMAL(28,2)) AS paid_amount, CAST(refunded AS DECIMAL(28,2)) AS refunded_amount,
+       CAST(paid - refunded AS DECIMAL(28,2)) AS net_paid,
+       {_rate4('CAST((paid - refunded) * 100 AS HUGEINT)', 'CAST(rev * 100 AS HUGEINT)')} AS coverage_rate
+FROM m"""
+
+HOTEL_VERSIONS = _with("clean_hotels") + f""", v AS (
+  SELECT {_trim('hotel_id')} AS hotel_id, {_blank_null('hotel_name')} AS hotel_name,
+         {_title(_blank_null('city'))} AS city, total_rooms, count(*) AS raw_rows
+  FROM hotels_raw WHERE hotel_id IS NOT NULL AND {_trim('hotel_id')} <> ''
+  GROUP BY 1, 2, 3, 4)
+SELECT v.hotel_id, v.hotel_name, v.city, v.total_rooms, CAST(v.raw_rows AS BIGINT) AS raw_rows,
+       EXISTS (SELECT 1 FROM clean_hotels h WHERE h.hotel_id = v.hotel_id
+               AND h.hotel_name IS NOT DISTINCT FROM v.hotel_name AND h.city IS NOT DISTINCT FROM v.city
+               AND h.total_rooms IS NOT DISTINCT FROM v.total_rooms) AS in_silver
+FROM v"""

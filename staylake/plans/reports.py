@@ -333,3 +333,70 @@ __all__ = [
     "room_nights_by_month",
     "top_hotels_by_revenue",
 ]
+
+
+def payment_coverage(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per check-in month: confirmed revenue against what its confirmed bookings have paid.
+
+    Payments are summed per booking first (one row per booking), then joined to the confirmed
+    bookings on their unique key and grouped by month. ``coverage_rate`` is net paid (Paid minus
+    Refunded) over confirmed revenue, 4 places, NULL when there is no revenue.
+    """
+    status = F.col("payment_status")
+    per_booking = payments.groupBy("booking_id").agg(
+        F.coalesce(filtered_sum("paid_amount", status == "Paid"), F.lit(0)).alias("paid"),
+        F.coalesce(filtered_sum("paid_amount", status == "Refunded"), F.lit(0)).alias("refunded"),
+    )
+    confirmed = bookings.where(_status(CONFIRMED)).select("booking_id", "checkin_date", "total_amount")
+    joined = confirmed.join(per_booking, "booking_id", "left")
+    agg = joined.groupBy(_checkin_month()).agg(
+        F.count(F.lit(1)).cast("bigint").alias("confirmed_bookings"),
+        F.sum("total_amount").cast(MONEY_SUM).alias("confirmed_revenue"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("paid_amount"),
+        F.coalesce(F.sum("refunded"), F.lit(0)).cast(MONEY_SUM).alias("refunded_amount"),
+    )
+    net = (F.col("paid_amount") - F.col("refunded_amount")).cast(MONEY_SUM)
+    return agg.select(
+        "month",
+        "confirmed_bookings",
+        "confirmed_revenue",
+        "paid_amount",
+        "refunded_amount",
+        net.alias("net_paid"),
+        exact_ratio(net, F.col("confirmed_revenue"), 4, RATE).alias("coverage_rate"),
+    )
+
+
+def hotel_versions(hotels_raw: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Every distinct normalised version of each hotel in the raw rows, with how many raw rows
+    carry it and whether it is the version silver kept.
+
+    Rows are normalised as silver normalises them; NULL and blank ids are left out. Versions are
+    counted with a grouped aggregate (partial aggregation collapses repeats map-side) and matched
+    to silver with a null-safe join on all four columns.
+    """
+    from staylake.plans.entities import HOTELS
+    from staylake.plans.silver import normalize
+
+    versions = (
+        normalize(hotels_raw, HOTELS)
+        .where(F.col("hotel_id").isNotNull() & (F.col("hotel_id") != ""))
+        .groupBy("hotel_id", "hotel_name", "city", "total_rooms")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
+    )
+    kept = hotels.select(
+        F.col("hotel_id").alias("k_id"),
+        F.col("hotel_name").alias("k_name"),
+        F.col("city").alias("k_city"),
+        F.col("total_rooms").alias("k_rooms"),
+        F.lit(True).alias("k"),
+    )
+    cond = (
+        (F.col("hotel_id") == F.col("k_id"))
+        & F.col("hotel_name").eqNullSafe(F.col("k_name"))
+        & F.col("city").eqNullSafe(F.col("k_city"))
+        & F.col("total_rooms").eqNullSafe(F.col("k_rooms"))
+    )
+    return versions.join(kept, cond, "left").select(
+        "hotel_id", "hotel_name", "city", "total_rooms", "raw_rows", F.coalesce("k", F.lit(False)).alias("in_silver")
+    )

@@ -34,6 +34,8 @@ EXACT = {
     "duplicate_key_report": (jobs.duplicate_key_report, R.DUPLICATE_KEY_REPORT),
     "data_quality_scorecard": (jobs.data_quality_scorecard, R.DATA_QUALITY_SCORECARD),
     "parse_quarantined_bookings": (jobs.parse_quarantined_bookings, R.PARSE_QUARANTINED_BOOKINGS),
+    "payment_coverage": (jobs.payment_coverage, R.PAYMENT_COVERAGE),
+    "hotel_versions": (jobs.hotel_versions, R.HOTEL_VERSIONS),
 }
 
 
