@@ -19,7 +19,7 @@ from staylake.plans import gold, models, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed
 from staylake.schemas import BRONZE, GOLD
-from staylake.session import scratch_path
+from staylake.session import scratch_path, tune_session
 from staylake.sources import checksum, landing
 from staylake.sources.audit_tables import Quarantine
 from staylake.sources.tables import RawTables
@@ -27,10 +27,12 @@ from staylake.sources.warehouse import Warehouse
 
 
 def _silver(spark: SparkSession, source_dir: str) -> silver.SilverFrames:
+    tune_session(spark)
     return silver.SilverFrames(RawTables(spark, source_dir), DEFAULT_RULES)
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    tune_session(spark)
     return Warehouse(spark, scratch_path(spark, name))
 
 
@@ -297,10 +299,12 @@ def _pipeline(spark: SparkSession, name: str) -> Pipeline:
 
 
 def csv_ingest(spark: SparkSession, source_dir: str, entity: str = "bookings_raw") -> DataFrame:
+    tune_session(spark)
     return landing.csv_ingest(RawTables(spark, source_dir).landing(), entity)
 
 
 def landing_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    tune_session(spark)
     return landing.file_validation(RawTables(spark, source_dir).landing())
 
 

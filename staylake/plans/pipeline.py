@@ -29,7 +29,7 @@ from staylake.plans.silver import clean, reject
 from staylake.schemas import BRONZE, BRONZE_ORDER, GOLD, RECONCILIATION, SILVER
 from staylake.sources.audit_tables import Quarantine, RunLog, utc_now
 from staylake.sources.checksum import landed_file_checksums
-from staylake.sources.landing import file_validation, parsed_records
+from staylake.sources.landing import entity_of, file_validation, parsed_records, with_header
 from staylake.sources.warehouse import Warehouse
 
 
@@ -69,6 +69,18 @@ class Pipeline:
         return self.warehouse.spark
 
     # -- bronze -----------------------------------------------------------------------------
+    def stage_landing(self, landing: DataFrame, run_id: str) -> DataFrame:
+        """Write the landed lines once, partitioned by entity, and read them back.
+
+        Validation, checksums and the five typed parses all read the staged copy, so files are
+        read and split into lines once, and each entity's parse scans only its own partition.
+        """
+        table = f"landed_lines_{_safe(run_id)}"
+        cols = ["file_name", "arrived_at", "line_no", "line", "header"]
+        lines = with_header(landing).select(*cols).withColumn("entity", entity_of(F.col("file_name")))
+        self.warehouse.replace(lines, "audit", table, partition_by=["entity"])
+        return self.warehouse.read("audit", table)
+
     def landed_files(self, landing: DataFrame, run_id: str) -> DataFrame:
         """Per landed file: entity, validation figures, status and checksum; stored for the run."""
         checks = landed_file_checksums(landing)
@@ -87,6 +99,7 @@ class Pipeline:
         Validation and checksums of all landed files are one job and one small stored table; the
         per-entity verdicts (five rows) are the only figures brought to the driver.
         """
+        landing = self.stage_landing(landing, run_id)
         files = self.landed_files(landing, run_id)
         verdicts = {
             r.entity: (r.n_files, r.n_failed)

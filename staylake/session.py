@@ -17,14 +17,28 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings the jobs are designed for. AQE re-plans joins from measured sizes (a broadcast is only
 # chosen when the materialised side is under the threshold) and splits skewed join partitions.
+# The code-generation limit matches the JVM's own: generated methods above 8,000 bytes of
+# bytecode are never JIT-compiled and run interpreted, several times slower per row (the wide
+# typed projections of the CSV parser hit this); above the limit Spark uses per-expression code.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Spark's built-in value of the code-generation limit, which :func:`tune_session` replaces.
+_SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the code-generation limit above to a session still using Spark's default value."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_HUGE_METHOD_LIMIT) == _SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+
 
 def build_session(master: str = "local[*]", app_name: str = "staylake", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra ``conf`` entries override them."""

@@ -49,12 +49,18 @@ def landed_lines(landing: DataFrame, entity: str | None = None) -> DataFrame:
     """``file_name, entity, line_no, text`` with one trailing CR dropped; optionally one entity."""
     df = landing
     if entity is not None:
-        df = df.where(F.col("file_name").startswith(f"{entity}/"))
+        # A staged landing table is partitioned by entity: filter on it so the scan is pruned.
+        if "entity" in landing.columns:
+            df = df.where(F.col("entity") == F.lit(entity))
+        else:
+            df = df.where(F.col("file_name").startswith(f"{entity}/"))
+    extra = ["header"] if "header" in landing.columns else []
     return df.select(
         "file_name",
         entity_of(F.col("file_name")).alias("entity"),
         "line_no",
         F.regexp_replace("line", "\r$", "").alias("text"),
+        *extra,
     )
 
 
@@ -72,17 +78,62 @@ def _null_token(v: Column) -> Column:
     return F.when(v.isin(list(NULL_TOKENS)), F.lit(None).cast("string")).otherwise(v)
 
 
-def _typed(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """The typed value and a flag that is TRUE when a non-NULL text cannot be cast."""
-    if isinstance(dtype, T.StringType):
-        return v, F.lit(False)
-    if isinstance(dtype, T.IntegerType):
-        d = v.try_cast("decimal(38,10)")
-        integral = d == F.floor(d)
-        value = F.when(integral, d.try_cast("int"))
-        return value, v.isNotNull() & value.isNull()
-    value = v.try_cast(dtype)
-    return value, v.isNotNull() & value.isNull()
+# Every bronze column name with its type; a name has the same type in every table using it.
+COLUMN_TYPES: dict[str, T.DataType] = {f.name: f.dataType for schema in BRONZE.values() for f in schema.fields}
+
+
+def _typed_columns(records: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+    """Typed values ``<name>`` and problem flags ``_bad_<name>`` for the given column names.
+
+    ``records`` carries ``fields`` (the record's texts) and ``header`` (the file's names). Each
+    step is its own projection, so the field lookup, the NULL-token test and the intermediate
+    decimal of an integer are each computed once per value, not once per reference.
+    """
+    texts = records.select(
+        *keep,
+        *[
+            _null_token(
+                F.when(
+                    F.array_position("header", n) > 0,
+                    F.try_element_at("fields", F.array_position("header", n).cast("int")),
+                )
+            ).alias(f"_t_{n}")
+            for n in names
+        ],
+    )
+    staged = texts.select(
+        *keep,
+        *[F.col(f"_t_{n}") for n in names],
+        *[
+            F.col(f"_t_{n}").try_cast("decimal(38,10)").alias(f"_d_{n}")
+            for n in names
+            if isinstance(COLUMN_TYPES[n], T.IntegerType)
+        ],
+    )
+    values = []
+    for n in names:
+        t, dtype = F.col(f"_t_{n}"), COLUMN_TYPES[n]
+        if isinstance(dtype, T.StringType):
+            value = t
+        elif isinstance(dtype, T.IntegerType):
+            d = F.col(f"_d_{n}")
+            value = F.when(d == F.floor(d), d.try_cast("int"))
+        else:
+            value = t.try_cast(dtype)
+        values.append(value.alias(n))
+    typed = staged.select(*keep, *[F.col(f"_t_{n}") for n in names], *values)
+    return typed.select(
+        *keep,
+        *names,
+        *[(F.col(f"_t_{n}").isNotNull() & F.col(n).isNull()).alias(f"_bad_{n}") for n in names],
+    )
+
+
+def _bad_total(names: list[str]) -> Column:
+    total = F.lit(0)
+    for n in names:
+        total = total + F.when(F.col(f"_bad_{n}"), 1).otherwise(0)
+    return total
 
 
 def _header_frame(lines: DataFrame, columns: list[str]) -> DataFrame:
@@ -98,37 +149,58 @@ def _header_frame(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def with_header(landing: DataFrame) -> DataFrame:
+    """Landed lines with ``header``, the parsed first line of each line's file.
+
+    Each header is parsed once per file and attached with one join (one row per file, so AQE
+    broadcasts it from its measured size). Files read whole already carry it; see
+    :func:`landed_file_lines`.
+    """
+    if "header" in landing.columns:
+        return landing
+    firsts = landing.where(F.col("line_no") == 1).select(
+        "file_name", fields_of(F.regexp_replace("line", "\r$", "")).alias("header")
+    )
+    return landing.join(firsts, "file_name", "left")
+
+
+def _records_with_header(lines: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:
+    """Data records with their ``fields`` and their file's ``header`` and column checks."""
+    known = F.array(*[F.lit(c) for c in columns])
+    records = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
+    if "header" in lines.columns:
+        with_header = records.select("file_name", *extra, fields_of(F.col("text")).alias("fields"), "header")
+    else:
+        headers = lines.where(F.col("line_no") == 1).select("file_name", fields_of(F.col("text")).alias("header"))
+        with_header = records.select("file_name", *extra, fields_of(F.col("text")).alias("fields")).join(
+            headers, "file_name"
+        )
+    return with_header.select(
+        "*",
+        F.size(F.filter("header", lambda h: ~F.array_contains(known, h))).alias("unknown_columns"),
+        F.size(F.filter(known, lambda c: ~F.array_contains(F.col("header"), c))).alias("missing_columns"),
+        F.size("fields").alias("n_fields"),
+        F.size("header").alias("n_header"),
+    )
+
+
 def parsed_records(landing: DataFrame, entity: str) -> DataFrame:
     """Every data record of the entity's files, typed, with per-record problem flags.
 
     Columns: file_name, line_no, the bronze columns, ``n_fields``, ``n_header``, ``bad_values``
     (count of uncastable non-NULL fields) and the file's ``unknown_columns``/``missing_columns``.
     """
-    schema = BRONZE[entity]
-    cols = schema.fieldNames()
-    lines = landed_lines(landing, entity)
-    headers = _header_frame(lines, cols)
-    records = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file_name", "line_no", fields_of(F.col("text")).alias("fields")
-    )
-    joined = records.join(headers, "file_name")
-    typed, bad = [], []
-    for field in schema.fields:
-        pos = F.array_position(F.col("header"), field.name)
-        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        value, is_bad = _typed(_null_token(text), field.dataType)
-        typed.append(value.alias(field.name))
-        bad.append(F.when(is_bad, 1).otherwise(0))
-    bad_sum = bad[0]
-    for b in bad[1:]:
-        bad_sum = bad_sum + b
-    return joined.select(
+    cols = BRONZE[entity].fieldNames()
+    joined = _records_with_header(landed_lines(landing, entity), cols, ["line_no"])
+    keep = ["file_name", "line_no", "n_fields", "n_header", "unknown_columns", "missing_columns"]
+    typed = _typed_columns(joined, cols, keep)
+    return typed.select(
         "file_name",
         "line_no",
-        *typed,
-        F.size("fields").alias("n_fields"),
-        F.size("header").alias("n_header"),
-        bad_sum.alias("bad_values"),
+        *cols,
+        "n_fields",
+        "n_header",
+        _bad_total(cols).alias("bad_values"),
         "unknown_columns",
         "missing_columns",
     )
@@ -143,17 +215,6 @@ def _per_entity(entities: list[str], build) -> Column:
     return expr
 
 
-def _bad_count(entity: str) -> Column:
-    schema = BRONZE[entity]
-    total = F.lit(0)
-    for field in schema.fields:
-        pos = F.array_position(F.col("header"), field.name)
-        text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        _, is_bad = _typed(_null_token(text), field.dataType)
-        total = total + F.when(is_bad, 1).otherwise(0)
-    return total
-
-
 def file_validation(landing: DataFrame, entity: str | None = None) -> DataFrame:
     """Per landed file: records, short/long records, unknown/missing columns, bad values, status.
 
@@ -173,14 +234,28 @@ def file_validation(landing: DataFrame, entity: str | None = None) -> DataFrame:
         F.size(F.filter("header", lambda h: ~F.array_contains(known, h))).alias("unknown_columns"),
         F.size(F.filter(known, lambda c: ~F.array_contains(F.col("header"), c))).alias("missing_columns"),
     )
-    records = lines.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file_name", fields_of(F.col("text")).alias("fields")
-    )
-    per_record = records.join(headers.select("file_name", "entity", "header"), "file_name").select(
+    records = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
+    if "header" in lines.columns:
+        with_header = records.select("file_name", "entity", fields_of(F.col("text")).alias("fields"), "header")
+    else:
+        with_header = records.select("file_name", fields_of(F.col("text")).alias("fields")).join(
+            headers.select("file_name", "entity", "header"), "file_name"
+        )
+    names = sorted({c for e in entities for c in BRONZE[e].fieldNames()})
+    joined = with_header.select(
         "file_name",
+        "entity",
+        "fields",
+        "header",
         F.size("fields").alias("n_fields"),
         F.size("header").alias("n_header"),
-        _per_entity(entities, _bad_count).alias("bad_values"),
+    )
+    typed = _typed_columns(joined, names, ["file_name", "entity", "n_fields", "n_header"])
+    per_record = typed.select(
+        "file_name",
+        "n_fields",
+        "n_header",
+        _per_entity(entities, lambda e: _bad_total(BRONZE[e].fieldNames())).alias("bad_values"),
     )
     stats = per_record.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
@@ -218,3 +293,44 @@ def csv_ingest(landing: DataFrame, entity: str = "bookings_raw", with_file_name:
     )
     good = records.join(failed, "file_name", "left_anti")
     return good.select(*(["file_name"] if with_file_name else []), *cols)
+
+
+def _escape(s: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
+
+
+def landed_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
+    """``(file_name, [arrived_at,] line_no, line, header)`` from whole-file rows
+    ``(path, [arrived_at,] value)``; ``header`` is the file's parsed first line.
+
+    ``file_name`` is the path relative to the landing root. The file's bytes are its lines each
+    followed by a newline, so the text after the final newline is not a line.
+    """
+    root = landing_root.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), "^.*?" + _escape(root.split("://")[-1]), "")
+    lines = F.split(F.col("value"), "\n")
+    body = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+    extra = ["arrived_at"] if "arrived_at" in files.columns else []
+    # Everything but the line array is computed before the explode, so the file's text is not
+    # carried into every exploded line.
+    first = F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "")
+    split = files.select(rel.alias("file_name"), *extra, fields_of(first).alias("header"), body.alias("body"))
+    return split.select("file_name", *extra, "header", F.posexplode("body").alias("pos", "line")).select(
+        "file_name", *extra, (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"
+    )
+
+
+def read_landed_files(spark, landing_root: str, entities: list[str] | None = None) -> DataFrame:
+    """A landing folder of CSV files (``<root>/<entity>/<file>``) as landed lines.
+
+    Each file is read whole (one task per file) and split into numbered lines; ``arrived_at`` is
+    the file's modification time. The result has the shape the parser and checksum job take.
+    """
+    root = landing_root.rstrip("/")
+    paths = [f"{root}/{e}/" for e in (entities or list(BRONZE))]
+    files = spark.read.format("text").option("wholetext", True).load(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "value",
+    )
+    return landed_file_lines(files, root).select("file_name", "arrived_at", "line_no", "line", "header")

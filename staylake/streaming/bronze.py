@@ -22,31 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from staylake.schemas import BRONZE
 from staylake.sources.audit_tables import RunLog, utc_now
 from staylake.sources.checksum import landed_file_checksums
-from staylake.sources.landing import file_validation, parsed_records
+from staylake.sources.landing import file_validation, landed_file_lines, parsed_records
 from staylake.sources.warehouse import Warehouse
 
 STREAM_TABLE = "bookings_raw_stream"
 
 
-def landed_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
-    """``(file_name, line_no, line)`` from whole-file rows ``(path, value)``.
-
-    ``file_name`` is the path relative to the landing root. The file's bytes are its lines each
-    followed by a newline, so the text after the final newline is not a line.
-    """
-    root = landing_root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), "^.*?" + _escape(root.split("://")[-1]), "")
-    lines = F.split(F.col("value"), "\n")
-    body = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return files.select(rel.alias("file_name"), F.posexplode(body).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
-def _escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
-
-
 def landed_file_stream(spark: SparkSession, landing_root: str, entity: str, max_files: int = 1) -> DataFrame:
     """Whole landed files of one entity as a stream of ``(path, value)`` rows."""
     return (
