@@ -17,7 +17,7 @@ from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
 from staylake.plans import gold, models, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
-from staylake.plans.pipeline import Pipeline, StageFailed
+from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
 from staylake.schemas import BRONZE, GOLD
 from staylake.session import scratch_path, tune_session
 from staylake.sources import checksum, landing
@@ -91,10 +91,11 @@ def _stored_gold(spark: SparkSession, source_dir: str, name: str) -> tuple[Wareh
     """Write the monthly gold tables to a fresh warehouse; returns it and the silver frames."""
     wh = _warehouse(spark, name)
     s = _silver(spark, source_dir)
-    wh.replace(gold.monthly_revenue(s.bookings), "gold", "monthly_revenue")
-    if name in ("monthly_occupancy", "monthly_dashboard", "kpi_trends", "month_over_month_change"):
-        wh.replace(gold.monthly_occupancy(s.room_inventory), "gold", "monthly_occupancy")
+    writes = [lambda: wh.replace(gold.monthly_revenue(s.bookings), "gold", "monthly_revenue")]
     if name in ("monthly_dashboard", "kpi_trends", "month_over_month_change"):
+        writes.append(lambda: wh.replace(gold.monthly_occupancy(s.room_inventory), "gold", "monthly_occupancy"))
+    run_concurrently(writes)
+    if len(writes) > 1:
         dash = gold.monthly_dashboard(
             wh.read("gold", "monthly_revenue", GOLD["monthly_revenue"]),
             wh.read("gold", "monthly_occupancy", GOLD["monthly_occupancy"]),

@@ -222,18 +222,24 @@ class Pipeline:
                 counted[name] = int(obs.get["rows"])
                 stored[name] = self.warehouse.read("silver", name, SILVER[name])
 
-            # Parents first; tables that depend only on written parents are built together.
-            for wave in (("hotels",), ("room_types", "bookings", "room_inventory"), ("payments",)):
-                run_concurrently([lambda n=n: build(n) for n in wave])
+            def quarantine() -> int:
+                rejects = None
+                for name in BUILD_ORDER:
+                    entity = ENTITIES[name]
+                    parent = entity.parent
+                    parent_keys = None if parent is None else stored[parent].select(PARENT_KEY[parent])
+                    r = reject(bronze[entity.raw], entity, run_id, parent_keys, self.rules)
+                    rejects = r if rejects is None else rejects.unionByName(r)
+                load_id = F.regexp_replace(F.col("source_table"), r"^bronze\.", "")
+                return self.quarantine.append(rejects, run_id, load_id)
+
+            # Parents first; work that depends only on written parents runs together. Rejects
+            # need only the stored hotels and bookings, so they are written beside payments.
+            build("hotels")
+            run_concurrently([lambda n=n: build(n) for n in ("room_types", "bookings", "room_inventory")])
+            _, rejected = run_concurrently([lambda: build("payments"), quarantine])
             counts = [(name, counted[name]) for name in BUILD_ORDER]
-            rejects = None
-            for name in BUILD_ORDER:
-                entity = ENTITIES[name]
-                parent_keys = None if entity.parent is None else stored[entity.parent].select(PARENT_KEY[entity.parent])
-                r = reject(bronze[entity.raw], entity, run_id, parent_keys, self.rules)
-                rejects = r if rejects is None else rejects.unionByName(r)
-            load_id = F.regexp_replace(F.col("source_table"), r"^bronze\.", "")
-            counts.append(("rejected_rows_this_run", self.quarantine.append(rejects, run_id, load_id)))
+            counts.append(("rejected_rows_this_run", rejected))
         except Exception as exc:
             self.run_log.log(run_id, "build_silver", "silver_layer", "failed", started, message=str(exc))
             raise
