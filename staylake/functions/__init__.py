@@ -11,6 +11,8 @@ from staylake.functions.predicates import (
     outside_range,
     require_key,
     missing_key,
+    not_before,
+    within,
 )
 from staylake.functions.numeric import (
     count_ratio,
@@ -39,6 +41,7 @@ __all__ = [
     "missing_key",
     "month_start",
     "not_allowed",
+    "not_before",
     "numeric_range",
     "outside_range",
     "repair_nights",
@@ -51,4 +54,5 @@ __all__ = [
     "trim_spaces",
     "upper_trim",
     "widen_int",
+    "within",
 ]

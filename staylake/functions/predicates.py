@@ -63,6 +63,16 @@ def date_window(c: Column | str, start: dt.date, end: dt.date) -> Column:
     return _col(c).between(F.lit(start), F.lit(end))
 
 
+def not_before(later: Column | str, earlier: Column | str) -> Column:
+    """``later >= earlier`` (check-out not before check-in); NULL when either is NULL."""
+    return _col(later) >= _col(earlier)
+
+
+def within(value: Column | str, lo, upper: Column | str) -> Column:
+    """``lo <= value <= upper`` where the upper bound is another column (occupied within capacity)."""
+    return _col(value).between(F.lit(lo), _col(upper))
+
+
 def all_true(preds: Iterable[Column]) -> Column:
     """AND of the predicates; a row passes only when every one is TRUE."""
     return reduce(lambda a, b: a & b, preds)

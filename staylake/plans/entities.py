@@ -23,12 +23,14 @@ from staylake.functions import (
     map_synonyms,
     missing_key,
     not_allowed,
+    not_before,
     numeric_range,
     outside_range,
     repair_nights,
     title_case,
     trim_spaces,
     upper_trim,
+    within,
 )
 from staylake.schemas import BRONZE
 
@@ -136,7 +138,7 @@ def _bookings_keep(r: Rules) -> list[Column]:
         allowed_values("city", r.cities),
         allowed_values("room_type", r.room_types),
         date_window("checkin_date", r.period_start, r.period_end),
-        _c("checkout_date") >= _c("checkin_date"),
+        not_before("checkout_date", "checkin_date"),
         numeric_range("nights", *r.nights),
         numeric_range("room_price_per_night", *r.nightly_price),
         numeric_range("total_amount", lo=0),
@@ -195,7 +197,7 @@ def _inventory_keep(r: Rules) -> list[Column]:
     return [
         date_window("date", r.period_start, r.period_end),
         numeric_range("available_rooms", *r.available_rooms),
-        _c("occupied_rooms").between(F.lit(0), _c("available_rooms")),
+        within("occupied_rooms", 0, "available_rooms"),
     ]
 
 

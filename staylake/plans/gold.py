@@ -106,6 +106,11 @@ def monthly_dashboard(revenue: DataFrame, occupancy: DataFrame) -> DataFrame:
     return dashboard_from(revenue, occupancy, ("month",))
 
 
+def sort_by_month(df: DataFrame) -> DataFrame:
+    """Months ascending; stored tables promise no order, so readers and exports sort."""
+    return df.orderBy("month")
+
+
 def kpi_trends(dashboard: DataFrame) -> DataFrame:
     """The dashboard's bookings, revenue and ADR series in long form; NULL values are kept."""
     value_type = "decimal(38,2)"

@@ -335,7 +335,7 @@ class Pipeline:
             .csv(path)
         )
         back = self.spark.read.schema(GOLD["monthly_dashboard"]).option("header", True).csv(path)
-        return back.orderBy("month")
+        return gold.sort_by_month(back)
 
 
 def _safe(run_id: str) -> str:

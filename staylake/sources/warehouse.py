@@ -103,6 +103,15 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def declare(self, layer: str, table: str, schema: T.StructType, reset: bool = True) -> None:
+        """Create a replaced table as an empty version with ``schema``.
+
+        With ``reset`` the table gets a new empty version even if it has contents (a bronze
+        table before a reload); without it, an existing table is left as it is.
+        """
+        if reset or not self.has(layer, table):
+            self.replace(self.spark.createDataFrame([], schema), layer, table)
+
     # -- appended tables ---------------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows; creates the table on first use."""
