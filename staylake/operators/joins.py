@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 FOUND = "__parent_found"
 
 
+def _usable(key: Column) -> Column:
+    """TRUE for a key that can match a parent: parent keys are never NULL or empty."""
+    return key.isNotNull() & (key != F.lit(""))
+
+
 def enforce_foreign_key(child: DataFrame, parent_keys: DataFrame, fk: str, pk: str | None = None) -> DataFrame:
-    """Child rows whose ``fk`` equals a parent key; only child columns are kept (a semi join)."""
+    """Child rows whose ``fk`` equals a parent key; only child columns are kept (a semi join).
+
+    Rows whose key is NULL or empty cannot match and are dropped before the join, so they are
+    never shuffled together into one partition.
+    """
     pk = pk or fk
     keys = parent_keys.select(F.col(pk).alias("__pk"))
-    return child.join(keys, child[fk] == keys["__pk"], "left_semi")
+    return child.where(_usable(child[fk])).join(keys, child[fk] == keys["__pk"], "left_semi")
 
 
 def flag_parent(child: DataFrame, parent_keys: DataFrame, fk_expr: Column, pk: str) -> DataFrame:
@@ -28,7 +37,11 @@ def flag_parent(child: DataFrame, parent_keys: DataFrame, fk_expr: Column, pk: s
     key never matches, so it counts as an orphan.
     """
     keys = parent_keys.select(F.col(pk).alias("__pk"), F.lit(True).alias(FOUND))
-    return child.join(keys, fk_expr == keys["__pk"], "left").drop("__pk")
+    # NULL and empty keys are orphans without a lookup; only usable keys go through the join,
+    # so a large share of missing keys never lands in a single shuffle partition.
+    usable = child.where(_usable(fk_expr))
+    missing = child.where(~_usable(fk_expr) | fk_expr.isNull()).withColumn(FOUND, F.lit(None).cast("boolean"))
+    return usable.join(keys, fk_expr == keys["__pk"], "left").drop("__pk").unionByName(missing)
 
 
 def orphan_test() -> Column:
@@ -37,7 +50,8 @@ def orphan_test() -> Column:
 
 
 def find_orphans(child: DataFrame, parent_keys: DataFrame, fk_expr: Column, pk: str) -> DataFrame:
-    """Child rows whose key (as computed by ``fk_expr``) is NULL or absent from the parent keys."""
+    """Child rows whose key (as computed by ``fk_expr``) is NULL, empty or absent from the parent
+    keys. NULL and empty keys bypass the anti join, as in :func:`flag_parent`."""
     keys = parent_keys.select(F.col(pk).alias("__pk"))
-    matched = child.join(keys, fk_expr == keys["__pk"], "left_anti")
-    return matched
+    unmatched = child.where(_usable(fk_expr)).join(keys, fk_expr == keys["__pk"], "left_anti")
+    return unmatched.unionByName(child.where(~_usable(fk_expr) | fk_expr.isNull()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions import missing_key, month_start, require_key, trim_spaces
 from staylake.operators.aggregates import filtered_count
+from staylake.operators.joins import find_orphans
 from staylake.plans.entities import ENTITIES
 from staylake.schemas import BRONZE
 
@@ -44,9 +45,8 @@ def orphan_report(raw: dict[str, DataFrame], silver: dict[str, DataFrame]) -> Da
     """Raw child rows whose trimmed parent key is NULL or absent from the silver parent."""
     rows = []
     for child, fk, parent in RELATIONSHIPS:
-        keys = silver[parent].select(F.col(ENTITIES[parent].key).alias("__pk"))
         df = raw[child]
-        orphans = df.join(keys, trim_spaces(df[fk]) == keys["__pk"], "left_anti")
+        orphans = find_orphans(df, silver[parent], trim_spaces(df[fk]), ENTITIES[parent].key)
         rows.append(
             orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")).select(
                 F.lit(child).alias("source_table"), F.lit(parent).alias("parent_table"), "orphan_rows"
