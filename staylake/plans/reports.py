@@ -17,7 +17,6 @@ from staylake.operators.topk import top_n_per_group
 from staylake.plans.gold import (
     CANCELLED,
     CONFIRMED,
-    cancellation_rate,
     dashboard_from,
     occupancy_kpis,
     revenue_kpis,
@@ -315,17 +314,18 @@ def inventory_repeat_days(inventory: DataFrame) -> DataFrame:
 
 __all__ = [
     "amount_mismatch_report",
-    "cancellation_rate",
     "channel_segment_mix",
     "city_mismatch_report",
     "city_monthly_dashboard",
     "hotel_catalog",
     "hotel_daily_occupancy",
     "hotel_monthly_revenue",
+    "hotel_versions",
     "inventory_repeat_days",
     "lead_time_cancellation",
     "length_of_stay_mix",
     "payment_balance",
+    "payment_coverage",
     "payment_status_monthly",
     "rate_vs_base_rate",
     "revpar_by_hotel_month",

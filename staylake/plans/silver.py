@@ -30,9 +30,6 @@ from staylake.plans.entities import (
     Entity,
 )
 
-QUARANTINE_FIXED = ["run_id", "layer", "source_table", "target_table", "reason", "row_data"]
-
-
 def normalize(raw: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw rows with the entity's normalisation applied, in schema order."""
     exprs = entity.normalize(rules)
