@@ -415,3 +415,7 @@ def payment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def hotel_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return reports.hotel_versions(s.raw.hotels(), s.hotels)
+
+
+def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.booking_pace(_silver(spark, source_dir).bookings)

@@ -612,3 +612,13 @@ SELECT v.hotel_id, v.hotel_name, v.city, v.total_rooms, CAST(v.raw_rows AS BIGIN
                AND h.hotel_name IS NOT DISTINCT FROM v.hotel_name AND h.city IS NOT DISTINCT FROM v.city
                AND h.total_rooms IS NOT DISTINCT FROM v.total_rooms) AS in_silver
 FROM v"""
+
+BOOKING_PACE = _with("clean_bookings") + f""", b AS (
+  SELECT {_MONTH} AS month, CAST(least(floor((checkin_date - booking_date) / 7), 52) AS INTEGER) AS weeks_out,
+         CAST(count(*) AS BIGINT) AS bookings,
+         CAST(count(*) FILTER (WHERE booking_status = 'Confirmed') AS BIGINT) AS confirmed_bookings
+  FROM clean_bookings WHERE checkin_date - booking_date >= 0 GROUP BY 1, 2)
+SELECT a.month, a.weeks_out, a.bookings, a.confirmed_bookings,
+       CAST(sum(c.bookings) AS BIGINT) AS bookings_on_books, CAST(sum(c.confirmed_bookings) AS BIGINT) AS confirmed_on_books
+FROM b a JOIN b c ON c.month = a.month AND c.weeks_out >= a.weeks_out
+GROUP BY a.month, a.weeks_out, a.bookings, a.confirmed_bookings"""

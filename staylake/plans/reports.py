@@ -314,6 +314,7 @@ def inventory_repeat_days(inventory: DataFrame) -> DataFrame:
 
 __all__ = [
     "amount_mismatch_report",
+    "booking_pace",
     "channel_segment_mix",
     "city_mismatch_report",
     "city_monthly_dashboard",
@@ -400,3 +401,33 @@ def hotel_versions(hotels_raw: DataFrame, hotels: DataFrame) -> DataFrame:
     return versions.join(kept, cond, "left").select(
         "hotel_id", "hotel_name", "city", "total_rooms", "raw_rows", F.coalesce("k", F.lit(False)).alias("in_silver")
     )
+
+
+def booking_pace(bookings: DataFrame, bucket_days: int = 7, max_weeks: int = 52) -> DataFrame:
+    """Booking pace (pickup) per check-in month: bookings made in each week of lead time and the
+    running total on the books as arrival approaches, all statuses and confirmed only.
+
+    ``weeks_out`` is the lead time in whole weeks, capped at ``max_weeks`` (everything earlier
+    is counted in the last bucket); bookings without a booking date, or booked after check-in,
+    are left out. Bookings are aggregated per month and bucket first, so the running total is a
+    window over at most ``max_weeks + 1`` rows per month.
+    """
+    lead = F.datediff("checkin_date", "booking_date")
+    weeks = F.least(F.floor(lead / F.lit(bucket_days)), F.lit(max_weeks)).cast("int")
+    per_bucket = (
+        bookings.where(lead >= 0)
+        .groupBy(_checkin_month(), weeks.alias("weeks_out"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("bookings"),
+            filtered_count(_status(CONFIRMED)).cast("bigint").alias("confirmed_bookings"),
+        )
+    )
+    w = Window.partitionBy("month").orderBy(F.col("weeks_out").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return per_bucket.select(
+        "month",
+        "weeks_out",
+        "bookings",
+        "confirmed_bookings",
+        F.sum("bookings").over(w).cast("bigint").alias("bookings_on_books"),
+        F.sum("confirmed_bookings").over(w).cast("bigint").alias("confirmed_on_books"),
+    )

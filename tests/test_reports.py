@@ -36,6 +36,7 @@ EXACT = {
     "parse_quarantined_bookings": (jobs.parse_quarantined_bookings, R.PARSE_QUARANTINED_BOOKINGS),
     "payment_coverage": (jobs.payment_coverage, R.PAYMENT_COVERAGE),
     "hotel_versions": (jobs.hotel_versions, R.HOTEL_VERSIONS),
+    "booking_pace": (jobs.booking_pace, R.BOOKING_PACE),
 }
 
 
