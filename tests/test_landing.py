@@ -150,3 +150,42 @@ def test_file_rules(spark):
     assert (v["hotels_raw/c.csv"].long_records, v["hotels_raw/c.csv"].status) == (1, "fail")
     assert (v["hotels_raw/d.csv"].bad_values, v["hotels_raw/d.csv"].status) == (1, "fail")
     assert (v["hotels_raw/e.csv"].unknown_columns, v["hotels_raw/e.csv"].status) == (1, "fail")
+
+
+def brute_force_validation(source_dir):
+    out = {}
+    for name, lines in _files(source_dir).items():
+        entity = name.split("/")[0]
+        if entity not in BRONZE:
+            continue
+        schema = BRONZE[entity]
+        lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+        header = next(csv.reader([lines[0]]))
+        known = schema.fieldNames()
+        records = short = long_ = bad = 0
+        for ln in lines[1:]:
+            if ln == "":
+                continue
+            fields = next(csv.reader([ln]))
+            records += 1
+            short += len(fields) < len(header)
+            long_ += len(fields) > len(header)
+            record = dict(zip(header, fields))
+            for f in schema.fields:
+                text = record.get(f.name)
+                text = None if text is None or text in NULLS else text
+                bad += _cast(text, f.dataType)[1]
+        unknown = sum(h not in known for h in header)
+        missing = sum(c not in header for c in known)
+        status = "pass" if long_ == 0 and unknown == 0 and bad == 0 else "fail"
+        out[name] = (name, entity, records, short, long_, unknown, missing, bad, status)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_validation_matches_brute_force(spark, scale):
+    import os
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {r.file_name: tuple(r) for r in jobs.landing_file_validation(spark, source).collect()}
+    assert got == brute_force_validation(source)
