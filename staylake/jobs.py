@@ -419,3 +419,8 @@ def hotel_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.booking_pace(_silver(spark, source_dir).bookings)
+
+
+def booked_vs_reported_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return reports.booked_vs_reported_nights(s.bookings, s.room_inventory)

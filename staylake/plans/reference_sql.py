@@ -622,3 +622,16 @@ SELECT a.month, a.weeks_out, a.bookings, a.confirmed_bookings,
        CAST(sum(c.bookings) AS BIGINT) AS bookings_on_books, CAST(sum(c.confirmed_bookings) AS BIGINT) AS confirmed_on_books
 FROM b a JOIN b c ON c.month = a.month AND c.weeks_out >= a.weeks_out
 GROUP BY a.month, a.weeks_out, a.bookings, a.confirmed_bookings"""
+
+# Brute force: one row per confirmed stay-night, against reported occupied rooms.
+BOOKED_VS_REPORTED_NIGHTS = _with("clean_bookings", "clean_room_inventory") + """, nights AS (
+  SELECT hotel_id, unnest(generate_series(CAST(checkin_date AS TIMESTAMP), CAST(checkout_date AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS night
+  FROM clean_bookings WHERE booking_status = 'Confirmed' AND checkout_date > checkin_date)
+, sold AS (SELECT hotel_id, CAST(date_trunc('month', night) AS DATE) AS month, count(*) AS booked FROM nights GROUP BY 1, 2)
+, rep AS (SELECT hotel_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(occupied_rooms) AS occ FROM clean_room_inventory GROUP BY 1, 2)
+SELECT coalesce(s.hotel_id, r.hotel_id) AS hotel_id, coalesce(s.month, r.month) AS month,
+       CAST(coalesce(s.booked, 0) AS BIGINT) AS booked_room_nights, CAST(coalesce(r.occ, 0) AS BIGINT) AS reported_occupied,
+       CAST(coalesce(r.occ, 0) - coalesce(s.booked, 0) AS BIGINT) AS unbooked_occupied,
+       CASE WHEN r.occ IS NULL OR r.occ = 0 THEN NULL
+            ELSE CAST(CAST((2 * coalesce(s.booked, 0) * 10000 + r.occ) // (2 * r.occ) AS DECIMAL(38,0)) / 10000 AS DECIMAL(12,4)) END AS booked_share
+FROM sold s FULL OUTER JOIN rep r ON s.hotel_id = r.hotel_id AND s.month = r.month"""

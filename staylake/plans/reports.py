@@ -214,20 +214,24 @@ def room_nights_by_month(bookings: DataFrame) -> DataFrame:
     A stay expands to one row per month it touches (a handful at most), never to one row per
     night; nights in a month are the overlap of [check-in, check-out) with that month.
     """
+    return (
+        confirmed_nights_by_month(bookings)
+        .groupBy("month")
+        .agg(F.sum("n").cast("bigint").alias("room_nights"), F.count(F.lit(1)).cast("bigint").alias("bookings"))
+    )
+
+
+def confirmed_nights_by_month(bookings: DataFrame) -> DataFrame:
+    """``(hotel_id, month, n)``: the nights each confirmed stay spends in each month it touches."""
     stays = bookings.where(_status(CONFIRMED) & (F.col("checkout_date") > F.col("checkin_date")))
     months = F.sequence(
         month_start("checkin_date"), month_start(F.date_sub("checkout_date", 1)), F.expr("INTERVAL 1 MONTH")
     )
-    per_month = stays.select("checkin_date", "checkout_date", F.explode(months).alias("month"))
+    per_month = stays.select("hotel_id", "checkin_date", "checkout_date", F.explode(months).alias("month"))
     nights = F.datediff(
         F.least(F.col("checkout_date"), F.add_months("month", 1)), F.greatest(F.col("checkin_date"), F.col("month"))
     )
-    return (
-        per_month.select("month", nights.alias("n"))
-        .where(F.col("n") > 0)
-        .groupBy("month")
-        .agg(F.sum("n").cast("bigint").alias("room_nights"), F.count(F.lit(1)).cast("bigint").alias("bookings"))
-    )
+    return per_month.select("hotel_id", "month", nights.alias("n")).where(F.col("n") > 0)
 
 
 def amount_mismatch_report(bookings: DataFrame) -> DataFrame:
@@ -314,6 +318,7 @@ def inventory_repeat_days(inventory: DataFrame) -> DataFrame:
 
 __all__ = [
     "amount_mismatch_report",
+    "booked_vs_reported_nights",
     "booking_pace",
     "channel_segment_mix",
     "city_mismatch_report",
@@ -431,3 +436,30 @@ def booking_pace(bookings: DataFrame, bucket_days: int = 7, max_weeks: int = 52)
         F.sum("bookings").over(w).cast("bigint").alias("bookings_on_books"),
         F.sum("confirmed_bookings").over(w).cast("bigint").alias("confirmed_on_books"),
     )
+
+
+def booked_vs_reported_nights(bookings: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per hotel and calendar month: confirmed room-nights sold (stays split across months)
+    against occupied room-days the hotel reported, and their difference.
+
+    Both sides are aggregated to one row per hotel and month before a full outer join, so the
+    join is between two small frames however the bookings are distributed over hotels.
+    ``booked_share`` is sold over reported, 4 places, NULL when nothing was reported.
+    """
+    sold = confirmed_nights_by_month(bookings).groupBy("hotel_id", "month").agg(
+        F.sum("n").cast("bigint").alias("booked_room_nights")
+    )
+    reported = inventory.groupBy("hotel_id", month_start("date").alias("month")).agg(
+        F.sum("occupied_rooms").cast("bigint").alias("reported_occupied")
+    )
+    joined = sold.join(reported, ["hotel_id", "month"], "full")
+    booked = F.coalesce("booked_room_nights", F.lit(0)).cast("bigint")
+    occupied = F.coalesce("reported_occupied", F.lit(0)).cast("bigint")
+    return joined.select(
+        "hotel_id",
+        "month",
+        booked.alias("booked_room_nights"),
+        occupied.alias("reported_occupied"),
+        (occupied - booked).cast("bigint").alias("unbooked_occupied"),
+        count_ratio(booked, F.col("reported_occupied"), 4, "decimal(12,4)").alias("booked_share"),
+    )

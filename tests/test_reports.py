@@ -37,6 +37,7 @@ EXACT = {
     "payment_coverage": (jobs.payment_coverage, R.PAYMENT_COVERAGE),
     "hotel_versions": (jobs.hotel_versions, R.HOTEL_VERSIONS),
     "booking_pace": (jobs.booking_pace, R.BOOKING_PACE),
+    "booked_vs_reported_nights": (jobs.booked_vs_reported_nights, R.BOOKED_VS_REPORTED_NIGHTS),
 }
 
 
