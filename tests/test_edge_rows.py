@@ -29,6 +29,7 @@ d = dt.date
 
 @pytest.fixture(scope="module")
 def raw(spark):
+    # Hotels, bookings, payments and inventory below are made up for the test.
     hotels = [
         (" H1 ", "Alpha", " delhi ", 100),
         ("H1", "Alpha old", "Delhi", 80),
