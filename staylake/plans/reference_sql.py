@@ -301,8 +301,10 @@ UNION ALL
 SELECT 'booking_count_check', s.bc, g.bc, CAST(s.bc - g.bc AS DECIMAL(38,2)) FROM s, g"""
 )
 
+# Times as plain UTC timestamps, as Spark returns them in a UTC session.
 RUN_HISTORY_ALL = """SELECT run_id, step, dataset, status, row_count, substr(checksum, 1, 12) AS checksum_prefix,
-       started_at, ended_at, message
+       CAST(timezone('UTC', started_at) AS TIMESTAMP) AS started_at,
+       CAST(timezone('UTC', ended_at) AS TIMESTAMP) AS ended_at, message
 FROM etl_run_log ORDER BY started_at DESC"""
 
 # Quarantine: the fixed columns of each reject job (ids and times are generated).

@@ -24,6 +24,8 @@ EXACT = {
     "reconcile_booking_count": (jobs.reconcile_booking_count, R.RECONCILE_BOOKING_COUNT),
     "reconciliation_report": (jobs.reconciliation_report, R.RECONCILIATION_REPORT),
     "rejected_by_reason": (jobs.rejected_by_reason, R.REJECTED_BY_REASON),
+    "run_history": (jobs.run_history, R.RUN_HISTORY_ALL),
+    "file_checksum": (jobs.file_checksum, R.FILE_CHECKSUM),
 }
 
 QUARANTINE_FIXED = ["layer", "source_table", "target_table", "reason", "row_data"]
