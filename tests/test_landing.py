@@ -189,3 +189,14 @@ def test_file_validation_matches_brute_force(spark, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = {r.file_name: tuple(r) for r in jobs.landing_file_validation(spark, source).collect()}
     assert got == brute_force_validation(source)
+
+
+def test_file_system_checksums_include_empty_files(spark, tmp_path):
+    from staylake.sources.checksum import file_checksums
+
+    # Files made up for the test, one of them empty.
+    data = {"a.csv": b"x,y\n1,2\n", "b.csv": b"", "c.csv": "é\r\n".encode()}
+    for name, body in data.items():
+        (tmp_path / name).write_bytes(body)
+    got = {r.file_name.rsplit("/", 1)[1]: (r.checksum, r.size_bytes) for r in file_checksums(spark, f"{tmp_path}/*.csv").collect()}
+    assert got == {name: (hashlib.sha256(body).hexdigest(), len(body)) for name, body in data.items()}
