@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
-from staylake.plans import gold, models, quality, reconcile, reports, silver
+from staylake.plans import audit, gold, models, quality, reconcile, reports, silver
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
 from staylake.schemas import BRONZE, GOLD
@@ -150,20 +150,16 @@ def reconciliation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Audit summaries ---------------------------------------------------------------------------
 def rejected_by_reason(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
-    from staylake.plans.audit import rejected_by_reason as by_reason
-
     run_id = run_id or run_id_now()
     s = _silver(spark, source_dir)
     q = Quarantine(_warehouse(spark, "rejected_by_reason"))
     for name, entity in ENTITIES.items():
         q.append(s.rejects(name, run_id), run_id, entity.raw)
-    return by_reason(q.read_run(run_id))
+    return audit.rejected_by_reason(q.read_run(run_id))
 
 
 def run_history(spark: SparkSession, source_dir: str, step: str | None = None) -> DataFrame:
-    from staylake.plans.audit import run_history as history
-
-    return history(RawTables(spark, source_dir).run_log(), step)
+    return audit.run_history(RawTables(spark, source_dir).run_log(), step)
 
 
 

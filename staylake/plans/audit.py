@@ -39,10 +39,3 @@ def layer_row_counts(silver_tables: dict[str, DataFrame], quarantine_this_run: D
     frames = [(name, silver_tables[name]) for name in ("hotels", "room_types", "bookings", "payments", "room_inventory")]
     frames.append(("rejected_rows_this_run", quarantine_this_run))
     return labelled_counts(frames, "t", "c")
-
-
-def counts_message(counts: list[tuple[str, int]]) -> str:
-    """``name=count`` pairs joined by ``'; '``, in the order given."""
-    from staylake.functions.audit import audit_message
-
-    return audit_message(counts)
