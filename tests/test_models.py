@@ -65,3 +65,44 @@ def test_hotel_segments(spark, sf001):
     seg = jobs.hotel_kpi_clustering(spark, sf001).collect()
     assert len(seg) > 0 and len({r.hotel_id for r in seg}) == len(seg)
     assert {r.segment for r in seg} <= {0, 1, 2, 3}
+
+
+def test_anomaly_components_fire_on_made_up_rows(spark):
+    from decimal import Decimal as D
+
+    from staylake.schemas import BRONZE
+
+    d = dt.date
+    # Bookings made up for the test: ordinary stays, then one row per kind of anomaly.
+    normal = [
+        (f"B{i}", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 12), 2, "OTA", "Leisure", "Confirmed",
+         D(str(1000 + i)), D(str(2 * (1000 + i))))
+        for i in range(40)
+    ]
+    odd = [
+        ("X1", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 12), 2, "OTA", "Leisure", "Confirmed", D("90000"), D("180000")),
+        ("X2", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 12), 2, "OTA", "Leisure", "Confirmed", D("1000"), D("-5")),
+        ("X3", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 9), 5, "OTA", "Leisure", "Confirmed", D("1000"), D("5000")),
+    ]
+    rows = spark.createDataFrame(normal + odd, BRONZE["bookings_raw"])
+    scores = {r.booking_id: r for r in models.booking_anomaly_scores(rows).collect()}
+    assert "price" in scores["X1"].reasons
+    assert "signs" in scores["X2"].reasons
+    assert "dates" in scores["X3"].reasons and "stay" in scores["X3"].reasons
+    assert max(scores[f"B{i}"].anomaly_score for i in range(40)) < min(scores[x].anomaly_score for x in ("X1", "X2", "X3"))
+
+
+def test_tune_session_keeps_an_explicit_setting(spark):
+    from staylake.session import tune_session
+
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "12345")
+        tune_session(spark)
+        assert spark.conf.get(key) == "12345"
+        spark.conf.set(key, "65535")
+        tune_session(spark)
+        assert spark.conf.get(key) == "8000"
+    finally:
+        spark.conf.set(key, before)
