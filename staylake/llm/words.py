@@ -37,8 +37,6 @@ def _byte_table(fold_case: bool) -> np.ndarray:
     return table
 
 
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(SEPARATORS)] = False
 _FOLDED = _byte_table(True)
 _EXACT = _byte_table(False)
 _POWERS: dict[str, np.ndarray] = {}
@@ -72,14 +70,17 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and the index of each text's first word.
+def hash_words(
+    data: np.ndarray, bounds: np.ndarray, fold_case: bool = True, separators: bytes = SEPARATORS, first_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, for texts given as :func:`text_bytes` returns them.
 
-    The second array has one entry more than there are texts, the number of words.
+    ``first_bytes`` hashes only the beginning of each word, so words with one stem agree.
     """
-    data, bounds = text_bytes(texts)
+    is_word = np.ones(256, dtype=bool)
+    is_word[list(separators)] = False
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[data]
+    inside[:-1] = is_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(data)]
@@ -89,6 +90,8 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> tu
     last[1:] &= inside[:-1]
     last[0] = False
     starts, ends = np.flatnonzero(first[:-1]), np.flatnonzero(last)
+    if first_bytes:
+        ends = np.minimum(ends, starts + first_bytes)
     out = np.empty(len(starts), dtype=np.uint64)
     table = _FOLDED if fold_case else _EXACT
     i = 0
@@ -104,6 +107,14 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> tu
     return out, np.searchsorted(starts, bounds)
 
 
+def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and the index of each text's first word.
+
+    The second array has one entry more than there are texts, the number of words.
+    """
+    return hash_words(*text_bytes(texts), fold_case)
+
+
 def shingle_hashes(texts: pa.Array | pa.ChunkedArray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words of every text, repeats included, with text bounds.
 
