@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.session import scratch_path
@@ -17,3 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def file_at(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system that holds ``path`` and the path within it, for tasks that read or write files.
+
+    A path without a scheme is a local one, as in local-mode sessions.
+    """
+    path = re.sub(r"^file:/+", "file:///", path)
+    return pyarrow.fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")

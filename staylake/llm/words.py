@@ -70,6 +70,23 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """The hash of each range of bytes; the ranges are in order and don't overlap."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    table = _FOLDED if fold_case else _EXACT
+    i = 0
+    while i < len(starts):
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, side="right")))
+        lo, hi = starts[i], ends[j - 1]
+        up, down = _powers(int(hi - lo) + 1)
+        sums = np.zeros(hi - lo + 1, dtype=np.uint64)
+        np.cumsum(table[data[lo:hi]] * up[: hi - lo], out=sums[1:])
+        at = starts[i:j] - lo
+        out[i:j] = mix((sums[ends[i:j] - lo] - sums[at]) * down[at])
+        i = j
+    return out
+
+
 def hash_words(
     data: np.ndarray, bounds: np.ndarray, fold_case: bool = True, separators: bytes = SEPARATORS, first_bytes: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +109,7 @@ def hash_words(
     starts, ends = np.flatnonzero(first[:-1]), np.flatnonzero(last)
     if first_bytes:
         ends = np.minimum(ends, starts + first_bytes)
-    out = np.empty(len(starts), dtype=np.uint64)
-    table = _FOLDED if fold_case else _EXACT
-    i = 0
-    while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + SLICE_BYTES, side="right")))
-        lo, hi = starts[i], ends[j - 1]
-        up, down = _powers(int(hi - lo) + 1)
-        sums = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(table[data[lo:hi]] * up[: hi - lo], out=sums[1:])
-        at = starts[i:j] - lo
-        out[i:j] = mix((sums[ends[i:j] - lo] - sums[at]) * down[at])
-        i = j
-    return out, np.searchsorted(starts, bounds)
+    return hash_ranges(data, starts, ends, fold_case), np.searchsorted(starts, bounds)
 
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
