@@ -325,3 +325,8 @@ def near_duplicates(
 
     resolved = classes.join(components, "first", "left").select(*same, F.coalesce("reached", "first").alias("component_id"))
     return sizes.join(resolved, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def document_components(spark, source_dir: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return near_duplicates(spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet"))

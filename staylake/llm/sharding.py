@@ -52,7 +52,7 @@ def balanced_shards(rows: DataFrame, size: Column, order_by: str, shards: int =
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("size", "shard", "slot")]
     ranged = rows.select(size.cast("long").alias("size"), F.col(order_by).alias("_order"), F.struct(*kept).alias("row"))
     ranged = ranged.repartitionByRange("_order").sortWithinPartitions("_order").select("size", "row")
-    schema = T.StructType(ranged.schema.fields).add("_part", "int").add("_row", "long").add("_before", "long")
+    schema = T.StructType([*ranged.schema, *map(T.StructField, ("_part", "_row", "_before"), (T.IntegerType(), T.LongType(), T.LongType()))])
     placed = stored(ranged.mapInArrow(_running, schema), "shard-order")
 
     totals = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
