@@ -259,12 +259,23 @@ def pairs_across(candidates: DataFrame, component: DataFrame, percent: int) -> D
     )
     split = entries.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     entries = stored(entries.join(split.select("shingle"), "shingle"), "across")
-    met = entries.select("shingle", "component").distinct()
-    met = met.select("shingle", F.col("component").alias("a_component")).join(
-        met.select("shingle", F.col("component").alias("b_component")), "shingle"
-    ).where("a_component < b_component")
+    # What the documents of a component can reach at best rules out most pairs before any document is paired.
+    met = entries.groupBy("shingle", "component").agg(
+        F.max(F.col("n") - F.col("at")).alias("left"), F.min("n").alias("low"), F.max("n").alias("high")
+    )
+    sides = [met.select("shingle", *(F.col(c).alias(f"{s}_{c}") for c in ("component", "left", "low", "high"))) for s in "ab"]
+    near = (
+        (F.least("a_left", "b_left") * (100 + percent) >= (F.col("a_low") + F.col("b_low")) * percent)
+        & (F.col("a_high") * 100 >= F.col("b_low") * percent)
+        & (F.col("b_high") * 100 >= F.col("a_low") * percent)
+    )
+    pairs = sides[0].join(sides[1], "shingle").where("a_component < b_component").where(near)
+    a_near = (F.least(F.col("a_n") - F.col("a_at"), "b_left") * (100 + percent) >= (F.col("a_n") + F.col("b_low")) * percent) & (
+        F.col("b_high") * 100 >= F.col("a_n") * percent
+    )
     return (
-        met.join(_side(entries, "a", "shingle"), ["shingle", "a_component"])
+        pairs.join(_side(entries, "a", "shingle"), ["shingle", "a_component"])
+        .where(a_near)
         .join(_side(entries, "b", "shingle"), ["shingle", "b_component"])
         .where(_can_reach(percent))
         .select("a", "b")
