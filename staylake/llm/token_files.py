@@ -11,6 +11,7 @@ twice is not in it and is never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,7 @@ _SLICE_BYTES = 4 << 20
 _FILES = "part int, file string, documents long, tokens long"
 
 
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]+")
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _VISIBLE = np.zeros(256, dtype=bool)
@@ -83,8 +85,15 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
         """Encode pieces that are new and file their ids under their hashes (sorted)."""
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        plain = [_PLAIN_WORD.fullmatch(p) is not None for p in pieces]
+        rest = [p.decode() for p, word in zip(pieces, plain) if not word]
+        encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        # The tokenizer leaves a plain word whole and marks a space before it; its model can take that directly.
+        merge = self.tokenizer.model.tokenize
+        ids = [
+            [t.id for t in merge(p.decode().replace(" ", "\u0120"))] if word else next(encoded).ids
+            for p, word in zip(pieces, plain)
+        ]
         count = np.fromiter(map(len, ids), np.int32, len(ids))
         first = len(self.ids) + np.concatenate(([0], np.cumsum(count[:-1], dtype=np.int64)))
         self.ids = np.concatenate((self.ids, np.fromiter((i for x in ids for i in x), self.dtype, int(count.sum()))))
@@ -98,7 +107,13 @@ class Encoder:
             return np.zeros(0, self.dtype), np.zeros(len(bounds) - 1, np.int64)
         starts = _pieces(data, bounds)
         ends = np.append(starts[1:], len(data))
-        found, where, piece = np.unique(hash_ranges(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hash_ranges(data, starts, ends)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+        found, where = hashes[new], order[new]
+        piece = np.empty(len(order), np.int64)
+        piece[order] = np.cumsum(new) - 1
         if len(self.known) > self.MAX_KNOWN:
             self._forget()
         at = np.minimum(np.searchsorted(self.known, found), max(len(self.known) - 1, 0))
