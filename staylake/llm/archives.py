@@ -150,8 +150,8 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """One task for each of a few files."""
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
+    """Deal rows out by file. The number of parts is given because Spark would put these few small rows into one task."""
+    return files.repartition(4 * int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
 
 
 def _open(file: str) -> BinaryIO:
@@ -263,7 +263,7 @@ def convert_archives(archives: DataFrame, warc_path: str, first_by: Column | Non
         return pa.table({"file": [name], "records": pa.array([n], pa.int64())})
 
     # One group is one archive: the numbers of its revisits, never payloads.
-    made = files.groupBy("file").cogroup(revisits.groupBy("file")).applyInArrow(write, "file string, records long")
+    made = _spread(files).groupBy("file").cogroup(_spread(revisits).groupBy("file")).applyInArrow(write, "file string, records long")
     made.write.parquet(f"{warc_path}/files")
 
 
