@@ -10,9 +10,9 @@ with another document's. The steps:
    document returns to it with the number of documents that hold each shingle. A document made
    too much of its own shingles to link with anything drops out as well (``shared_shingles``).
 3. Documents with equal prefixes and sizes form a group, and only groups are looked up by prefix.
-4. Each prefix shingle first names one pivot, the group in which it stands earliest, and every other
-   group is verified against the pivot only. Members are verified against their own group's
-   first document. That connects large groups of near copies in linear work (``pivot_pairs``).
+4. Each prefix shingle first names one pivot, the group whose shingles most documents hold (among edited
+   copies that is the text they were made from), and every other group meets only the
+   pivot. The members of a group are verified against its pivots and against the document that stands for the group. That connects large groups of near copies in linear work (``pivot_pairs``).
 5. Pairs that share a prefix shingle but are still in different components are then expanded to
    their members and verified (``pairs_across``). Pairs already connected need no check, since
    only the components are asked for.
@@ -36,12 +36,11 @@ from staylake.llm.words import SHINGLE_WORDS, mix, shingle_hashes
 SIMILARITY_PERCENT = 80
 # A shingle is common when at least this share of all documents holds it. There can be no more
 # common shingles than the mean size of a document divided by the share, which bounds what is
-# sent to every task. They come last in the order.
+# sent to every task, and their places in the order come from the same counts.
 COMMON_SHARE = 0.005
 
 _LOW = np.uint64(40)  # bits of a shingle's hash kept beside the number of its hash range
 _LOW_MASK = np.uint64((1 << 40) - 1)
-_ALWAYS_LAST = np.iinfo(np.int32).max
 
 _PACKED = "bucket int, common boolean, docs binary, sizes binary, counts binary, shingles binary, holders binary"
 _PACKED_ARROW = pa.schema(
@@ -144,13 +143,15 @@ def _prefix(n: Column | np.ndarray, percent: int):
 
 
 def shared_shingles(
-    documents: DataFrame, common: np.ndarray, buckets: int, percent: int = SIMILARITY_PERCENT, size: int = SHINGLE_WORDS
+    documents: DataFrame, common: np.ndarray, common_docs: np.ndarray, buckets: int,
+    percent: int = SIMILARITY_PERCENT, size: int = SHINGLE_WORDS,
 ) -> DataFrame:
-    """Per document that may link: doc_id, n (size of its set), shingles.
+    """Per document that may link: doc_id, n (size of its set), held, shingles.
 
-    ``shingles`` are those that at least one other document holds, the rarest first. A document
+    ``shingles`` are those that at least one other document holds, the rarest first, and ``held`` is the
+    number of documents that hold each, summed up. A document
     with too few of them to link with any other is left out. ``documents`` has doc_id and text,
-    ``common`` the sorted hashes of common shingles.
+    ``common`` the sorted hashes of common shingles and ``common_docs`` how many documents hold each.
     """
     ranges = np.uint64(buckets)
 
@@ -169,7 +170,7 @@ def shared_shingles(
                 if flag:
                     to = (docs[at] % buckets).astype(np.int32)
                     ids = (bucket[at].astype(np.int64) << 40) | (shingles[at] & _LOW_MASK).astype(np.int64)
-                    rows += _pack(to, True, docs[at], sizes[at], ids, np.full(len(at), _ALWAYS_LAST))
+                    rows += _pack(to, True, docs[at], sizes[at], ids, common_docs[np.searchsorted(common, shingles[at])])
                 else:
                     low = shingles[at].view(np.uint8).reshape(-1, 8)[:, :5]
                     rows += _pack(bucket[at], False, docs[at], sizes[at], np.ascontiguousarray(low))
@@ -201,16 +202,17 @@ def shared_shingles(
         docs, sizes, shingles, holders = (np.concatenate(x) for x in zip(*parts))
         shingles = shingles.view(np.int64)
         order = np.lexsort((shingles, holders, docs))
-        docs, sizes, shingles = docs[order], sizes[order], shingles[order]
+        docs, sizes, shingles, holders = docs[order], sizes[order], shingles[order], holders[order]
         # A row that repeats a document brings each of its shingles twice.
         new = np.r_[True, (docs[1:] != docs[:-1]) | (shingles[1:] != shingles[:-1])] if len(docs) else np.zeros(0, bool)
-        docs, sizes, shingles = docs[new], sizes[new], shingles[new]
+        docs, sizes, shingles, holders = docs[new], sizes[new], shingles[new], holders[new]
         first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, np.int64)
         bounds = np.r_[first, len(docs)]
         n = sizes[first].astype(np.int64)
         lists = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(shingles)).cast(pa.list_(pa.int64()))
         may_link = pa.array(n - np.diff(bounds) < _prefix(n, percent))
-        return pa.table({"doc_id": docs[first], "n": n, "shingles": lists}).filter(may_link)
+        held = np.diff(np.concatenate(([0], np.cumsum(holders, dtype=np.int64)))[bounds])
+        return pa.table({"doc_id": docs[first], "n": n, "held": held, "shingles": lists}).filter(may_link)
 
     return (
         documents.select("doc_id", "text")
@@ -218,7 +220,7 @@ def shared_shingles(
         .groupBy("bucket")
         .applyInArrow(count, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(gather, "doc_id long, n long, shingles array<long>")
+        .applyInArrow(gather, "doc_id long, n long, held long, shingles array<long>")
     )
 
 
@@ -237,9 +239,9 @@ def _side(df: DataFrame, side: str, *keep: str) -> DataFrame:
 
 def pivot_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) to verify so that each group is compared with one pivot per prefix shingle."""
-    entries = groups.select(F.col("group").alias("doc"), "n", F.posexplode("prefix").alias("i", "shingle"), "own")
-    entries = entries.select("doc", "n", (F.col("own") + F.col("i")).alias("at"), "shingle")
-    pivots = entries.groupBy("shingle").agg(F.min(F.struct("at", "doc", "n")).alias("p"), F.count("*").alias("groups"))
+    entries = groups.select(F.col("group").alias("doc"), "n", F.posexplode("prefix").alias("i", "shingle"), "own", "held")
+    entries = entries.select("doc", "n", (F.col("own") + F.col("i")).alias("at"), "shingle", (-F.col("held")).alias("rank"))
+    pivots = entries.groupBy("shingle").agg(F.min(F.struct("rank", "doc", "n", "at")).alias("p"), F.count("*").alias("groups"))
     pivots = pivots.where("groups > 1").select("shingle", F.col("p.doc").alias("b"), F.col("p.n").alias("b_n"), F.col("p.at").alias("b_at"))
     return _side(entries, "a", "shingle").join(pivots, "shingle").where("a <> b").where(_can_reach(percent)).select("a", "b").distinct()
 
@@ -315,21 +317,29 @@ def near_duplicates(
     sizes = sets.where("doc_id IS NOT NULL")
     least = COMMON_SHARE * sizes.count()
     often = sets.where("doc_id IS NULL").groupBy("key_a").agg(F.sum("key_b").alias("docs")).where(F.col("docs") >= max(2, least))
-    common = np.sort(np.array([r[0] for r in often.select("key_a").collect()], np.int64).view(np.uint64))
+    found = np.array([(r.key_a, r.docs) for r in often.collect()], np.int64).reshape(-1, 2)
+    common = np.ascontiguousarray(found[:, 0]).view(np.uint64)
+    order = np.argsort(common)
+    common, common_docs = common[order], np.minimum(found[order, 1], np.iinfo(np.int32).max)
 
     same = ["n_shingles", "key_a", "key_b"]
     classes = stored(sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     texts = texts.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    shared = stored(shared_shingles(texts, common, buckets, percent, size), "shared-shingles")
+    shared = stored(shared_shingles(texts, common, common_docs, buckets, percent, size), "shared-shingles")
     own = F.col("n") - F.size("shingles")
     candidates = shared.select(
-        "doc_id", "n", own.alias("own"), F.slice("shingles", F.lit(1), (_prefix(F.col("n"), percent) - own).cast("int")).alias("prefix")
+        "doc_id", "n", "held", own.alias("own"), F.slice("shingles", F.lit(1), (_prefix(F.col("n"), percent) - own).cast("int")).alias("prefix")
     )
-    groups = candidates.groupBy("n", "own", "prefix").agg(F.min("doc_id").alias("group"))
-    members = candidates.join(groups, ["n", "own", "prefix"]).where("doc_id <> group").select(F.col("doc_id").alias("a"), F.col("group").alias("b"))
-    links = stored(verified(pivot_pairs(groups, percent).union(members), shared, percent), "links")
+    typical = F.min(F.struct((-F.col("held")).alias("rank"), "doc_id")).alias("typical")
+    groups = candidates.groupBy("n", "own", "prefix").agg(typical)
+    groups = groups.select("n", "own", "prefix", F.col("typical.doc_id").alias("group"), (-F.col("typical.rank")).alias("held"))
+    groups = stored(groups, "prefix-groups")
+    members = candidates.join(groups.drop("held"), ["n", "own", "prefix"]).select("doc_id", "group")
+    to_pivots = pivot_pairs(groups, percent).withColumnRenamed("a", "group").join(members, "group").select(F.col("doc_id").alias("a"), "b")
+    to_groups = members.where("doc_id <> group").toDF("a", "b")
+    links = stored(verified(to_pivots.union(to_groups), shared, percent), "links")
     found = connected_components(links)
     across = verified(pairs_across(candidates, found, percent), shared, percent)
     components = connected_components(links.union(across)).select(F.col("node").alias("first"), F.col("component").alias("reached"))
