@@ -26,9 +26,10 @@ from staylake.sources.tables import RawTables
 from staylake.sources.warehouse import Warehouse
 
 
-def _silver(spark: SparkSession, source_dir: str) -> silver.SilverFrames:
+def _silver(spark: SparkSession, source_dir: str, *keep: str) -> silver.SilverFrames:
+    """Silver frames with hotels stored, and the tables named in ``keep``: those that a job reads more than once."""
     tune_session(spark)
-    return silver.SilverFrames(RawTables(spark, source_dir), DEFAULT_RULES)
+    return silver.SilverFrames(RawTables(spark, source_dir), DEFAULT_RULES, ("hotels", *keep))
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
@@ -54,7 +55,7 @@ def clean_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments: the latest row per payment id with a known status and a silver booking."""
-    return _silver(spark, source_dir).payments
+    return _silver(spark, source_dir, "bookings").payments
 
 
 def clean_room_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def clean_room_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 # Quarantine --------------------------------------------------------------------------------
 def _reject_job(spark: SparkSession, source_dir: str, entity: str, run_id: str | None) -> DataFrame:
     run_id = run_id or run_id_now()
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     q = Quarantine(_warehouse(spark, f"reject_{entity}"))
     q.append(s.rejects(entity, run_id), run_id, ENTITIES[entity].raw)
     return q.read_run(run_id)
@@ -233,13 +234,13 @@ def rate_vs_base_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid, refunded and outstanding amounts per silver booking."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     return reports.payment_balance(s.bookings, s.payments)
 
 
 def payment_status_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments counted and summed per payment month and status."""
-    return reports.payment_status_monthly(_silver(spark, source_dir).payments)
+    return reports.payment_status_monthly(_silver(spark, source_dir, "bookings").payments)
 
 
 def hotel_daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +294,7 @@ def amended_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw child rows whose parent key is missing from the silver parent, per relationship."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     return quality.orphan_report(_raw_frames(spark, source_dir), _silver_frames(s))
 
 
@@ -305,7 +306,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_scorecard(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Per raw table: rows in, kept in silver, quarantined and without a key."""
     run_id = run_id or run_id_now()
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     rejects = {name: s.rejects(name, run_id) for name in ENTITIES}
     return quality.data_quality_scorecard(_raw_frames(spark, source_dir), _silver_frames(s), rejects)
 
@@ -429,7 +430,7 @@ def rebuild_gold_month(spark: SparkSession, source_dir: str, month: dt.date = DE
 
 def append_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine two runs ('run_a', then 'run_b') into one table; rows per run and reason."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     q = Quarantine(_warehouse(spark, "append_quarantine"))
     for run_id in ("run_a", "run_b"):
         for name, entity in ENTITIES.items():
@@ -440,7 +441,7 @@ def append_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # Learned and scored reports ----------------------------------------------------------------
 def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each silver booking is cancelled, from a model trained on non-held-out bookings."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     return models.cancellation_model(s.bookings, s.hotels)
 
 
@@ -457,13 +458,13 @@ def booking_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hotel_kpi_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hotel segments by mean monthly ADR, occupancy and cancellation rate."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     return models.hotel_kpi_clustering(models.hotel_month_profile(s.bookings, s.room_inventory))
 
 
 def payment_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmed revenue per check-in month against what those bookings paid, net of refunds."""
-    s = _silver(spark, source_dir)
+    s = _silver(spark, source_dir, "bookings")
     return reports.payment_coverage(s.bookings, s.payments)
 
 

@@ -175,23 +175,30 @@ class Pipeline:
     def load_bronze(self, landing: DataFrame, run_id: str) -> DataFrame:
         """Load the five bronze tables in order, stopping at the first entity that fails.
 
-        Returns one row per attempted file: dataset, file_name, status, row_count, checksum.
-        Raises :class:`StageFailed` after logging when an entity fails.
+        Returns one row per attempted file: dataset, file_name, status, row_count, checksum. An entity
+        that fails has its files returned as ``failed``; the run log then says that the stage failed.
         """
+        self._load_all(landing, run_id)
+        return self.load_results(run_id)
+
+    def _load_all(self, landing: DataFrame, run_id: str) -> bool:
+        """Load all five tables and log the stage; whether every entity loaded."""
         started = utc_now()
         try:
-            if not self._load(landing, run_id, list(BRONZE_ORDER)):
-                raise StageFailed("bronze load failed; see the file rows of this run")
+            loaded = self._load(landing, run_id, list(BRONZE_ORDER))
         except Exception as exc:
             self.run_log.log(run_id, "load_bronze", "all_bronze_tables", "failed", started, message=str(exc))
             raise
-        self.run_log.log(run_id, "load_bronze", "all_bronze_tables", "success", started, message="bronze load finished")
-        return self.load_results(run_id)
+        status, message = ("success", "bronze load finished") if loaded else ("failed", "see the file rows of this run")
+        self.run_log.log(run_id, "load_bronze", "all_bronze_tables", status, started, message=message)
+        return loaded
 
     def load_results(self, run_id: str) -> DataFrame:
         """The per-file load rows of one run."""
-        rows = self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}")
-        return rows.select("dataset", "file_name", "status", "row_count", "checksum")
+        schema = "dataset string, file_name string, status string, row_count bigint, checksum string"
+        if not self.warehouse.has("audit", f"{LOAD_FILES}_{_safe(run_id)}"):  # nothing had landed for the first entity
+            return self.spark.createDataFrame([], schema)
+        return self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}").select("dataset", "file_name", "status", "row_count", "checksum")
 
     def bronze(self) -> dict[str, DataFrame]:
         return {t: self.warehouse.read("bronze", t, BRONZE[t]) for t in BRONZE_ORDER}
@@ -283,8 +290,12 @@ class Pipeline:
         return self.warehouse.read("gold", "monthly_dashboard", GOLD["monthly_dashboard"])
 
     def run_all(self, landing: DataFrame, run_id: str) -> DataFrame:
-        """landed files -> bronze -> silver -> gold under one run id; returns the dashboard."""
-        self.load_bronze(landing, run_id)
+        """landed files -> bronze -> silver -> gold under one run id; returns the dashboard.
+
+        Raises :class:`StageFailed` when an entity doesn't load, before silver is touched.
+        """
+        if not self._load_all(landing, run_id):
+            raise StageFailed("bronze load failed; see the file rows of this run")
         self.build_silver(run_id)
         self.build_gold(run_id)
         return self.dashboard()

@@ -616,7 +616,7 @@ SELECT v.hotel_id, v.hotel_name, v.city, v.total_rooms, CAST(v.raw_rows AS BIGIN
 FROM v"""
 
 BOOKING_PACE = _with("clean_bookings") + f""", b AS (
-  SELECT {_MONTH} AS month, CAST(least(floor((checkin_date - booking_date) / 7), 52) AS INTEGER) AS weeks_out,
+  SELECT {_MONTH} AS month, CAST(floor((checkin_date - booking_date) / 7) AS INTEGER) AS weeks_out,
          CAST(count(*) AS BIGINT) AS bookings,
          CAST(count(*) FILTER (WHERE booking_status = 'Confirmed') AS BIGINT) AS confirmed_bookings
   FROM clean_bookings WHERE checkin_date - booking_date >= 0 GROUP BY 1, 2)

@@ -407,17 +407,16 @@ def hotel_versions(hotels_raw: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
-def booking_pace(bookings: DataFrame, bucket_days: int = 7, max_weeks: int = 52) -> DataFrame:
+def booking_pace(bookings: DataFrame, bucket_days: int = 7) -> DataFrame:
     """Booking pace (pickup) per check-in month: bookings made in each week of lead time and the
     running total on the books as arrival approaches, all statuses and confirmed only.
 
-    ``weeks_out`` is the lead time in whole weeks, capped at ``max_weeks`` (everything earlier
-    is counted in the last bucket); bookings without a booking date, or booked after check-in,
-    are left out. Bookings are aggregated per month and bucket first, so the running total is a
-    window over at most ``max_weeks + 1`` rows per month.
+    ``weeks_out`` is the lead time in whole weeks, however long; bookings without a booking date,
+    or booked after check-in, are left out. Bookings are aggregated per month and week first, so
+    the running total is a window over one row per week.
     """
     lead = F.datediff("checkin_date", "booking_date")
-    weeks = F.least(F.floor(lead / F.lit(bucket_days)), F.lit(max_weeks)).cast("int")
+    weeks = F.floor(lead / F.lit(bucket_days)).cast("int")
     per_bucket = (
         bookings.where(lead >= 0)
         .groupBy(_checkin_month(), weeks.alias("weeks_out"))

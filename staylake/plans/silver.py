@@ -29,6 +29,7 @@ from staylake.plans.entities import (
     ROOM_TYPES,
     Entity,
 )
+from staylake.session import stored
 
 def normalize(raw: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw rows with the entity's normalisation applied, in schema order."""
@@ -121,20 +122,22 @@ def reject_room_inventory(room_inventory_raw: DataFrame, hotels: DataFrame, run_
 
 
 class SilverFrames:
-    """The five silver tables computed from raw frames, parents first, as one lazy plan each.
+    """The five silver tables computed from raw frames, parents first.
 
-    Each child reads its parent's frame; callers that run several actions should materialise
-    the parents (see :mod:`staylake.plans.pipeline`) instead of recomputing them.
+    The tables named in ``keep`` are written once, when first used, and read back. For a parent
+    that matters beyond the saved work: a join with a stored table gets its own shuffle or a
+    broadcast by size, so Spark can split the rows of a key that holds a large share of a child.
     """
 
-    def __init__(self, raw, rules: Rules = DEFAULT_RULES):
+    def __init__(self, raw, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()):
         self.raw = raw
         self.rules = rules
+        self.keep = keep
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = stored(build(), f"silver-{name}") if name in self.keep else build()
         return self._cache[name]
 
     @property
@@ -164,10 +167,3 @@ class SilverFrames:
         raw = self.raw.table(entity.raw)
         parent = None if entity.parent is None else parent_key_set(getattr(self, entity.parent), entity.parent)
         return reject(raw, entity, run_id, parent, self.rules)
-
-    def all_rejects(self, run_id: str) -> DataFrame:
-        out = None
-        for name in ("hotels", "room_types", "bookings", "payments", "room_inventory"):
-            df = self.rejects(name, run_id)
-            out = df if out is None else out.unionByName(df)
-        return out

@@ -3,9 +3,10 @@
 Quarantine layout: ``audit/rejected_rows/run_id=<id>/load_id=<load>/``. A load is one entity of
 one run (or one micro-batch of a stream). Writing a load again replaces only that load's
 partition, so a retried write never duplicates rows, while every other run and load stays as it
-was. ``rejected_id`` is unique across the whole quarantine: each load draws a fresh id range
-above the highest id handed out so far, recorded in the small ``audit/rejected_rows_ids`` table
-(one row per load), so allocating ids never scans the quarantine itself.
+was. ``rejected_id`` is unique across the whole quarantine: each load reserves a fresh id range
+above all others *before* it writes, in the small ``audit/rejected_rows_ids`` table, so a stop
+between the two never hands out an id twice. Readers see only rows of a load's latest range: what an
+earlier attempt of the same run left behind is not part of the quarantine any more.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ ID_ALLOCATIONS = T.StructType(
     ]
 )
 
+# The load name of a write that carries all loads of its run.
+ALL_LOADS = "*"
+# Ids reserved for a load until it is done: enough for 250,000 tasks.
+RESERVED_IDS = 1 << 51
+
 
 class Quarantine:
     LAYER, TABLE, IDS = "audit", "rejected_rows", "rejected_rows_ids"
@@ -42,8 +48,9 @@ class Quarantine:
         self.spark: SparkSession = warehouse.spark
 
     def _next_id(self) -> int:
+        # A finished load has a second row that gives back what it didn't use of its range.
         ids = self.wh.read_appended(self.LAYER, self.IDS, ID_ALLOCATIONS)
-        top = ids.agg(F.max("last_id")).first()[0]
+        top = ids.groupBy("first_id").agg(F.min("last_id").alias("last_id")).agg(F.max("last_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
     def append(self, rejects: DataFrame, run_id: str, load_id: str | Column) -> int:
@@ -52,6 +59,8 @@ class Quarantine:
         string or as a column when one write carries several loads. Fills ``rejected_id`` and
         ``rejected_at``. Returns the number of rows written, observed during the write itself."""
         first = self._next_id()
+        load_name = load_id if isinstance(load_id, str) else ALL_LOADS
+        self._allocate(run_id, load_name, first, first + RESERVED_IDS - 1, None)
         load = F.lit(load_id) if isinstance(load_id, str) else load_id
         obs = Observation(f"quarantine_{uuid.uuid4().hex[:8]}")
         rows = rejects.select(
@@ -69,17 +78,25 @@ class Quarantine:
         self.wh.write_partitions(observed, self.LAYER, self.TABLE, ["run_id", "load_id"])
         stats = obs.get
         n = int(stats.get("rows") or 0)
-        if n:
-            alloc = self.spark.createDataFrame(
-                [(run_id, load_id if isinstance(load_id, str) else "*", first, int(stats["last_id"]), n, utc_now())],
-                ID_ALLOCATIONS,
-            )
-            self.wh.append(alloc, self.LAYER, self.IDS)
+        self._allocate(run_id, load_name, first, int(stats["last_id"]) if n else first, n)
         return n
 
+    def _allocate(self, run_id: str, load_id: str, first: int, last: int, rows: int | None) -> None:
+        row = self.spark.createDataFrame([(run_id, load_id, first, last, rows, utc_now())], ID_ALLOCATIONS)
+        self.wh.append(row, self.LAYER, self.IDS)
+
     def read(self) -> DataFrame:
-        """Every quarantine row with the declared columns."""
-        return self.wh.read_appended(self.LAYER, self.TABLE, QUARANTINE_STORED).select(*REJECTED_ROWS.fieldNames())
+        """Every quarantine row of each load's latest attempt, with the declared columns."""
+        rows = self.wh.read_appended(self.LAYER, self.TABLE, QUARANTINE_STORED)
+        latest = (
+            self.wh.read_appended(self.LAYER, self.IDS, ID_ALLOCATIONS)
+            .groupBy("run_id", "load_id")
+            .agg(F.max("first_id").alias("since"))
+        )
+        of_run = latest.where(F.col("load_id") == ALL_LOADS).select("run_id", F.col("since").alias("run_since"))
+        current = rows.join(latest, ["run_id", "load_id"], "left").join(of_run, "run_id", "left")
+        since = F.greatest(F.coalesce("since", F.lit(0)), F.coalesce("run_since", F.lit(0)))
+        return current.where(F.col("rejected_id") >= since).select(*REJECTED_ROWS.fieldNames())
 
     def read_run(self, run_id: str) -> DataFrame:
         """The rows of one run; the partition filter prunes every other run's folders."""

@@ -38,7 +38,8 @@ NULL_TOKENS = (
 # One CSV field after its leading comma: a quoted field or an unquoted run. Lines are matched with
 # a comma prepended, so every match consumes a delimiter; a pattern that can match empty text at
 # the start of the line would make the regex engine skip the character after it.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The repeats are possessive: they never give text back, so a field of any length needs no stack.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def entity_of(file_name: Column) -> Column:
@@ -59,14 +60,15 @@ def landed_lines(landing: DataFrame, entity: str | None = None) -> DataFrame:
         "file_name",
         entity_of(F.col("file_name")).alias("entity"),
         "line_no",
-        F.regexp_replace("line", "\r$", "").alias("text"),
+        F.regexp_replace("line", r"\r\z", "").alias("text"),
         *extra,
     )
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'^"(.*)"$', 1)
-    return F.when(f.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) > 1)
+    inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def fields_of(text: Column) -> Column:
@@ -118,6 +120,9 @@ def _typed_columns(records: DataFrame, names: list[str], keep: list[str]) -> Dat
         elif isinstance(dtype, T.IntegerType):
             d = F.col(f"_d_{n}")
             value = F.when(d == F.floor(d), d.try_cast("int"))
+        elif isinstance(dtype, T.DateType):
+            # A cast alone would also take a year, a short month or a date with a time.
+            value = F.when(t.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), t.try_cast(dtype))
         else:
             value = t.try_cast(dtype)
         values.append(value.alias(n))
@@ -159,7 +164,7 @@ def with_header(landing: DataFrame) -> DataFrame:
     if "header" in landing.columns:
         return landing
     firsts = landing.where(F.col("line_no") == 1).select(
-        "file_name", fields_of(F.regexp_replace("line", "\r$", "")).alias("header")
+        "file_name", fields_of(F.regexp_replace("line", r"\r\z", "")).alias("header")
     )
     return landing.join(firsts, "file_name", "left")
 
@@ -313,7 +318,7 @@ def landed_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
     extra = ["arrived_at"] if "arrived_at" in files.columns else []
     # Everything but the line array is computed before the explode, so the file's text is not
     # carried into every exploded line.
-    first = F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "")
+    first = F.regexp_replace(F.substring_index("value", "\n", 1), r"\r\z", "")
     split = files.select(rel.alias("file_name"), *extra, fields_of(first).alias("header"), body.alias("body"))
     return split.select("file_name", *extra, "header", F.posexplode("body").alias("pos", "line")).select(
         "file_name", *extra, (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"

@@ -10,6 +10,7 @@ from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from staylake import jobs
 from staylake.schemas import BRONZE, LANDING
@@ -200,3 +201,17 @@ def test_file_system_checksums_include_empty_files(spark, tmp_path):
         (tmp_path / name).write_bytes(body)
     got = {r.file_name.rsplit("/", 1)[1]: (r.checksum, r.size_bytes) for r in file_checksums(spark, f"{tmp_path}/*.csv").collect()}
     assert got == {name: (hashlib.sha256(body).hexdigest(), len(body)) for name, body in data.items()}
+
+
+def test_long_fields_double_returns_and_loose_dates(spark):
+    """Made-up lines: a quoted field of a million characters, two carriage returns, and dates that aren't ISO."""
+    long_text = 'a,""b""' * 150_000
+    text = spark.createDataFrame([(f'1,"{long_text}",x',)], "line string").select(L.fields_of(F.col("line")).alias("f"))
+    fields = text.first().f
+    assert fields == ["1", long_text.replace('""', '"'), "x"]
+    lines = [("hotels_raw/a.csv", dt.datetime(2025, 1, 1), 2, "x\r\r")]
+    assert L.landed_lines(spark.createDataFrame(lines, LANDING)).first().text == "x\r"
+    head = "hotel_id,date,available_rooms,occupied_rooms"
+    for value, loads in (("2025-07-01", 1), ("2025", 0), ("2025-7-1", 0), ("2025-07-01T10:00", 0)):
+        rows = [("room_inventory_raw/a.csv", dt.datetime(2025, 1, 1), i + 1, x) for i, x in enumerate([head, f"H1,{value},5,1"])]
+        assert L.csv_ingest(spark.createDataFrame(rows, LANDING), "room_inventory_raw").count() == loads

@@ -84,9 +84,10 @@ def test_anomaly_components_fire_on_made_up_rows(spark):
         ("X2", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 12), 2, "OTA", "Leisure", "Confirmed", D("1000"), D("-5")),
         ("X3", "H1", "Delhi", "Standard", d(2025, 6, 1), d(2025, 7, 10), d(2025, 7, 9), 5, "OTA", "Leisure", "Confirmed", D("1000"), D("5000")),
     ]
+    odd.append(("X4", *odd[0][1:-2], D("9000000"), D("18000000")))  # both prices are extreme, this one more so
     rows = spark.createDataFrame(normal + odd, BRONZE["bookings_raw"])
     scores = {r.booking_id: r for r in models.booking_anomaly_scores(rows).collect()}
-    assert "price" in scores["X1"].reasons
+    assert "price" in scores["X1"].reasons and scores["X4"].anomaly_score > scores["X1"].anomaly_score
     assert "signs" in scores["X2"].reasons
     assert "dates" in scores["X3"].reasons and "stay" in scores["X3"].reasons
     assert max(scores[f"B{i}"].anomaly_score for i in range(40)) < min(scores[x].anomaly_score for x in ("X1", "X2", "X3"))

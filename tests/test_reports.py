@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from staylake import jobs
 from staylake.plans import reference_sql as R
+from staylake.plans import reports
 
 from bags import assert_same_bag, duck, duck_bag, spark_bag
 
@@ -131,3 +133,13 @@ def test_heavy_hotels_thresholds(spark, sf001):
             assert h not in got
     for h, approx in got.items():
         assert abs(approx - exact[h]) <= 0.001 * total
+
+
+def test_booking_pace_keeps_every_week_of_lead_time(spark):
+    """Two bookings made up for the test: 60 weeks ahead and on the day."""
+    day = dt.date(2025, 8, 1)
+    rows = spark.createDataFrame(
+        [(day - dt.timedelta(weeks=60), day, "Confirmed"), (day, day, "Cancelled")], "booking_date date, checkin_date date, booking_status string"
+    )
+    got = sorted((r.weeks_out, r.bookings, r.bookings_on_books, r.confirmed_on_books) for r in reports.booking_pace(rows).collect())
+    assert got == [(0, 1, 2, 1), (60, 1, 1, 1)]

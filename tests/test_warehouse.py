@@ -4,12 +4,13 @@ not duplicate, and a delivery missing an entity stops after logging it."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.plans.pipeline import Pipeline, StageFailed
+from staylake.plans.pipeline import Pipeline
 from staylake.schemas import BRONZE, LANDING
 from staylake.sources.audit_tables import Quarantine
 from staylake.sources.warehouse import Warehouse
@@ -67,9 +68,40 @@ def test_missing_entity_stops_the_load(spark):
         [("hotels_raw/a.csv", dt.datetime(2025, 11, 1), 1, header), ("hotels_raw/a.csv", dt.datetime(2025, 11, 1), 2, "H1,Inn,Delhi,100")],
         LANDING,
     )
-    with pytest.raises(StageFailed):
-        p.load_bronze(landing, "run-m")
+    assert [(r.dataset, r.status, r.row_count) for r in p.load_bronze(landing, "run-m").collect()] == [("hotels_raw", "success", 1)]
     assert p.warehouse.read("bronze", "hotels_raw").count() == 1
     assert not p.warehouse.has("bronze", "room_types_raw")
     log = {(r.dataset, r.status) for r in p.run_log.read().where(F.col("run_id") == "run-m").collect()}
     assert log == {("hotels_raw", "success"), ("room_types_raw", "failed"), ("all_bronze_tables", "failed")}
+
+
+def test_failing_file_is_returned_and_stops_later_entities(spark):
+    p = Pipeline(_wh(spark))
+    # Deliveries made up for the test: the room types have a rate that is no number.
+    files = {
+        "hotels_raw/a.csv": ["hotel_id,hotel_name,city,total_rooms", "H1,Inn,Delhi,100"],
+        "room_types_raw/a.csv": ["room_type_id,hotel_id,room_type,base_rate", "RT1,H1,Suite,cheap"],
+        "bookings_raw/a.csv": ["booking_id,hotel_id", "B1,H1"],
+    }
+    rows = [(name, dt.datetime(2025, 11, 1), i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    found = {r.file_name: r for r in p.load_bronze(spark.createDataFrame(rows, LANDING), "run-f").collect()}
+    assert set(found) == {"hotels_raw/a.csv", "room_types_raw/a.csv"}
+    bad = found["room_types_raw/a.csv"]
+    assert (bad.status, bad.row_count) == ("failed", None)
+    assert bad.checksum == hashlib.sha256("".join(f"{x}\n" for x in files["room_types_raw/a.csv"]).encode()).hexdigest()
+    assert not p.warehouse.has("bronze", "bookings_raw")
+
+
+def test_rerun_without_rejects_leaves_none_of_the_earlier_attempt(spark):
+    q = Quarantine(_wh(spark))
+    schema = "layer string, source_table string, target_table string, reason string, row_data string"
+    rows = spark.createDataFrame([("silver", "bronze.hotels_raw", "silver.hotels", "INVALID_HOTEL_FIELDS", "{}")] * 2, schema)
+    q.append(rows, "r1", "hotels_raw")
+    q.append(rows, "r2", "hotels_raw")
+    assert q.append(rows.limit(0), "r1", "hotels_raw") == 0
+    assert [r.run_id for r in q.read().collect()] == ["r2", "r2"]
+    # A stop after the ids were reserved: the next load must not get them again.
+    q._allocate("r3", "hotels_raw", q._next_id(), q._next_id() + 10, None)
+    q.append(rows, "r4", "hotels_raw")
+    ids = [r.rejected_id for r in q.read().collect()]
+    assert len(ids) == len(set(ids)) == 4
