@@ -483,3 +483,20 @@ def booked_vs_reported_nights(spark: SparkSession, source_dir: str) -> DataFrame
     """Confirmed room-nights sold against occupied room-days reported, per hotel and month."""
     s = _silver(spark, source_dir)
     return reports.booked_vs_reported_nights(s.bookings, s.room_inventory)
+
+
+def booking_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every booking with the days between which it held."""
+    return reports.booking_history(RawTables(spark, source_dir).bookings())
+
+
+def hotel_daily_house_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals, departures, bookings in house and rooms oversold per hotel and day."""
+    s = _silver(spark, source_dir)
+    return reports.hotel_daily_house_count(s.bookings, s.hotels)
+
+
+def landing_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files by delay after their delivery date, with those that never came."""
+    raw = RawTables(spark, source_dir)
+    return reports.landing_arrival_lag(raw.landing(), raw.table("delivery_schedule"))

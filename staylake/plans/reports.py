@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylake.functions import count_ratio, exact_ratio, month_start, widen_int
 from staylake.operators.aggregates import filtered_count, filtered_sum
 from staylake.operators.topk import top_n_per_group
-from staylake.plans.entities import HOTELS
+from staylake.plans.entities import BOOKINGS, HOTELS
 from staylake.plans.gold import (
     CANCELLED,
     CONFIRMED,
@@ -461,3 +461,64 @@ def booked_vs_reported_nights(bookings: DataFrame, inventory: DataFrame) -> Data
         (occupied - booked).cast("bigint").alias("unbooked_occupied"),
         count_ratio(booked, F.col("reported_occupied"), 4, "decimal(12,4)").alias("booked_share"),
     )
+
+
+def booking_history(bookings_raw: DataFrame) -> DataFrame:
+    """Every distinct version of every booking, with the day from which it no longer held.
+
+    Rows are normalised as silver normalises them, so padding and case make no new version. A
+    version holds from its booking_date until ``valid_to``, the booking's next later booking_date; one
+    without a booking_date is the oldest. Versions of one date are all kept.
+    """
+    versions = normalize(bookings_raw, BOOKINGS).where("booking_id <> ''").distinct()
+    day = F.datediff("booking_date", F.lit("1970-01-01").cast("date"))
+    booking = Window.partitionBy("booking_id")
+    later = booking.orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    valid_to = F.when(F.col("booking_date").isNull(), F.min("booking_date").over(booking)).otherwise(F.min("booking_date").over(later))
+    return versions.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def hotel_daily_house_count(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per hotel and day: arrivals, departures, bookings in house overnight, and rooms oversold.
+
+    Confirmed bookings only, one room each. Stays of equal dates are counted first, so a hotel with a large
+    share of all bookings is spread out into days only once per pair of dates.
+    """
+    stays = bookings.where(_status(CONFIRMED)).groupBy("hotel_id", "checkin_date", "checkout_date").agg(F.count(F.lit(1)).alias("n"))
+
+    def entry(date, arrivals, departures, in_house) -> Column:
+        columns = {"date": date, "arrivals": arrivals, "departures": departures, "in_house": in_house}
+        return F.struct(*((c if isinstance(c, Column) else F.lit(c).cast("bigint")).alias(k) for k, c in columns.items()))
+
+    n, last_night = F.col("n"), F.date_sub("checkout_date", 1)
+    nights = F.when(
+        F.col("checkout_date") > F.col("checkin_date"),
+        F.transform(F.sequence("checkin_date", last_night), lambda d: entry(d, 0, 0, n)),
+    )
+    turns = F.array(entry(F.col("checkin_date"), n, 0, 0), entry(F.col("checkout_date"), 0, n, 0))
+    days = stays.select("hotel_id", F.explode(F.concat(turns, F.coalesce(nights, F.array()))).alias("e")).select("hotel_id", "e.*")
+    counts = days.groupBy("hotel_id", "date").agg(*(F.sum(c).alias(c) for c in ("arrivals", "departures", "in_house")))
+    over = F.greatest(F.col("in_house") - F.col("total_rooms"), F.lit(0)).cast("bigint")
+    return counts.join(hotels.select("hotel_id", "total_rooms"), "hotel_id").select(
+        "hotel_id", "date", "arrivals", "departures", "in_house", "total_rooms", over.alias("oversold")
+    )
+
+
+def landing_arrival_lag(landing: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Landed and announced files per entity by how many days after their delivery date they arrived.
+
+    A file arrives with the latest of its lines, on that UTC date. ``missing`` files were announced and never
+    came; ``unannounced`` ones came without a delivery date.
+    """
+    arrived = landing.groupBy("file_name").agg(F.max("arrived_at").alias("at"))
+    date = F.to_date(F.to_utc_timestamp("at", F.current_timezone()))
+    both = arrived.join(schedule, "file_name", "full")
+    status = F.when(F.col("delivery_date").isNull(), "unannounced").when(F.col("at").isNull(), "missing").otherwise("landed")
+    return (
+        both.groupBy(
+            F.substring_index("file_name", "/", 1).alias("entity"),
+            status.alias("status"),
+            F.datediff(date, "delivery_date").alias("delay_days"),
+        )
+        .agg(F.count(F.lit(1)).cast("bigint").alias("files"))
+    )

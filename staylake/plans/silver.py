@@ -31,6 +31,7 @@ from staylake.plans.entities import (
 )
 from staylake.session import stored
 
+
 def normalize(raw: DataFrame, entity: Entity, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Raw rows with the entity's normalisation applied, in schema order."""
     exprs = entity.normalize(rules)

@@ -10,6 +10,7 @@ import pytest
 from staylake import jobs
 from staylake.plans import reference_sql as R
 from staylake.plans import reports
+from staylake.schemas import BRONZE
 
 from bags import assert_same_bag, duck, duck_bag, spark_bag
 
@@ -143,3 +144,34 @@ def test_booking_pace_keeps_every_week_of_lead_time(spark):
     )
     got = sorted((r.weeks_out, r.bookings, r.bookings_on_books, r.confirmed_on_books) for r in reports.booking_pace(rows).collect())
     assert got == [(0, 1, 2, 1), (60, 1, 1, 1)]
+
+
+def test_booking_history_by_hand(spark):
+    """Versions made up for the test: an amendment, a repeat that differs in padding, and one without a date."""
+    d = lambda day: dt.date(2025, 7, day)
+    row = lambda i, booked, city: (i, "H1", city, "Suite", booked, d(20), d(22), 2, "OTA", "Group", "Confirmed", None, None)
+    rows = [row("B1", d(1), "Delhi"), row(" B1", d(1), " delhi "), row("B1", d(3), "Delhi"), row("B1", None, "Goa"), row("B2", None, "Goa"), row("", d(1), "Goa")]
+    out = reports.booking_history(spark.createDataFrame(rows, BRONZE["bookings_raw"])).collect()
+    got = sorted(((r.booking_id, r.booking_date, r.valid_to, r.is_current) for r in out), key=str)
+    expected = [("B1", d(1), d(3), False), ("B1", d(3), None, True), ("B1", None, d(1), False), ("B2", None, None, True)]
+    assert got == sorted(expected, key=str)
+
+
+def test_house_count_by_hand(spark):
+    """Stays made up for the test: two nights twice, a day use, and a cancelled one."""
+    d = lambda day: dt.date(2025, 7, day)
+    stays = [("H1", d(1), d(3), "Confirmed")] * 2 + [("H1", d(3), d(3), "Confirmed"), ("H1", d(9), d(10), "Cancelled")]
+    bookings = spark.createDataFrame(stays, "hotel_id string, checkin_date date, checkout_date date, booking_status string")
+    hotels = spark.createDataFrame([("H1", 1)], "hotel_id string, total_rooms int")
+    out = sorted(tuple(r)[1:] for r in reports.hotel_daily_house_count(bookings, hotels).collect())
+    assert out == [(d(1), 2, 0, 2, 1, 1), (d(2), 0, 0, 2, 1, 1), (d(3), 1, 3, 0, 1, 0)]
+
+
+def test_arrival_lag_by_hand(spark):
+    """Files made up for the test: early, late, never announced, never landed."""
+    at = lambda day, hour: dt.datetime(2025, 7, day, hour, tzinfo=dt.timezone.utc)
+    lines = [("a/1", at(1, 1), 1, ""), ("a/1", at(2, 23), 2, ""), ("a/2", at(4, 0), 1, ""), ("b", at(4, 0), 1, "")]
+    landing = spark.createDataFrame(lines, "file_name string, arrived_at timestamp, line_no int, line string")
+    schedule = spark.createDataFrame([("a/1", dt.date(2025, 7, 3)), ("a/2", dt.date(2025, 7, 1)), ("a/3", dt.date(2025, 7, 1))], "file_name string, delivery_date date")
+    out = {tuple(r) for r in reports.landing_arrival_lag(landing, schedule).collect()}
+    assert out == {("a", "landed", -1, 1), ("a", "landed", 3, 1), ("a", "missing", None, 1), ("b", "unannounced", None, 1)}
