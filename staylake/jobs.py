@@ -183,8 +183,6 @@ def run_history(spark: SparkSession, source_dir: str, step: str | None = None) -
     return audit.run_history(RawTables(spark, source_dir).run_log(), step)
 
 
-
-
 # Reports -----------------------------------------------------------------------------------
 def _raw_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     raw = RawTables(spark, source_dir)
@@ -311,6 +309,18 @@ def data_quality_scorecard(spark: SparkSession, source_dir: str, run_id: str | N
     return quality.data_quality_scorecard(_raw_frames(spark, source_dir), _silver_frames(s), rejects)
 
 
+def reject_rule_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which column's test sends raw rows to the quarantine, and how many rows fail on it alone."""
+    s = _silver(spark, source_dir, "bookings")
+    return quality.reject_rule_breakdown({name: s.judged(name) for name in ENTITIES})
+
+
+def silent_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ids that reach neither silver nor the quarantine."""
+    s = _silver(spark, source_dir, "bookings")
+    return quality.silent_losses({name: s.judged(name) for name in ENTITIES}, _silver_frames(s))
+
+
 def parse_quarantined_bookings(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Quarantined booking payloads parsed back into typed raw rows."""
     return quality.parse_quarantined_bookings(reject_bookings(spark, source_dir, run_id))
@@ -402,6 +412,15 @@ def run_all_layers(spark: SparkSession, source_dir: str, run_id: str | None = No
     return _pipeline(spark, "run_all_layers").run_all(RawTables(spark, source_dir).landing(), run_id)
 
 
+def remove_old_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole pipeline twice, then free what the first run's tables hold; rows and bytes per table."""
+    p = _pipeline(spark, "remove_old_versions")
+    landed = RawTables(spark, source_dir).landing()
+    for attempt in ("first", "second"):
+        p.run_all(landed, f"{run_id_now()}-{attempt}")
+    return p.remove_old_versions()
+
+
 def run_log(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Run the whole pipeline once; the run-log rows it appended."""
     run_id = run_id or run_id_now()

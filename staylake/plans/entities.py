@@ -2,7 +2,8 @@
 
 An entity is described by: how each raw column is normalised, the key and ranking that pick one
 row per key, the parent whose keys it must match, the keep rules (all must be TRUE on the
-normalised top row) and the reject rules (any one TRUE on a raw row sends it to quarantine).
+normalised top row) and the reject rules by the column they judge (any one TRUE on a raw row sends
+it to quarantine).
 Keep and reject are two separate lists on purpose; see :mod:`staylake.functions.predicates`.
 """
 
@@ -45,7 +46,7 @@ class Entity:
     fk: str | None
     normalize: Callable[[Rules], dict[str, Column]]
     keep: Callable[[Rules], list[Column]]
-    reject: Callable[[Rules], list[Column]]
+    reject: Callable[[Rules], dict[str, Column]]
 
     @property
     def columns(self) -> list[str]:
@@ -83,12 +84,12 @@ def _hotels_keep(r: Rules) -> list[Column]:
     return [allowed_values("city", r.cities), numeric_range("total_rooms", *r.hotel_rooms)]
 
 
-def _hotels_reject(r: Rules) -> list[Column]:
-    return [
-        missing_key("hotel_id"),
-        not_allowed(_title("city"), r.cities),
-        outside_range("total_rooms", *r.hotel_rooms),
-    ]
+def _hotels_reject(r: Rules) -> dict[str, Column]:
+    return {
+        "hotel_id": missing_key("hotel_id"),
+        "city": not_allowed(_title("city"), r.cities),
+        "total_rooms": outside_range("total_rooms", *r.hotel_rooms),
+    }
 
 
 # room types ---------------------------------------------------------------------------------
@@ -105,12 +106,12 @@ def _room_types_keep(r: Rules) -> list[Column]:
     return [allowed_values("room_type", r.room_types), numeric_range("base_rate", *r.base_rate)]
 
 
-def _room_types_reject(r: Rules) -> list[Column]:
-    return [
-        missing_key("room_type_id"),
-        not_allowed(_title("room_type"), r.room_types),
-        outside_range("base_rate", *r.base_rate),
-    ]
+def _room_types_reject(r: Rules) -> dict[str, Column]:
+    return {
+        "room_type_id": missing_key("room_type_id"),
+        "room_type": not_allowed(_title("room_type"), r.room_types),
+        "base_rate": outside_range("base_rate", *r.base_rate),
+    }
 
 
 # bookings -----------------------------------------------------------------------------------
@@ -145,19 +146,19 @@ def _bookings_keep(r: Rules) -> list[Column]:
     ]
 
 
-def _bookings_reject(r: Rules) -> list[Column]:
+def _bookings_reject(r: Rules) -> dict[str, Column]:
     # Status is judged before defaulting, so an unknown status is quarantined although the
     # keep path turns it into the default status. Prices above the keep range are not rejected.
-    return [
-        missing_key("booking_id"),
-        not_allowed(_title("city"), r.cities),
-        not_allowed(_title("room_type"), r.room_types),
-        not_allowed(_title("booking_status"), r.statuses),
-        ~date_window("checkin_date", r.period_start, r.period_end),
-        _c("checkout_date") < _c("checkin_date"),
-        _c("room_price_per_night") < F.lit(r.nightly_price[0]),
-        _c("total_amount") < F.lit(0),
-    ]
+    return {
+        "booking_id": missing_key("booking_id"),
+        "city": not_allowed(_title("city"), r.cities),
+        "room_type": not_allowed(_title("room_type"), r.room_types),
+        "booking_status": not_allowed(_title("booking_status"), r.statuses),
+        "checkin_date": ~date_window("checkin_date", r.period_start, r.period_end),
+        "checkout_date": _c("checkout_date") < _c("checkin_date"),
+        "room_price_per_night": _c("room_price_per_night") < F.lit(r.nightly_price[0]),
+        "total_amount": _c("total_amount") < F.lit(0),
+    }
 
 
 # payments -----------------------------------------------------------------------------------
@@ -175,12 +176,12 @@ def _payments_keep(r: Rules) -> list[Column]:
     return [allowed_values("payment_status", r.pay_statuses), numeric_range("paid_amount", lo=0)]
 
 
-def _payments_reject(r: Rules) -> list[Column]:
-    return [
-        missing_key("payment_id"),
-        not_allowed(_title("payment_status"), r.pay_statuses),
-        _c("paid_amount") < F.lit(0),
-    ]
+def _payments_reject(r: Rules) -> dict[str, Column]:
+    return {
+        "payment_id": missing_key("payment_id"),
+        "payment_status": not_allowed(_title("payment_status"), r.pay_statuses),
+        "paid_amount": _c("paid_amount") < F.lit(0),
+    }
 
 
 # room inventory -----------------------------------------------------------------------------
@@ -201,14 +202,13 @@ def _inventory_keep(r: Rules) -> list[Column]:
     ]
 
 
-def _inventory_reject(r: Rules) -> list[Column]:
+def _inventory_reject(r: Rules) -> dict[str, Column]:
     # Capacity above the keep range is not quarantined.
-    return [
-        ~date_window("date", r.period_start, r.period_end),
-        _c("available_rooms") < F.lit(r.available_rooms[0]),
-        _c("occupied_rooms") < F.lit(0),
-        _c("occupied_rooms") > _c("available_rooms"),
-    ]
+    return {
+        "date": ~date_window("date", r.period_start, r.period_end),
+        "available_rooms": _c("available_rooms") < F.lit(r.available_rooms[0]),
+        "occupied_rooms": (_c("occupied_rooms") < F.lit(0)) | (_c("occupied_rooms") > _c("available_rooms")),
+    }
 
 
 HOTELS = Entity("hotels", "hotels_raw", "hotel_id", "total_rooms", None, None,

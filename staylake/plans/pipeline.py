@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -28,8 +29,8 @@ from staylake.plans.entities import BUILD_ORDER, ENTITIES, PARENT_KEY
 from staylake.plans.silver import clean, reject
 from staylake.schemas import BRONZE, BRONZE_ORDER, GOLD, RECONCILIATION, SILVER
 from staylake.sources.audit_tables import Quarantine, RunLog, utc_now
-from staylake.sources.checksum import landed_file_checksums
-from staylake.sources.landing import entity_of, file_validation, parsed_records, with_header
+from staylake.sources.checksum import file_checksums, landed_file_checksums
+from staylake.sources.landing import entity_folders, entity_of, file_lines, file_records, file_validation, parsed_records
 from staylake.sources.warehouse import Warehouse
 
 
@@ -69,42 +70,38 @@ class Pipeline:
         return self.warehouse.spark
 
     # -- bronze -----------------------------------------------------------------------------
-    def stage_landing(self, landing: DataFrame, run_id: str) -> DataFrame:
-        """Write the landed lines once, partitioned by entity, and read them back.
-
-        Validation, checksums and the five typed parses all read the staged copy, so files are
-        read and split into lines once, and each entity's parse scans only its own partition.
-        """
-        table = f"landed_lines_{_safe(run_id)}"
-        cols = ["file_name", "arrived_at", "line_no", "line", "header"]
-        lines = with_header(landing).select(*cols).withColumn("entity", entity_of(F.col("file_name")))
-        self.warehouse.replace(lines, "audit", table, partition_by=["entity"])
-        return self.warehouse.read("audit", table)
-
-    def landed_files(self, landing: DataFrame, run_id: str) -> DataFrame:
-        """Per landed file: entity, validation figures, status and checksum; stored for the run."""
-        checks = landed_file_checksums(landing)
-        files = file_validation(landing).join(checks, "file_name", "left").withColumn("run_id", F.lit(run_id))
-        self.warehouse.replace(files, "audit", f"landed_files_{_safe(run_id)}")
+    def landed_files(self, validation: DataFrame, checksums: DataFrame, run_id: str) -> DataFrame:
+        """Per landed file: entity, validation figures, status and checksum; stored for the run.
+        A file without a header has no figures and fails."""
+        files = checksums.join(validation.drop("entity"), "file_name", "left").select(
+            "*",
+            entity_of(F.col("file_name")).alias("entity"),
+            F.lit(run_id).alias("run_id"),
+        )
+        self.warehouse.replace(files.fillna("fail", ["status"]), "audit", f"landed_files_{_safe(run_id)}")
         return self.warehouse.read("audit", f"landed_files_{_safe(run_id)}")
 
     def load_entity(self, landing: DataFrame, entity: str, run_id: str) -> bool:
         """Replace one bronze table with the entity's landed files; False (nothing replaced)
         when a file fails validation or the entity has no files. Logs one row per file."""
-        return self._load(landing, run_id, [entity])
+        own = landing.where(F.col("file_name").startswith(f"{entity}/"))
+        return self._load(lambda _: own, landed_file_checksums(own), run_id, [entity])
 
-    def _load(self, landing: DataFrame, run_id: str, entities: list[str]) -> bool:
+    def _load(
+        self, lines: Callable[[list[str]], DataFrame], checksums: DataFrame, run_id: str, entities: list[str]
+    ) -> bool:
         """Load ``entities`` in order, stopping at the first that fails; logs every attempted file.
 
-        Validation and checksums of all landed files are one job and one small stored table; the
-        per-entity verdicts (five rows) are the only figures brought to the driver.
+        ``lines`` gives the landed lines of some entities, and may give those of others too. Validation
+        and checksums of all landed files make one small stored table; the per-entity verdicts (five
+        rows) are the only figures brought to the driver.
         """
-        landing = self.stage_landing(landing, run_id)
-        files = self.landed_files(landing, run_id)
+        files = self.landed_files(file_validation(lines(entities)), checksums, run_id)
         verdicts = {
             r.entity: (r.n_files, r.n_failed)
             for r in files.groupBy("entity")
             .agg(F.count(F.lit(1)).alias("n_files"), F.count_if(F.col("status") != "pass").alias("n_failed"))
+            .where(F.col("entity").isin(entities))
             .collect()
         }
         # Entities load in order and the first failure stops the rest; every verdict is known
@@ -122,7 +119,7 @@ class Pipeline:
 
         def write(entity: str):
             started = utc_now()
-            rows = parsed_records(landing, entity).select(*BRONZE[entity].fieldNames())
+            rows = parsed_records(lines([entity]), entity).select(*BRONZE[entity].fieldNames())
             self.warehouse.replace(rows, "bronze", entity)
             return (entity, started, utc_now(), True)
 
@@ -145,7 +142,8 @@ class Pipeline:
         message = F.when(
             ok, F.format_string("%d rows -> bronze.%s (%s)", F.col("records"), F.col("entity"), F.col("file_name"))
         ).otherwise(
-            F.when(
+            F.when(F.col("records").isNull(), F.format_string("no header line in %s", F.col("file_name")))
+            .when(
                 F.col("status") == "pass",
                 F.format_string("not loaded: another %s file failed (%s)", F.col("entity"), F.col("file_name")),
             ).otherwise(
@@ -164,7 +162,8 @@ class Pipeline:
             "ended_at",
             F.when(ok, F.lit("success")).otherwise(F.lit("failed")).alias("status"),
             F.when(ok, F.col("records")).cast("bigint").alias("row_count"),
-            F.col("checksum"),
+            "checksum",
+            "size_bytes",
             F.substring(message, 1, 1000).alias("message"),
             F.col("file_name"),
         )
@@ -178,14 +177,27 @@ class Pipeline:
         Returns one row per attempted file: dataset, file_name, status, row_count, checksum. An entity
         that fails has its files returned as ``failed``; the run log then says that the stage failed.
         """
-        self._load_all(landing, run_id)
+        self._load_all(lambda _: landing, landed_file_checksums(landing), run_id)
+        return self.load_results(run_id).drop("size_bytes")
+
+    def load_csv_folder(self, landing_root: str, run_id: str) -> DataFrame:
+        """:meth:`load_bronze` from real files ``<landing_root>/<entity>/<file>``, with their size_bytes.
+
+        Checksums are those of the files' true bytes. A file without a header line fails its entity.
+        """
+        spark = self.spark
+
+        def lines(entities: list[str]) -> DataFrame:
+            return file_records(file_lines(spark.read, entity_folders(spark, landing_root, entities)))
+
+        self._load_all(lines, file_checksums(spark, entity_folders(spark, landing_root)), run_id)
         return self.load_results(run_id)
 
-    def _load_all(self, landing: DataFrame, run_id: str) -> bool:
+    def _load_all(self, lines: Callable[[list[str]], DataFrame], checksums: DataFrame, run_id: str) -> bool:
         """Load all five tables and log the stage; whether every entity loaded."""
         started = utc_now()
         try:
-            loaded = self._load(landing, run_id, list(BRONZE_ORDER))
+            loaded = self._load(lines, checksums, run_id, list(BRONZE_ORDER))
         except Exception as exc:
             self.run_log.log(run_id, "load_bronze", "all_bronze_tables", "failed", started, message=str(exc))
             raise
@@ -195,10 +207,11 @@ class Pipeline:
 
     def load_results(self, run_id: str) -> DataFrame:
         """The per-file load rows of one run."""
-        schema = "dataset string, file_name string, status string, row_count bigint, checksum string"
+        schema = "dataset string, file_name string, status string, row_count bigint, checksum string, size_bytes bigint"
         if not self.warehouse.has("audit", f"{LOAD_FILES}_{_safe(run_id)}"):  # nothing had landed for the first entity
             return self.spark.createDataFrame([], schema)
-        return self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}").select("dataset", "file_name", "status", "row_count", "checksum")
+        stored = self.warehouse.read("audit", f"{LOAD_FILES}_{_safe(run_id)}")
+        return stored.select("dataset", "file_name", "status", "row_count", "checksum", "size_bytes")
 
     def bronze(self) -> dict[str, DataFrame]:
         return {t: self.warehouse.read("bronze", t, BRONZE[t]) for t in BRONZE_ORDER}
@@ -294,12 +307,30 @@ class Pipeline:
 
         Raises :class:`StageFailed` when an entity doesn't load, before silver is touched.
         """
-        if not self._load_all(landing, run_id):
+        if not self._load_all(lambda _: landing, landed_file_checksums(landing), run_id):
             raise StageFailed("bronze load failed; see the file rows of this run")
         self.build_silver(run_id)
         self.build_gold(run_id)
         return self.dashboard()
 
+    def remove_old_versions(self) -> DataFrame:
+        """Free the storage of versions that this run replaced, in all bronze, silver and gold tables.
+
+        One row per table: layer, table_name, row_count, bytes_before, bytes_after. The quarantine and the
+        run log are never touched.
+        """
+        wh = self.warehouse
+        tables = [("bronze", t) for t in BRONZE_ORDER] + [("silver", t) for t in BUILD_ORDER] + [("gold", t) for t in GOLD]
+
+        def clear(layer: str, table: str) -> tuple:
+            before = wh.stored_bytes(layer, table)
+            wh.remove_old_versions(layer, table)
+            rows = wh.read(layer, table).count() if wh.has(layer, table) else 0
+            return layer, table, rows, before, wh.stored_bytes(layer, table)
+
+        rows = [clear(*t) for t in tables]
+        return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, bytes_before bigint, bytes_after bigint")
+
     # -- gold maintenance -------------------------------------------------------------------
     def rebuild_gold_month(self, month: dt.date) -> DataFrame:
         """Recompute one month of the three gold tables from current silver; other months keep

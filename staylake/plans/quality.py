@@ -7,10 +7,11 @@ example a NULL id) costs one partial row per input partition, never one hot task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions import missing_key, month_start, require_key, trim_spaces
+from staylake.config import DEFAULT_RULES, Rules
+from staylake.functions import all_true, any_true, missing_key, month_start, require_key, trim_spaces
 from staylake.operators.aggregates import filtered_count
 from staylake.operators.joins import find_orphans
 from staylake.plans.entities import ENTITIES
@@ -190,3 +191,44 @@ def approx_heavy_hotels(bookings_raw: DataFrame, min_share: float = 0.01) -> Dat
     return counts.where(F.col("rows") >= F.lit(min_share) * total).select(
         "hotel_id", F.col("rows").cast("double").alias("approx_rows")
     )
+
+
+def reject_rule_breakdown(judged: dict[str, tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
+    """Per raw table and column: rows that a reject test of the column catches, and those that no other does.
+
+    ``judged`` has, by entity, raw rows and their tests by column. Each row yields the list of its failed
+    columns, so a table is read once.
+    """
+    tables = []
+    for name, (rows, tests) in judged.items():
+        failed = F.array_compact(F.array(*(F.when(test, F.lit(column)) for column, test in tests.items())))
+        tables.append(rows.select(F.lit(ENTITIES[name].raw).alias("source_table"), failed.alias("failed")))
+    columns = _union(tables).select("source_table", F.explode("failed").alias("failed_column"), (F.size("failed") == 1).alias("alone"))
+    return columns.groupBy("source_table", "failed_column").agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.count_if("alone").alias("only_this_column")
+    )
+
+
+def silent_losses(judged: dict[str, tuple[DataFrame, dict[str, Column]]], silver: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Raw ids that reach neither silver nor the quarantine, with their raw rows.
+
+    An id is lost when silver has no row for it and no raw row of it is rejected. Inventory has no id of its
+    own, so its rows are judged one by one and the lost ones counted per hotel. Rows are counted per id before
+    silver is looked up.
+    """
+    tables = []
+    for name, (rows, tests) in judged.items():
+        entity = ENTITIES[name]
+        key = entity.key or entity.fk
+        usable = rows.where(require_key(key))
+        caught = F.coalesce(any_true(tests.values()), F.lit(False))
+        if entity.key is None:
+            # Its parent was found, or the row would have been caught, so only the keep rules are left to fail.
+            kept = F.coalesce(all_true(entity.keep(rules)), F.lit(False))
+            lost = usable.where(~caught & ~kept).groupBy(trim_spaces(key).alias("key_value")).agg(F.count(F.lit(1)).alias("raw_rows"))
+        else:
+            counts = usable.groupBy(trim_spaces(key).alias("key_value")).agg(F.count(F.lit(1)).alias("raw_rows"), F.max(caught).alias("caught"))
+            stored = silver[name].select(F.col(key).alias("key_value"))
+            lost = counts.where(~F.col("caught")).join(stored, "key_value", "left_anti")
+        tables.append(lost.select(F.lit(entity.raw).alias("source_table"), "key_value", "raw_rows"))
+    return _union(tables)

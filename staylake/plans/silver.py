@@ -12,7 +12,7 @@ key that could hold an unbounded share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES, Rules
@@ -52,27 +52,35 @@ def clean(raw: DataFrame, entity: Entity, parent_keys: DataFrame | None = None,
     return df
 
 
+def judged(
+    raw: DataFrame, entity: Entity, parent_keys: DataFrame | None = None, rules: Rules = DEFAULT_RULES
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The raw rows ready for the entity's reject tests, and these tests by the column they judge.
+
+    A missing parent is judged on the parent's id in the child.
+    """
+    tests = entity.reject(rules)
+    if entity.parent is None:
+        return raw, tests
+    if parent_keys is None:
+        raise ValueError(f"{entity.name} needs the keys of silver {entity.parent}")
+    return flag_parent(raw, parent_keys, trim_spaces(raw[entity.fk]), PARENT_KEY[entity.parent]), tests | {entity.fk: orphan_test()}
+
+
 def reject(raw: DataFrame, entity: Entity, run_id: str, parent_keys: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quarantine rows for raw rows failing any reject rule, without id and time.
 
     Columns: run_id, layer, source_table, target_table, reason, row_data. ``row_data`` is the
     raw row as JSON, untrimmed, with NULL fields kept.
     """
-    raw_cols = entity.columns
-    tests = entity.reject(rules)
-    df = raw
-    if entity.parent is not None:
-        if parent_keys is None:
-            raise ValueError(f"{entity.name} needs the keys of silver {entity.parent}")
-        df = flag_parent(raw, parent_keys, trim_spaces(raw[entity.fk]), PARENT_KEY[entity.parent])
-        tests = tests + [orphan_test()]
-    return df.where(any_true(tests)).select(
+    df, tests = judged(raw, entity, parent_keys, rules)
+    return df.where(any_true(tests.values())).select(
         F.lit(run_id).alias("run_id"),
         F.lit("silver").alias("layer"),
         F.lit(entity.source_table).alias("source_table"),
         F.lit(entity.target_table).alias("target_table"),
         F.lit(rules.reasons[entity.name]).alias("reason"),
-        row_to_json(raw_cols).alias("row_data"),
+        row_to_json(entity.columns).alias("row_data"),
     )
 
 
@@ -163,8 +171,14 @@ class SilverFrames:
             "room_inventory", lambda: clean_room_inventory(self.raw.room_inventory(), self.hotels, self.rules)
         )
 
+    def _parent_keys(self, entity: Entity) -> DataFrame | None:
+        return None if entity.parent is None else parent_key_set(getattr(self, entity.parent), entity.parent)
+
     def rejects(self, name: str, run_id: str) -> DataFrame:
         entity = ENTITIES[name]
-        raw = self.raw.table(entity.raw)
-        parent = None if entity.parent is None else parent_key_set(getattr(self, entity.parent), entity.parent)
-        return reject(raw, entity, run_id, parent, self.rules)
+        return reject(self.raw.table(entity.raw), entity, run_id, self._parent_keys(entity), self.rules)
+
+    def judged(self, name: str) -> tuple[DataFrame, dict[str, Column]]:
+        """The entity's raw rows and its reject tests by column; see :func:`judged`."""
+        entity = ENTITIES[name]
+        return judged(self.raw.table(entity.raw), entity, self._parent_keys(entity), self.rules)

@@ -2,7 +2,8 @@
 
 Landed files arrive as rows of ``(file_name, arrived_at, line_no, line)``; a file is the set of
 rows with one ``file_name`` and its entity is the folder before the first ``/``. The same parser
-serves batch loads, validation reports and the streaming ingest.
+serves batch loads, validation reports and the streaming ingest. Real files are brought into that
+shape by :func:`file_records`.
 
 Parsing rules:
 
@@ -23,7 +24,10 @@ build side), and a grouped per-file status with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,20 +52,12 @@ def entity_of(file_name: Column) -> Column:
 
 def landed_lines(landing: DataFrame, entity: str | None = None) -> DataFrame:
     """``file_name, entity, line_no, text`` with one trailing CR dropped; optionally one entity."""
-    df = landing
-    if entity is not None:
-        # A staged landing table is partitioned by entity: filter on it so the scan is pruned.
-        if "entity" in landing.columns:
-            df = df.where(F.col("entity") == F.lit(entity))
-        else:
-            df = df.where(F.col("file_name").startswith(f"{entity}/"))
-    extra = ["header"] if "header" in landing.columns else []
+    df = landing if entity is None else landing.where(F.col("file_name").startswith(f"{entity}/"))
     return df.select(
         "file_name",
         entity_of(F.col("file_name")).alias("entity"),
         "line_no",
         F.regexp_replace("line", r"\r\z", "").alias("text"),
-        *extra,
     )
 
 
@@ -141,45 +137,12 @@ def _bad_total(names: list[str]) -> Column:
     return total
 
 
-def _header_frame(lines: DataFrame, columns: list[str]) -> DataFrame:
-    known = F.array(*[F.lit(c) for c in columns])
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        fields_of(F.col("text")).alias("header"),
-    ).select(
-        "file_name",
-        "header",
-        F.size(F.filter("header", lambda h: ~F.array_contains(known, h))).alias("unknown_columns"),
-        F.size(F.filter(known, lambda c: ~F.array_contains(F.col("header"), c))).alias("missing_columns"),
-    )
-
-
-def with_header(landing: DataFrame) -> DataFrame:
-    """Landed lines with ``header``, the parsed first line of each line's file.
-
-    Each header is parsed once per file and attached with one join (one row per file, so AQE
-    broadcasts it from its measured size). Files read whole already carry it; see
-    :func:`landed_file_lines`.
-    """
-    if "header" in landing.columns:
-        return landing
-    firsts = landing.where(F.col("line_no") == 1).select(
-        "file_name", fields_of(F.regexp_replace("line", r"\r\z", "")).alias("header")
-    )
-    return landing.join(firsts, "file_name", "left")
-
-
 def _records_with_header(lines: DataFrame, columns: list[str], extra: list[str]) -> DataFrame:
     """Data records with their ``fields`` and their file's ``header`` and column checks."""
     known = F.array(*[F.lit(c) for c in columns])
     records = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    if "header" in lines.columns:
-        with_header = records.select("file_name", *extra, fields_of(F.col("text")).alias("fields"), "header")
-    else:
-        headers = lines.where(F.col("line_no") == 1).select("file_name", fields_of(F.col("text")).alias("header"))
-        with_header = records.select("file_name", *extra, fields_of(F.col("text")).alias("fields")).join(
-            headers, "file_name"
-        )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", fields_of(F.col("text")).alias("header"))
+    with_header = records.select("file_name", *extra, fields_of(F.col("text")).alias("fields")).join(headers, "file_name")
     return with_header.select(
         "*",
         F.size(F.filter("header", lambda h: ~F.array_contains(known, h))).alias("unknown_columns"),
@@ -240,12 +203,9 @@ def file_validation(landing: DataFrame, entity: str | None = None) -> DataFrame:
         F.size(F.filter(known, lambda c: ~F.array_contains(F.col("header"), c))).alias("missing_columns"),
     )
     records = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    if "header" in lines.columns:
-        with_header = records.select("file_name", "entity", fields_of(F.col("text")).alias("fields"), "header")
-    else:
-        with_header = records.select("file_name", fields_of(F.col("text")).alias("fields")).join(
-            headers.select("file_name", "entity", "header"), "file_name"
-        )
+    with_header = records.select("file_name", fields_of(F.col("text")).alias("fields")).join(
+        headers.select("file_name", "entity", "header"), "file_name"
+    )
     names = sorted({c for e in entities for c in BRONZE[e].fieldNames()})
     joined = with_header.select(
         "file_name",
@@ -300,42 +260,71 @@ def csv_ingest(landing: DataFrame, entity: str = "bookings_raw", with_file_name:
     return good.select(*(["file_name"] if with_file_name else []), *cols)
 
 
-def _escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in s)
+# Real files -----------------------------------------------------------------------------------
+def file_lines(reader, path: str | list[str]) -> DataFrame:
+    """The lines of files ``<folder>/<entity>/<file>`` with what orders them: file_name, file_size,
+    block_start, data. ``reader`` is ``spark.read`` or ``spark.readStream``.
 
-
-def landed_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
-    """``(file_name, [arrived_at,] line_no, line, header)`` from whole-file rows
-    ``(path, [arrived_at,] value)``; ``header`` is the file's parsed first line.
-
-    ``file_name`` is the path relative to the landing root. The file's bytes are its lines each
-    followed by a newline, so the text after the final newline is not a line.
+    Large files are split over tasks; no task holds a whole file.
     """
-    root = landing_root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), "^.*?" + _escape(root.split("://")[-1]), "")
-    lines = F.split(F.col("value"), "\n")
-    body = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    extra = ["arrived_at"] if "arrived_at" in files.columns else []
-    # Everything but the line array is computed before the explode, so the file's text is not
-    # carried into every exploded line.
-    first = F.regexp_replace(F.substring_index("value", "\n", 1), r"\r\z", "")
-    split = files.select(rel.alias("file_name"), *extra, fields_of(first).alias("header"), body.alias("body"))
-    return split.select("file_name", *extra, "header", F.posexplode("body").alias("pos", "line")).select(
-        "file_name", *extra, (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"
+    # File paths come URL-encoded, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B")))
+    return reader.format("text").option("lineSep", "\n").load(path).select(
+        name.alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("data"),
     )
 
 
-def read_landed_files(spark, landing_root: str, entities: list[str] | None = None) -> DataFrame:
-    """A landing folder of CSV files (``<root>/<entity>/<file>``) as landed lines.
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`file_lines` with all lines of a file in one partition, in the order of the file."""
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    return numbered.repartition("file_name").sortWithinPartitions("file_name", "block_start", "position")
+
 
-    Each file is read whole (one task per file) and split into numbered lines; ``arrived_at`` is
-    the file's modification time. The result has the shape the parser and checksum job take.
+def file_records(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`file_lines` as the parser takes them: ``file_name, line_no, line``, one row per record.
+
+    A quoted field may hold line breaks, so a line that ends inside one is joined to the next. Blank
+    lines between records are left out, so record 1 is the header. A task holds one record at a time.
     """
-    root = landing_root.rstrip("/")
-    paths = [f"{root}/{e}/" for e in (entities or list(BRONZE))]
-    files = spark.read.format("text").option("wholetext", True).load(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        "value",
-    )
-    return landed_file_lines(files, root).select("file_name", "arrived_at", "line_no", "line", "header")
+
+    # Defined inside so that it ships to the workers by value, with no import of this package.
+    def join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import re
+
+        import pandas as pd
+
+        # Every field that is complete; the match stops before a quoted field without its closing quote.
+        complete = re.compile(r'(?:,(?:"[^"]*(?:""[^"]*)*"(?!")[^,]*|(?!")[^,]*))*')
+        current, number, parts = None, 0, []
+        for batch in batches:
+            out = []
+            for name, line in zip(batch["file_name"], batch["line"]):
+                if name != current:
+                    if parts:
+                        out.append((current, number + 1, "\n".join(parts)))
+                    current, number, parts = name, 0, []
+                if parts or '"' in line:
+                    text = (',"' if parts else ",") + line
+                    parts.append(line)
+                    if complete.match(text).end() < len(text):
+                        continue
+                    line, parts = "\n".join(parts), []
+                if line not in ("", "\r"):
+                    number += 1
+                    out.append((name, number, line))
+            yield pd.DataFrame(out, columns=["file_name", "line_no", "line"])
+        if parts:
+            yield pd.DataFrame([(current, number + 1, "\n".join(parts))], columns=["file_name", "line_no", "line"])
+
+    texts = in_file_order(lines).select("file_name", F.make_valid_utf8("data").alias("line"))
+    return texts.mapInPandas(join_lines, "file_name string, line_no int, line string")
+
+
+def entity_folders(spark: SparkSession, landing_root: str, entities: Iterable[str] = tuple(BRONZE)) -> list[str]:
+    """The entities' folders under ``landing_root``, as far as they exist."""
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(f"{landing_root.rstrip('/')}/{e}") for e in entities]
+    conf = spark._jsc.hadoopConfiguration()
+    return [p.toString() for p in paths if p.getFileSystem(conf).exists(p)]

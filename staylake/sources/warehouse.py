@@ -7,7 +7,8 @@ Two kinds of table:
   newest version that has it. A write that fails part-way therefore never becomes visible and the
   previous contents stay readable: stage, then swap. Readers and a writer of the same table never
   touch the same files, so a job may read a table and write its next version in one plan.
-  Older versions are kept; retention is an operational choice left to the owner of the root.
+  Older versions stay until :meth:`Warehouse.remove_old_versions` deletes those written in this run;
+  what earlier runs left is for the owner of the root to delete.
 * **Appended tables** (quarantine, run log). Rows are added and never rewritten, except that a
   partition written again by the same load (same partition values) replaces itself, which makes
   a retried write idempotent.
@@ -27,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # -- file system helpers (driver-side metadata only) -------------------------------------
     def _path(self, path: str):
@@ -85,12 +87,30 @@ class Warehouse:
         versions = self._versions(layer, table)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_path(layer, table)}/v{nxt:06d}"
+        self._written.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def stored_bytes(self, layer: str, table: str) -> int:
+        """Size of all data stored for a table, old versions included."""
+        fs, p = self._path(self.table_path(layer, table))
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+    def remove_old_versions(self, layer: str, table: str) -> None:
+        """Delete the table's versions that this object wrote, failed ones included, except the current one.
+
+        Frames read from an old version can't be used any more, so call it when no job reads or writes the table.
+        """
+        current = self.current_version_path(layer, table)
+        base = self.table_path(layer, table)
+        for path in sorted(p for p in self._written if p.rsplit("/", 1)[0] == base and p != current):
+            fs, p = self._path(path)
+            fs.delete(p, True)
+            self._written.discard(path)
+
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version; an empty frame with ``schema`` when the table was never written."""
         path = self.current_version_path(layer, table)

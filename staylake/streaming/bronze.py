@@ -3,13 +3,14 @@
 Source: a landing folder that partners drop CSV files into (``<landing>/<entity>/<file>.csv``).
 Spark's file source lists new files per micro-batch (oldest modification time first, so late
 files are taken when they arrive, whatever their name) and records the files of each batch in
-the checkpoint, so a restart never re-reads or skips a file. Each file is read whole
-(``wholetext``), split into numbered lines and parsed by the same rules as the batch loader
-(:mod:`staylake.sources.landing`); a file that fails validation contributes no rows.
+the checkpoint, so a restart never re-reads or skips a file. All lines of a file come in one batch and
+are parsed by the same rules as in the batch loader (:mod:`staylake.sources.landing`); a file that fails
+validation contributes no rows.
 
 Sink: ``foreachBatch`` writes the batch's rows into the partition ``ingest_batch=<batch id>`` of
 the bronze stream table, replacing that partition if the batch is ever re-run after a failure;
-a file is therefore visible with all of its records or not at all, and never twice.
+a file is therefore visible with all of its records or not at all, and never twice. A replayed batch
+logs only the files that the run log doesn't hold yet.
 """
 
 from __future__ import annotations
@@ -21,24 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylake.schemas import BRONZE
 from staylake.sources.audit_tables import RunLog, utc_now
-from staylake.sources.checksum import landed_file_checksums
-from staylake.sources.landing import file_validation, landed_file_lines, parsed_records
+from staylake.sources.checksum import line_checksums
+from staylake.sources.landing import file_lines, file_records, file_validation, parsed_records
 from staylake.sources.warehouse import Warehouse
 
 STREAM_TABLE = "bookings_raw_stream"
 
 
-def landed_file_stream(spark: SparkSession, landing_root: str, entity: str, max_files: int = 1) -> DataFrame:
-    """Whole landed files of one entity as a stream of ``(path, value)`` rows."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files)
-        .load(f"{landing_root.rstrip('/')}/{entity}/")
-        .select(F.col("_metadata.file_path").alias("path"), "value")
-    )
-
-
 def stream_bronze_bookings(
     spark: SparkSession,
     landing_root: str,
@@ -55,33 +45,32 @@ def stream_bronze_bookings(
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         started = utc_now()
-        lines = landed_file_lines(files, landing_root).withColumn("arrived_at", F.current_timestamp())
-        lines = lines.persist()
+        lines = file_records(files).persist()
         try:
-            status = file_validation(lines, entity).join(landed_file_checksums(lines), "file_name", "left")
+            status = line_checksums(files).join(file_validation(lines, entity), "file_name", "left").fillna("fail", ["status"])
             good = status.where(F.col("status") == "pass").select("file_name")
             rows = parsed_records(lines, entity).join(good, "file_name", "left_semi")
             out = rows.select("file_name", *cols, F.lit(batch_id).cast("long").alias("ingest_batch"))
             warehouse.write_partitions(out, "bronze", STREAM_TABLE, ["ingest_batch"])
             ended = utc_now()
-            log.append_frame(
-                status.select(
-                    F.lit(run_id).alias("run_id"),
-                    F.lit("stream_bronze").alias("step"),
-                    F.lit(entity).alias("dataset"),
-                    F.lit(started).cast("timestamp").alias("started_at"),
-                    F.lit(ended).cast("timestamp").alias("ended_at"),
-                    F.when(F.col("status") == "pass", "success").otherwise("failed").alias("status"),
-                    F.when(F.col("status") == "pass", F.col("records")).cast("bigint").alias("row_count"),
-                    "checksum",
-                    F.format_string("batch %d: %s", F.lit(batch_id), F.col("file_name")).alias("message"),
-                )
+            logged = log.read().where(F.col("step") == "stream_bronze").select("message")
+            entries = status.select(
+                F.lit(run_id).alias("run_id"),
+                F.lit("stream_bronze").alias("step"),
+                F.lit(entity).alias("dataset"),
+                F.lit(started).cast("timestamp").alias("started_at"),
+                F.lit(ended).cast("timestamp").alias("ended_at"),
+                F.when(F.col("status") == "pass", "success").otherwise("failed").alias("status"),
+                F.when(F.col("status") == "pass", F.col("records")).cast("bigint").alias("row_count"),
+                "checksum",
+                F.format_string("batch %d: %s", F.lit(batch_id), F.col("file_name")).alias("message"),
             )
+            log.append_frame(entries.join(logged, "message", "left_anti"))
         finally:
             lines.unpersist()
 
     writer = (
-        landed_file_stream(spark, landing_root, entity, max_files)
+        file_lines(spark.readStream.option("maxFilesPerTrigger", max_files), f"{landing_root.rstrip('/')}/{entity}/")
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -195,12 +195,52 @@ def test_file_validation_matches_brute_force(spark, scale):
 def test_file_system_checksums_include_empty_files(spark, tmp_path):
     from staylake.sources.checksum import file_checksums
 
-    # Files made up for the test, one of them empty.
-    data = {"a.csv": b"x,y\n1,2\n", "b.csv": b"", "c.csv": "é\r\n".encode()}
+    # Files made up for the test: with and without a final newline, with a byte order mark, blank, and empty.
+    data = {
+        "a.csv": b"x,y\n1,2\n",
+        "b.csv": b"",
+        "c.csv": "é\r\n".encode(),
+        "d + e.csv": b"x,y\n1,2",
+        "f.csv": b"\xef\xbb\xbfx,y\n1,2\n",
+        "g.csv": b"\xef\xbb\xbfx,y\n1,2",
+        "h.csv": b"\n",
+        "i.csv": b"\xff\n\n",
+    }
+    (tmp_path / "hotels_raw").mkdir()
     for name, body in data.items():
-        (tmp_path / name).write_bytes(body)
-    got = {r.file_name.rsplit("/", 1)[1]: (r.checksum, r.size_bytes) for r in file_checksums(spark, f"{tmp_path}/*.csv").collect()}
-    assert got == {name: (hashlib.sha256(body).hexdigest(), len(body)) for name, body in data.items()}
+        (tmp_path / "hotels_raw" / name).write_bytes(body)
+    got = {r.file_name: (r.checksum, r.size_bytes) for r in file_checksums(spark, [f"{tmp_path}/hotels_raw"]).collect()}
+    assert got == {f"hotels_raw/{name}": (hashlib.sha256(body).hexdigest(), len(body)) for name, body in data.items()}
+
+
+def test_records_of_real_files_keep_line_breaks_in_quotes(spark, tmp_path):
+    """Made-up files, read in splits of a few bytes so that records and files cross tasks."""
+    long_text = "\n".join(f'line {i}, ""quoted""' for i in range(2000))
+    files = {
+        "a.csv": f'\nid,name\n1,"{long_text}"\n\n2,"x\r\ny"\r\n3,5" nail\n4,""\n5,last',
+        "b.csv": 'id,name\n1,"never closed\n2,b\n',
+        "c.csv": "\n\r\n",
+    }
+    (tmp_path / "hotels_raw").mkdir()
+    for name, text in files.items():
+        (tmp_path / "hotels_raw" / name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = L.file_records(L.file_lines(spark.read, f"{tmp_path}/hotels_raw")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r.file_name[-5:], r.line_no): r.line for r in rows}
+    assert got == {
+        ("a.csv", 1): "id,name",
+        ("a.csv", 2): f'1,"{long_text}"',
+        ("a.csv", 3): '2,"x\r\ny"\r',
+        ("a.csv", 4): '3,5" nail',
+        ("a.csv", 5): '4,""',
+        ("a.csv", 6): "5,last",
+        ("b.csv", 1): "id,name",
+        ("b.csv", 2): '1,"never closed\n2,b',
+    }
 
 
 def test_long_fields_double_returns_and_loose_dates(spark):

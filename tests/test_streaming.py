@@ -12,7 +12,7 @@ from decimal import Decimal as D
 from staylake.plans import gold, reports
 from staylake.plans.silver import clean_bookings, clean_hotels, reject_bookings
 from staylake.schemas import BRONZE, SILVER
-from staylake.sources.audit_tables import Quarantine
+from staylake.sources.audit_tables import Quarantine, RunLog
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming import bronze as bronze_stream
 from staylake.streaming import gold as gold_stream
@@ -132,3 +132,10 @@ def test_stream_bronze_files_once(spark):
         ("bookings_raw/b-1.csv", "B1", "Delhi", 2),
         ("bookings_raw/b-2.csv", "B2", "Delhi, North", 1),
     ]
+    # A stop before the last batch was marked as done: the restart runs it again, under another run id.
+    os.remove(os.path.join(root, "ck", "commits", "2"))
+    os.remove(os.path.join(root, "ck", "commits", ".2.crc"))
+    bronze_stream.stream_bronze_bookings(spark, os.path.join(root, "landing"), wh, os.path.join(root, "ck"), "run-c").awaitTermination()
+    assert bronze_stream.bronze_stream_table(wh).count() == 2
+    assert sorted((r.run_id, r.status, r.row_count) for r in RunLog(wh).read().collect() if r.row_count) == [("run-b", "success", 1)] * 2
+    assert RunLog(wh).read().count() == 3

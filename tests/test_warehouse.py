@@ -105,3 +105,49 @@ def test_rerun_without_rejects_leaves_none_of_the_earlier_attempt(spark):
     q.append(rows, "r4", "hotels_raw")
     ids = [r.rejected_id for r in q.read().collect()]
     assert len(ids) == len(set(ids)) == 4
+
+
+def test_load_csv_folder_logs_every_file_and_stops_at_an_empty_one(spark, tmp_path):
+    # Files made up for the test: payments have only a header, and the inventory file is empty.
+    files = {
+        "hotels_raw/a.csv": 'hotel_id,hotel_name,city,total_rooms\nH1,"Inn\n""by"" the sea",Delhi,100\nH2,Lodge,Mumbai,20',
+        "room_types_raw/a.csv": "room_type_id,hotel_id,room_type,base_rate\r\nRT1,H1,Suite,5000\r\n",
+        "bookings_raw/a.csv": "booking_id,hotel_id\nB1,H1\nB2,H1\n",
+        "payments_raw/a.csv": "payment_id,booking_id\n",
+        "room_inventory_raw/a.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(text.encode())
+    p = Pipeline(_wh(spark))
+    found = {r.file_name: r for r in p.load_csv_folder(str(tmp_path), "run-c").collect()}
+    assert {n: (r.status, r.row_count) for n, r in found.items()} == {
+        "hotels_raw/a.csv": ("success", 2),
+        "room_types_raw/a.csv": ("success", 1),
+        "bookings_raw/a.csv": ("success", 2),
+        "payments_raw/a.csv": ("success", 0),
+        "room_inventory_raw/a.csv": ("failed", None),
+    }
+    for name, text in files.items():
+        assert (found[name].checksum, found[name].size_bytes) == (hashlib.sha256(text.encode()).hexdigest(), len(text))
+    hotels = {r.hotel_id: r.hotel_name for r in p.warehouse.read("bronze", "hotels_raw").collect()}
+    assert hotels == {"H1": 'Inn\n"by" the sea', "H2": "Lodge"}
+    assert not p.warehouse.has("bronze", "room_inventory_raw")
+    assert p.run_log.read().where("dataset <> 'all_bronze_tables'").count() == len(files)
+
+
+def test_removing_old_versions_keeps_the_current_one_and_those_of_others(spark):
+    wh = _wh(spark)
+    other = Warehouse(spark, wh.root)
+    other.replace(spark.range(7).toDF("n"), "silver", "t")
+    for n in (50, 3):
+        wh.replace(spark.range(n).toDF("n"), "silver", "t")
+    with pytest.raises(Exception):
+        wh.replace(spark.range(9).select(F.raise_error(F.lit("disk gone")).cast("long").alias("n")), "silver", "t")
+    before = wh.stored_bytes("silver", "t")
+    wh.remove_old_versions("silver", "t")
+    after = wh.stored_bytes("silver", "t")
+    assert after < before and wh.read("silver", "t").count() == 3
+    assert wh._versions("silver", "t") == [1, 3]
+    wh.remove_old_versions("silver", "t")
+    assert wh.stored_bytes("silver", "t") == after
