@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})$")
+# The partition column of tables that are updated bucket by bucket; see staylake.sources.buckets.
+BUCKET = "bucket"
 
 
 class Warehouse:
@@ -102,14 +104,27 @@ class Warehouse:
     def remove_old_versions(self, layer: str, table: str) -> None:
         """Delete the table's versions that this object wrote, failed ones included, except the current one.
 
-        Frames read from an old version can't be used any more, so call it when no job reads or writes the table.
+        Of a table in buckets, each bucket's newest folder stays. Frames read from an old version can't be used
+        any more, so call it when no job reads or writes the table.
         """
-        current = self.current_version_path(layer, table)
+        current = {self.current_version_path(layer, table), *self.bucket_folders(layer, table).values()}
         base = self.table_path(layer, table)
-        for path in sorted(p for p in self._written if p.rsplit("/", 1)[0] == base and p != current):
-            fs, p = self._path(path)
-            fs.delete(p, True)
-            self._written.discard(path)
+        for version in sorted(p for p in self._written if p.rsplit("/", 1)[0] == base):
+            buckets = [f"{version}/{name}" for name in self._children(version) if name.startswith(f"{BUCKET}=")]
+            for path in buckets or [version]:
+                if path not in current:
+                    fs, p = self._path(path)
+                    fs.delete(p, True)
+
+    def bucket_folders(self, layer: str, table: str, version: int | None = None) -> dict[int, str]:
+        """The newest committed folder of each bucket, now or as of a version."""
+        found = {}
+        for v in self._versions(layer, table):
+            path = f"{self.table_path(layer, table)}/v{v:06d}"
+            if (version is None or v <= version) and self.exists(f"{path}/_SUCCESS"):
+                names = [name for name in self._children(path) if name.startswith(f"{BUCKET}=")]
+                found |= {int(name.split("=")[1]): f"{path}/{name}" for name in names}
+        return found
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The current version; an empty frame with ``schema`` when the table was never written."""

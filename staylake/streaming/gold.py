@@ -1,7 +1,7 @@
 """Streaming maintenance of gold tables.
 
 ``stream_monthly_revenue`` merges each batch into silver bookings and moves the touched bookings
-between months by their difference (old silver row out, new silver row in). To stay exact
+between months by their difference (old silver rows out, new silver rows in). To stay exact
 across restarts, each batch is recorded in a small commit table with the silver and gold
 versions it produced; a re-run batch starts again from the versions of the last committed
 batch, and a batch already committed is skipped. Months are never closed: a row arriving late
@@ -26,7 +26,8 @@ from staylake.functions import all_true, count_ratio
 from staylake.plans.entities import ROOM_INVENTORY
 from staylake.plans.incremental import MonthlyRevenueMerge, SilverMerge
 from staylake.plans.silver import normalize
-from staylake.schemas import BRONZE, GOLD, RATE, SILVER
+from staylake.schemas import BRONZE, GOLD, RATE
+from staylake.sources.buckets import BucketedTable
 from staylake.sources.warehouse import Warehouse
 from staylake.streaming.silver import _start, raw_booking_stream
 
@@ -72,16 +73,13 @@ def stream_monthly_revenue(
         silver_v = None if last is None else last.silver_version
         revenue_v = None if last is None else last.revenue_version
         # Start from the state of the last committed batch, whatever a failed attempt left.
-        base_silver = warehouse.read_version("silver", "bookings", silver_v, SILVER["bookings"])
         base_revenue = warehouse.read_version("gold", "monthly_revenue", revenue_v, GOLD["monthly_revenue"])
-        _, after = merge.merge(batch, hotel_keys)
-        keys = batch.select(F.trim("booking_id").alias("booking_id")).distinct()
-        before = base_silver.join(keys, "booking_id", "left_semi")
+        touched = merge.merge(batch, hotel_keys)
         warehouse.replace(base_revenue, "gold", "monthly_revenue")
-        revenue.apply(before, after)
+        revenue.apply(merge.silver(touched, silver_v or 0), merge.silver(touched))
         warehouse.append(
             spark.createDataFrame(
-                [(batch_id, warehouse.current_version("silver", "bookings"), warehouse.current_version("gold", "monthly_revenue"))],
+                [(batch_id, warehouse.current_version("merged", "bookings"), warehouse.current_version("gold", "monthly_revenue"))],
                 COMMITS,
             ),
             "state",
@@ -127,9 +125,12 @@ def stream_hotel_daily_occupancy(
             "available_rooms",
             count_ratio("occupied_rooms", "available_rooms", 4, RATE).alias("occupancy_rate"),
         )
-        current = warehouse.read("gold", "hotel_daily_occupancy", DAILY)
-        kept = current.join(fresh.select("hotel_id", "date"), ["hotel_id", "date"], "left_anti")
-        warehouse.replace(kept.unionByName(fresh), "gold", "hotel_daily_occupancy")
+        # The state is updated whenever the batch is computed, so compute it once.
+        fresh = fresh.persist()
+        try:
+            _daily(warehouse).update(fresh, lambda old, new: old.join(new, ["hotel_id", "date"], "left_anti").unionByName(new))
+        finally:
+            fresh.unpersist()
 
     writer = daily.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -137,4 +138,8 @@ def stream_hotel_daily_occupancy(
 
 
 def hotel_daily_occupancy_table(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read("gold", "hotel_daily_occupancy", DAILY)
+    return _daily(warehouse).read()
+
+
+def _daily(warehouse: Warehouse) -> BucketedTable:
+    return BucketedTable(warehouse, "gold", "hotel_daily_occupancy", DAILY, ["hotel_id", "date"])

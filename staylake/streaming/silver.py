@@ -49,7 +49,7 @@ def stream_silver_bookings(
     max_files: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``silver.bookings`` equal to a rebuild over every raw row read so far.
+    """Keep the merged silver bookings (``SilverMerge.silver``) equal to a rebuild over every raw row read so far.
 
     ``hotel_keys`` is the static ``hotel_id`` column of silver hotels.
     """

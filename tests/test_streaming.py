@@ -10,6 +10,7 @@ import tempfile
 from decimal import Decimal as D
 
 from staylake.plans import gold, reports
+from staylake.plans.incremental import SilverMerge
 from staylake.plans.silver import clean_bookings, clean_hotels, reject_bookings
 from staylake.schemas import BRONZE, SILVER
 from staylake.sources.audit_tables import Quarantine, RunLog
@@ -69,7 +70,7 @@ def test_stream_silver_and_revenue(spark):
         lambda src, ck: gold_stream.stream_monthly_revenue(spark, src, wh, keys, ck),
     )
     expected_silver = clean_bookings(_all_bookings(spark), hotels)
-    assert as_bag(wh.read("silver", "bookings", SILVER["bookings"]).collect()) == as_bag(expected_silver.collect())
+    assert as_bag(SilverMerge(wh, "bookings").silver().collect()) == as_bag(expected_silver.collect())
     assert as_bag(wh.read("gold", "monthly_revenue").collect()) == as_bag(gold.monthly_revenue(expected_silver).collect())
     # B1 moved from July to September and was cancelled; B3's newer version fails and is removed.
     rows = {r.booking_id: r for r in expected_silver.collect()}
@@ -139,3 +140,24 @@ def test_stream_bronze_files_once(spark):
     assert bronze_stream.bronze_stream_table(wh).count() == 2
     assert sorted((r.run_id, r.status, r.row_count) for r in RunLog(wh).read().collect() if r.row_count) == [("run-b", "success", 1)] * 2
     assert RunLog(wh).read().count() == 3
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark):
+    _, wh, hotels, keys = _setup(spark)
+    merge = SilverMerge(wh, "bookings")
+    everything = _all_bookings(spark)
+    merge.merge(everything, keys)
+    before = wh.bucket_folders("merged", "bookings")
+    assert len(before) > 1
+    (touched,) = merge.merge(everything.where("booking_id = 'B1'"), keys)
+    after = wh.bucket_folders("merged", "bookings")
+    assert {b for b in after if after[b] != before[b]} == {touched}
+    wh.remove_old_versions("merged", "bookings")
+    assert wh.bucket_folders("merged", "bookings") == after and not wh.exists(before[touched])
+    expected = as_bag(clean_bookings(everything, hotels).collect())
+    assert as_bag(merge.silver().collect()) == expected
+    # Without its hotel a booking leaves silver, and comes back with it.
+    merge.revalidate(keys.where("hotel_id <> 'H1'"))
+    assert {r.booking_id for r in merge.silver().collect()} == {"B2"}
+    merge.revalidate(keys)
+    assert as_bag(merge.silver().collect()) == expected
