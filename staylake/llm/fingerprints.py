@@ -1,11 +1,19 @@
 """Document fingerprints that add up: a homomorphic hash of a text's multiset of paragraphs.
 
-A fingerprint is a vector of LANES numbers modulo 2 to the 32. Each paragraph adds 32 random bits to
-each of a few lanes, all chosen by its hash. So the order of paragraphs doesn't matter, a
-paragraph can be added to or taken from a fingerprint without the rest of the text, and the
-fingerprints of two parts add up to that of the whole. Two different multisets agree only if all
-lanes do, and lanes that no changed paragraph touches stay as they were, which makes the share
-of equal lanes a measure of likeness. All of it is built from column expressions.
+A fingerprint is a vector of numbers modulo 2 to the 32, and each paragraph adds its own numbers to it.
+So the order of paragraphs doesn't matter, a paragraph can be added to or taken from a
+fingerprint without the rest of the text, and the fingerprints of two parts add up to that of
+the whole. The vector has three parts:
+
+* LANES numbers tell texts apart: a paragraph adds 32 random bits to each of a few of them, all chosen
+  by its hash, and two different multisets agree only if all of them do.
+* LIKENESS_LANES numbers measure how much differs: to each a paragraph adds a random number of a distribution
+  with such heavy tails (Cauchy's) that a sum of n of them is typically n times as large as one. So the
+  median difference of two texts grows with the number of paragraphs that only one of them has, however long
+  the texts are and however often a paragraph is repeated.
+* The last number counts the paragraphs.
+
+All of it is built from column expressions.
 """
 
 from __future__ import annotations
@@ -15,13 +23,27 @@ from pyspark.sql import functions as F
 
 LANES = 64
 LANES_PER_PARAGRAPH = 4
+LIKENESS_LANES = 64
 _MODULUS = 1 << 32
+# The random numbers for likeness are kept in steps of 1 / _UNIT. Summed up, n of them have a median size of n * _TYPICAL.
+_UNIT = 64
+_DROPPED_BITS = 25  # 2 to the 31 divided by _UNIT
+_TYPICAL = 1.5708 * _UNIT
 # Boundaries that cut the range of ids into parts of near-equal numbers of documents.
 MAX_BOUNDS = 256
 
 
+def _lanes(hashes: Column, n: int, lane) -> Column:
+    """``lane(hashes, i)`` for i from 0 up to n, modulo 2 to the 32."""
+    # The array of one element binds the hashes to a variable, so they are computed once, not for every lane.
+    numbers = F.sequence(F.lit(0), F.lit(n - 1))
+    return F.transform(
+        F.array(hashes), lambda bound: F.transform(numbers, lambda i: lane(bound, i).bitwiseAND(F.lit(_MODULUS - 1)))
+    )[0]
+
+
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text as an array of LANES longs; all zero for null and empty texts.
+    """The fingerprint of a text as an array of longs; all zero for null and empty texts.
 
     Paragraphs are the lines of the text, blank ones left out.
     """
@@ -31,17 +53,25 @@ def fingerprint(text: Column) -> Column:
     )
     nothing = F.lit(0).cast("long")
 
-    def lane(hashes: Column, i: Column) -> Column:
+    def exact(hashes: Column, i: Column) -> Column:
         return F.aggregate(
             hashes,
             nothing,
             lambda total, h: total + F.when(h.bitwiseAND(F.lit(LANES - 1)) == i, F.shiftrightunsigned(h, 32)).otherwise(nothing),
-            lambda total: total.bitwiseAND(F.lit(_MODULUS - 1)),
         )
 
-    # The array of one element binds the hashes to a variable, so they are computed once, not for every lane.
-    lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
-    return F.transform(F.array(hashes), lambda bound: F.transform(lanes, lambda i: lane(bound, i)))[0]
+    def heavy_tailed(hashes: Column, i: Column) -> Column:
+        # For x between -1 and 1, 1 / x - x is close to Cauchy's distribution. Here x is a whole number, 2 to the 31 times as large.
+        return F.aggregate(
+            F.transform(hashes, lambda h: F.hash(i, h).bitwiseOR(F.lit(1))),
+            nothing,
+            lambda total, x: total + F.call_function("div", F.lit(_UNIT << 31), x) - F.shiftright(x, _DROPPED_BITS),
+        )
+
+    pieces = F.transform(paragraphs, lambda p: F.xxhash64(p))
+    return F.concat(
+        _lanes(hashes, LANES, exact), _lanes(pieces, LIKENESS_LANES, heavy_tailed), F.array(F.size(pieces).cast("long"))
+    )
 
 
 def added(a: Column, b: Column) -> Column:
@@ -55,10 +85,25 @@ def removed(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of equal lanes among those that either uses: 1 for equal fingerprints, 0 for unlike ones."""
-    used = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) | (y != 0)), lambda x: x))
-    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) & (x == y)), lambda x: x))
-    return F.when(used == 0, F.lit(1.0)).otherwise(equal / used)
+    """The share of paragraphs in both texts among those in either, repeats counted: 1 for equal texts, 0 for unlike ones.
+
+    This is an estimate. Its standard error is 0.1 for texts that have nothing in common, and less the more they share.
+    """
+    half = F.lit(_MODULUS // 2)
+    apart = F.zip_with(
+        F.slice(a, LANES + 1, LIKENESS_LANES),
+        F.slice(b, LANES + 1, LIKENESS_LANES),
+        lambda x, y: F.abs((x - y + half).bitwiseAND(F.lit(_MODULUS - 1)) - half),
+    )
+
+    def share(sizes: Column, in_a: Column, in_b: Column) -> Column:
+        differing = (sizes[LIKENESS_LANES // 2 - 1] + sizes[LIKENESS_LANES // 2]) / F.lit(2 * _TYPICAL)
+        both = F.greatest(F.lit(0.0), F.least(F.round((in_a + in_b - differing) / 2), in_a, in_b))
+        return F.when(in_a + in_b == 0, F.lit(1.0)).otherwise(both / (in_a + in_b - both))
+
+    in_a, in_b = (F.element_at(v, -1).cast("double") for v in (a, b))
+    known = F.array(F.struct(F.sort_array(apart).alias("sizes"), in_a.alias("in_a"), in_b.alias("in_b")))
+    return F.transform(known, lambda k: share(k["sizes"], k["in_a"], k["in_b"]))[0]
 
 
 def as_text(vector: Column) -> Column:
@@ -81,9 +126,11 @@ def _id_range(ids: DataFrame, doc_id: str, parts: int) -> Column:
     return i * F.lit(finer).cast("long") + F.coalesce(within, F.lit(0))
 
 
-def with_next(rows: DataFrame, doc_id: str, *columns: str) -> DataFrame:
+def with_next(rows: DataFrame, doc_id: str, *columns: str, **derived: Column) -> DataFrame:
     """``rows`` with each of ``columns`` also taken from the next row (next_<column>), by descending id.
 
+    ``derived`` columns are added to the rows and taken from the next one too, so each is computed only once.
+
     After the last row comes the first again. Rows are sorted within ranges of ids, never all
     together; each range also gets a copy of the row that follows its last one.
     """
@@ -102,9 +149,9 @@ def with_next(rows: DataFrame, doc_id: str, *columns: str) -> DataFrame:
         .withColumn("_copy", F.lit(True))
     )
     order = Window.partitionBy("_range").orderBy("_copy", F.desc(doc_id), *columns)
-    both = dealt.withColumn("_copy", F.lit(False)).unionByName(copies)
+    both = dealt.withColumn("_copy", F.lit(False)).unionByName(copies).repartition("_range").withColumns(derived)
     return (
-        both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
+        both.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in (*columns, *derived)))
         .where("NOT _copy")
         .drop("_range", "_copy")
     )
@@ -120,12 +167,11 @@ def document_fingerprints(spark, source_dir: str) -> DataFrame:
     )
     n, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    rows = with_next(documents, "doc_id", "text").select(
-        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"),
-        fingerprint(F.col("text")).alias("own"), fingerprint(edited).alias("changed"), fingerprint(F.col("next_text")).alias("next"),
+    rows = with_next(documents, "doc_id", "text", own=fingerprint(F.col("text"))).select(
+        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "own", "next_own"
     )
-    return rows.select(
+    return rows.withColumn("changed", fingerprint(F.col("edited"))).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"),
     )

@@ -67,6 +67,18 @@ def test_fingerprints_add_up(spark):
     assert row.order and row.sum and row.rest and row.same == 1 and row.other < 0.1 and 0.2 < row.part < 1
 
 
+def test_likeness_of_texts_of_any_length(spark):
+    rows = []
+    for n in (10, 100, 3000):
+        text, other = ([f"{name} {i}" for i in range(n)] for name in "ab")
+        half = text[: n // 2]
+        rows += [(text, half + other[n // 2 :], 1 / 3), (text, text[: n * 9 // 10], 0.9), (text, other, 0.0), (text, text[::-1], 1.0)]
+        rows.append((text + ["again"] * n, other + ["again"] * n, 1 / 3))  # one line often repeated in both
+    df = spark.createDataFrame([("\n".join(a), "\n".join(b), share) for a, b, share in rows], "a string, b string, share double")
+    for r in df.select("share", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("found")).collect():
+        assert r.found == pytest.approx(r.share, abs=0.3 * (1 - r.share**2))  # three standard errors
+
+
 def test_next_document_across_ranges(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, None if i % 50 == 0 else "".join(rng.choice("aé\n") for _ in range(rng.randint(0, 30)))) for i in rng.sample(range(10**12), 400)]
