@@ -7,11 +7,11 @@ the whole. The vector has three parts:
 
 * LANES numbers tell texts apart: a paragraph adds 32 random bits to each of a few of them, all chosen
   by its hash, and two different multisets agree only if all of them do.
-* LIKENESS_LANES numbers measure how much differs: to each a paragraph adds a random number of a distribution
-  with such heavy tails (Cauchy's) that a sum of n of them is typically n times as large as one. So the
-  median difference of two texts grows with the number of paragraphs that only one of them has, however long
-  the texts are and however often a paragraph is repeated.
-* The last number counts the paragraphs.
+* LIKENESS_LANES numbers measure how much differs: to each, every sentence of a paragraph adds a random number of
+  a distribution with such heavy tails (Cauchy's) that a sum of n of them is typically n times as large as one. So
+  the median difference of two texts grows with the number of sentences that only one of them has, however
+  long the texts are and however often a sentence is repeated.
+* The last number counts the sentences.
 
 All of it is built from column expressions.
 """
@@ -31,6 +31,10 @@ _DROPPED_BITS = 25  # 2 to the 31 divided by _UNIT
 _TYPICAL = 1.5708 * _UNIT
 # Boundaries that cut the range of ids into parts of near-equal numbers of documents.
 MAX_BOUNDS = 256
+# A sentence ends with one of these signs and a space, or with its line.
+_SENTENCE_ENDS = ".!?…"
+# These end a sentence without a space.
+_FULL_WIDTH_ENDS = "。！？"
 
 
 def _lanes(hashes: Column, n: int, lane) -> Column:
@@ -42,12 +46,27 @@ def _lanes(hashes: Column, n: int, lane) -> Column:
     )[0]
 
 
+def _lines(text: Column) -> Column:
+    """The lines of a text, blank ones left out."""
+    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+
+
+def _sentences(text: Column) -> Column:
+    """The sentences of a text; none goes on across a line's end."""
+    for end in _SENTENCE_ENDS:
+        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end}\n"))
+    for end in _FULL_WIDTH_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(f"{end}\n"))
+    return _lines(text)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as an array of longs; all zero for null and empty texts.
 
     Paragraphs are the lines of the text, blank ones left out.
     """
-    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.trim(p) != "")
+    text = F.coalesce(text, F.lit(""))
+    paragraphs = _lines(text)
     hashes = F.flatten(
         F.transform(paragraphs, lambda p: F.array(*(F.xxhash64(p, F.lit(k)) for k in range(LANES_PER_PARAGRAPH))))
     )
@@ -68,9 +87,9 @@ def fingerprint(text: Column) -> Column:
             lambda total, x: total + F.call_function("div", F.lit(_UNIT << 31), x) - F.shiftright(x, _DROPPED_BITS),
         )
 
-    pieces = F.transform(paragraphs, lambda p: F.xxhash64(p))
+    sentences = F.transform(_sentences(text), lambda s: F.xxhash64(s))
     return F.concat(
-        _lanes(hashes, LANES, exact), _lanes(pieces, LIKENESS_LANES, heavy_tailed), F.array(F.size(pieces).cast("long"))
+        _lanes(hashes, LANES, exact), _lanes(sentences, LIKENESS_LANES, heavy_tailed), F.array(F.size(sentences).cast("long"))
     )
 
 
@@ -85,7 +104,7 @@ def removed(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of paragraphs in both texts among those in either, repeats counted: 1 for equal texts, 0 for unlike ones.
+    """The share of sentences in both texts among those in either, repeats counted: 1 for equal texts, 0 for unlike ones.
 
     This is an estimate. Its standard error is 0.1 for texts that have nothing in common, and less the more they share.
     """

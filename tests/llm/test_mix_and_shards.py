@@ -79,6 +79,13 @@ def test_likeness_of_texts_of_any_length(spark):
         assert r.found == pytest.approx(r.share, abs=0.3 * (1 - r.share**2))  # three standard errors
 
 
+def test_likeness_within_one_line(spark):
+    text = "One house. Is it two? Three! Four gardens. Five of them. Six."
+    df = spark.createDataFrame([(text, "One house. Is it two? Three! Other words. And more. End."), ("一。二。三。四。", "一。二。五。六。")], "a string, b string")
+    for r in df.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("found")).collect():
+        assert 0 < r.found < 1
+
+
 def test_next_document_across_ranges(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, None if i % 50 == 0 else "".join(rng.choice("aé\n") for _ in range(rng.randint(0, 30)))) for i in rng.sample(range(10**12), 400)]
