@@ -41,12 +41,12 @@ _SIGN = _VISIBLE & ~_LETTER
 _SIGN[48:58] = False
 
 
-def _pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _pieces(data: np.ndarray, bounds: np.ndarray, whole: list[tuple[int, int]]) -> np.ndarray:
     """Where the texts can be cut so that encoding the pieces gives the ids of the whole.
 
     A byte-level tokenizer first splits a text into words, and no word goes on across these places: before
     a space or line feed that follows a visible character, between a letter and a sign, and after a
-    single line feed. All further cuts are left to the tokenizer.
+    single line feed. All further cuts are left to the tokenizer. The ranges in ``whole`` become one piece each.
     """
     cut = np.zeros(len(data), dtype=bool)
     left, right = data[:-1], data[1:]
@@ -64,6 +64,9 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     after_line = cut[1:-1] & (data[1:-1] == 10) & _VISIBLE[data[2:]] if len(data) > 2 else np.zeros(0, bool)
     cut[1:] |= _LETTER[left] & _SIGN[right]
     cut[2:] |= after_line
+    for start, end in whole:
+        cut[start:end] = False
+        cut[start : start + 1] = cut[end : end + 1] = True
     cut[bounds[:-1][np.diff(bounds) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -75,7 +78,9 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = {t.content.encode(): t.lstrip or t.rstrip or t.single_word for t in added}
+        self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
@@ -83,9 +88,26 @@ class Encoder:
         self.known, self.first, self.count = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int32))
         self.ids = np.zeros(0, self.dtype)
 
+    def _whole(self, raw: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """What must not be cut: the tokenizer's added tokens, which it takes out of a text before it splits words.
+
+        If such a token depends on the text around it, that is the whole text.
+        """
+        ranges, at = [], 0
+        while self.added and (found := self.find_added.search(raw, at)):
+            i = int(np.searchsorted(bounds, found.start(), side="right"))
+            start, end = int(bounds[i - 1]), int(bounds[i])
+            token = self.find_added.match(raw, found.start(), end)  # none if it only appears where two texts meet
+            if token is None:
+                at = found.start() + 1
+                continue
+            ranges.append((start, end) if self.added[token[0]] else token.span())
+            at = ranges[-1][1]
+        return ranges
+
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
         """Encode pieces that are new and file their ids under their hashes (sorted)."""
-        plain = [_PLAIN_WORD.fullmatch(p) is not None for p in pieces]
+        plain = [_PLAIN_WORD.fullmatch(p) is not None and not (self.added and self.find_added.search(p)) for p in pieces]
         rest = [p.decode() for p, word in zip(pieces, plain) if not word]
         encoded = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         # The tokenizer leaves a plain word whole and marks a space before it; its model can take that directly.
@@ -105,7 +127,8 @@ class Encoder:
         """The ids of all texts in one array, and the number of ids of each."""
         if not len(data):
             return np.zeros(0, self.dtype), np.zeros(len(bounds) - 1, np.int64)
-        starts = _pieces(data, bounds)
+        raw = data.tobytes()
+        starts = _pieces(data, bounds, self._whole(raw, bounds))
         ends = np.append(starts[1:], len(data))
         hashes = hash_ranges(data, starts, ends)
         order = np.argsort(hashes)
@@ -119,7 +142,6 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.known, found), max(len(self.known) - 1, 0))
         new = np.flatnonzero(self.known[at] != found) if len(self.known) else np.arange(len(found))
         if len(new):
-            raw = data.tobytes()
             self._learn(found[new], [raw[starts[i] : ends[i]] for i in where[new]])
             at = np.searchsorted(self.known, found)
         first, count = self.first[at][piece], self.count[at][piece].astype(np.int64)

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from staylake.llm.archives import archive_files, convert_archives, read_warc, resolved
 from staylake.llm.token_files import Encoder, TokenFile, read_token_files, write_token_files
@@ -51,15 +51,14 @@ def test_truncated_archive_is_reported(spark, tmp_path):
         convert_archives(archive_files(spark, str(tmp_path)), str(tmp_path / "warc"))
 
 
-def test_pieces_give_the_ids_of_whole_texts():
+@pytest.mark.parametrize("added", [[], [AddedToken("bc", single_word=True), AddedToken("12", lstrip=True), AddedToken("!")]])
+def test_pieces_give_the_ids_of_whole_texts(added):
     rng = random.Random(5)
     signs = ["a", "bc", " ", " ", "  ", "\n", "\t", "é", " ", "　", "'s", "12", "!", ",", "漢", "\x1c", "<|endoftext|>"]
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 25))) for _ in range(20_000)] + [None, ""]
-    with open(TOKENIZER, encoding="utf-8") as f:
-        definition = f.read()
-    ids, counts = Encoder(definition).encode(*text_bytes(pa.array(texts)))
-    plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
+    plain = Tokenizer.from_file(TOKENIZER)
+    plain.add_tokens(added)
+    ids, counts = Encoder(plain.to_str()).encode(*text_bytes(pa.array(texts)))
     expected = [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert counts.tolist() == [len(e) for e in expected]
     assert ids.tolist() == [i for e in expected for i in e]
