@@ -152,12 +152,15 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Sample text of each language in ``labelled`` (doc_id, text, lang), in order of the languages.
 
-    At most SAMPLE_DOCUMENTS excerpts of SAMPLE_CHARS characters of each, chosen by a hash of the id.
+    At most SAMPLE_DOCUMENTS excerpts of SAMPLE_CHARS characters of each. A hash of the id chooses the documents, and
+    another one where in the text an excerpt begins, so headers that many texts share don't stand for a language.
     """
+    places = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    begin = (F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places) + 1).cast("int")
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     rows = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", "doc_id", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text"))
         .withColumn("i", F.row_number().over(chosen))
         .where(F.col("i") <= SAMPLE_DOCUMENTS)
         .collect()

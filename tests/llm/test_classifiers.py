@@ -44,6 +44,14 @@ def test_language_of_odd_texts(spark):
     assert with_language(df, ()).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    rng = random.Random(7)
+    header = sentence(rng, "en", 100)  # longer than an excerpt
+    rows = [(i, f"{header} {sentence(rng, lang, 400)}", lang) for i, lang in enumerate(["en", "de"] * 30)]
+    samples = dict(language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert samples["de"].count("garten") > samples["de"].count("garden")
+
+
 def test_quality_on_held_out_texts():
     rng = random.Random(3)
     good = [sentence(rng, "en") + "." for _ in range(200)]
