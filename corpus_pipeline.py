@@ -25,9 +25,15 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def first_of_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest doc_id; one row for a repeated doc_id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near duplicates the document with the smallest doc_id, or any one if none has an id.
+
+    Different texts all stay, also if they share a doc_id or have none.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
