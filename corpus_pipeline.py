@@ -21,6 +21,8 @@ from staylake.llm.storage import stored
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letter go."""
     samples = language_samples(docs.where(fold(F.col("doc_id"), 3) != 1))
+    if not samples:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return with_language(docs, samples).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

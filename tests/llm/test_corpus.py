@@ -11,3 +11,9 @@ def test_rows_without_an_id_of_their_own_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = [tuple(r) for r in corpus_pipeline.first_of_duplicates(spark, docs, "").collect()]
     assert sorted(out, key=str) == sorted([*rows[:4], rows[5], rows[7]], key=str)
+
+
+def test_texts_stay_without_language_labels(spark):
+    rows = [(i, text, None) for i, text in enumerate(["some words", "漢字", "12 !?", "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
