@@ -8,13 +8,18 @@ word, so every task of every run computes the same ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\x0b\x0c\r"
 SHINGLE_WORDS = 5
 # Bytes hashed in one step: large enough for vector speed, small enough for the processor's cache.
 SLICE_BYTES = 1 << 19
+# Bytes of text that are worked on together, which bounds the memory of a task.
+BATCH_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -70,6 +75,19 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def text_slices(texts: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, int]]:
+    """Where to cut ``texts`` so that a part has at most ``most`` bytes, or one text: (begin, end) of each part.
+
+    Arrow batches have a fixed number of rows, whatever their length, so what works on every byte goes part by part.
+    """
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin, before = 0, 0
+    while begin < len(ends):
+        end = max(begin + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield begin, end
+        begin, before = end, ends[end - 1]
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """The hash of each range of bytes; the ranges are in order and don't overlap."""
     out = np.empty(len(starts), dtype=np.uint64)
