@@ -5,8 +5,8 @@ So the order of paragraphs doesn't matter, a paragraph can be added to or taken
 fingerprint without the rest of the text, and the fingerprints of two parts add up to that of
 the whole. The vector has three parts:
 
-* LANES numbers tell texts apart: a paragraph adds 32 random bits to each of a few of them, all chosen
-  by its hash, and two different multisets agree only if all of them do.
+* LANES numbers tell texts apart: a paragraph adds 32 bits to each, from a hash that begins with the lane's
+  number, so no lane follows from another. Two different multisets agree only if all of them do.
 * LIKENESS_LANES numbers measure how much differs: to each, every sentence of a paragraph adds a random number of
   a distribution with such heavy tails (Cauchy's) that a sum of n of them is typically n times as large as one. So
   the median difference of two texts grows with the number of sentences that only one of them has, however
@@ -21,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 64
-LANES_PER_PARAGRAPH = 4
+LANES = 16
 LIKENESS_LANES = 64
 _MODULUS = 1 << 32
 # The random numbers for likeness are kept in steps of 1 / _UNIT. Summed up, n of them have a median size of n * _TYPICAL.
@@ -37,12 +36,12 @@ _SENTENCE_ENDS = ".!?…"
 _FULL_WIDTH_ENDS = "。！？"
 
 
-def _lanes(hashes: Column, n: int, lane) -> Column:
-    """``lane(hashes, i)`` for i from 0 up to n, modulo 2 to the 32."""
-    # The array of one element binds the hashes to a variable, so they are computed once, not for every lane.
+def _lanes(parts: Column, n: int, lane) -> Column:
+    """``lane(parts, i)`` for i from 0 up to n, modulo 2 to the 32."""
+    # The array of one element binds the parts to a variable, so they are computed once, not for every lane.
     numbers = F.sequence(F.lit(0), F.lit(n - 1))
     return F.transform(
-        F.array(hashes), lambda bound: F.transform(numbers, lambda i: lane(bound, i).bitwiseAND(F.lit(_MODULUS - 1)))
+        F.array(parts), lambda bound: F.transform(numbers, lambda i: lane(bound, i).bitwiseAND(F.lit(_MODULUS - 1)))
     )[0]
 
 
@@ -67,17 +66,10 @@ def fingerprint(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     paragraphs = _lines(text)
-    hashes = F.flatten(
-        F.transform(paragraphs, lambda p: F.array(*(F.xxhash64(p, F.lit(k)) for k in range(LANES_PER_PARAGRAPH))))
-    )
     nothing = F.lit(0).cast("long")
 
-    def exact(hashes: Column, i: Column) -> Column:
-        return F.aggregate(
-            hashes,
-            nothing,
-            lambda total, h: total + F.when(h.bitwiseAND(F.lit(LANES - 1)) == i, F.shiftrightunsigned(h, 32)).otherwise(nothing),
-        )
+    def exact(paragraphs: Column, i: Column) -> Column:
+        return F.aggregate(paragraphs, nothing, lambda total, p: total + F.xxhash64(i, p).bitwiseAND(F.lit(_MODULUS - 1)))
 
     def heavy_tailed(hashes: Column, i: Column) -> Column:
         # For x between -1 and 1, 1 / x - x is close to Cauchy's distribution. Here x is a whole number, 2 to the 31 times as large.
@@ -89,7 +81,7 @@ def fingerprint(text: Column) -> Column:
 
     sentences = F.transform(_sentences(text), lambda s: F.xxhash64(s))
     return F.concat(
-        _lanes(hashes, LANES, exact), _lanes(sentences, LIKENESS_LANES, heavy_tailed), F.array(F.size(sentences).cast("long"))
+        _lanes(paragraphs, LANES, exact), _lanes(sentences, LIKENESS_LANES, heavy_tailed), F.array(F.size(sentences).cast("long"))
     )
 
 

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake.llm.labels import fold
-from staylake.llm.words import text_bytes
+from staylake.llm.words import text_bytes, text_slices
 
 UNDETERMINED = "und"
-# What is learned from: so many documents of each language, an excerpt of each.
-SAMPLE_DOCUMENTS = 150
-SAMPLE_CHARS = 400
+# What is learned from: the whole texts of so many documents of each language. Texts longer than LONG_TEXT
+# are chosen only where a language has too few others, as the automata take some 200 bytes a character.
+SAMPLE_DOCUMENTS = 32
+LONG_TEXT = 5_000
 # Long texts are parsed in segments of this many letters side by side. A phrase ends with its segment.
 SEGMENT = 256
-_SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +75,7 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    table = np.full((len(moves), alphabet), -1, dtype=np.int64)
+    table = np.full((len(moves), alphabet), -1, dtype=np.int32)
     for state, to in enumerate(moves):
         table[state, list(to)] = list(to.values())
     return table
@@ -95,14 +95,19 @@ class LanguageModel:
         tables, roots, offset = [], [], 0
         for text in texts:
             table = suffix_automaton(self.symbols[text].tolist(), width)
+            if (offset + len(table)) * width >= 1 << 31:
+                table = table.astype(np.int64)
             at_root = np.where(table[0] >= 0, table[0], 0)
+            stuck = table < 0
+            table += offset
+            table *= width
             # Where a phrase can't go on, a new one begins with the symbol: marked by a negative entry.
-            table = np.where(table >= 0, (table + offset) * width, ~((at_root + offset) * width))
+            np.copyto(table, ~((at_root + offset) * width), where=stuck)
             table[:, self.padding] = (np.arange(len(table)) + offset) * width
             tables.append(table)
             roots.append(offset * width)
             offset += len(table)
-        self.moves = np.concatenate(tables).ravel().astype(np.int32 if offset * width < 1 << 31 else np.int64)
+        self.moves = np.concatenate(tables).ravel()
         self.roots = np.array(roots, self.moves.dtype)
         self.bits = np.log2([len(t) + 1 for t in texts])
 
@@ -152,15 +157,13 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 def language_samples(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Sample text of each language in ``labelled`` (doc_id, text, lang), in order of the languages.
 
-    At most SAMPLE_DOCUMENTS excerpts of SAMPLE_CHARS characters of each. A hash of the id chooses the documents, and
-    another one where in the text an excerpt begins, so headers that many texts share don't stand for a language.
+    The whole texts of at most SAMPLE_DOCUMENTS of each, chosen by a hash of the id; of texts longer than LONG_TEXT the shortest.
     """
-    places = F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    begin = (F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places) + 1).cast("int")
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    length = F.greatest(F.char_length("text"), F.lit(LONG_TEXT))
+    chosen = Window.partitionBy("lang").orderBy(length, F.xxhash64("doc_id"), "doc_id", "text")
     rows = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("lang", "doc_id", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text"))
+        .select("lang", "doc_id", "text")
         .withColumn("i", F.row_number().over(chosen))
         .where(F.col("i") <= SAMPLE_DOCUMENTS)
         .collect()
@@ -185,16 +188,14 @@ def with_language(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column(0))
-            languages, scores, i = [], [], 0
-            while i < batch.num_rows:
-                j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + _SLICE_BYTES, side="right")) - 1)
+            languages, scores = [], []
+            for i, j in text_slices(batch.column(0)):
                 if samples:
                     found, score = _model(samples).identify(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
                 else:
                     found, score = [UNDETERMINED] * (j - i), np.zeros(j - i)
                 languages += found
                 scores.append(score)
-                i = j
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array(languages, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)]))],
                 names=["row", "lang_pred", "score"],

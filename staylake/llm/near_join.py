@@ -17,7 +17,7 @@ with another document's. The steps:
    their members and verified (``pairs_across``). Pairs already connected need no check, since
    only the components are asked for.
 
-Every step is exact: no list of candidates is cut.
+Every step is exact but for the hashes that stand for shingles: no list of candidates is cut.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.components import connected_components
-from staylake.llm.storage import stored
-from staylake.llm.words import SHINGLE_WORDS, mix, shingle_hashes
+from staylake.llm.words import SHINGLE_WORDS, mix, shingle_hashes, text_slices
+from staylake.session import stored
 
 SIMILARITY_PERCENT = 80
 # A shingle is common when at least this share of all documents holds it. There can be no more
@@ -39,8 +39,13 @@ SIMILARITY_PERCENT = 80
 # sent to every task, and their places in the order come from the same counts.
 COMMON_SHARE = 0.005
 
-_LOW = np.uint64(40)  # bits of a shingle's hash kept beside the number of its hash range
-_LOW_MASK = np.uint64((1 << 40) - 1)
+# Shingles that one task counts together, on average. There are as many hash ranges as that takes, so within a range
+# the 48 bits of a hash that are kept tell shingles apart however many there are in all.
+RANGE_SHINGLES = 1 << 20
+_LOW_BYTES = 6
+_LOW_MASK = np.uint64((1 << 48) - 1)
+# Bytes of text whose shingles a task holds at a time.
+_SLICE_BYTES = 8 << 20
 
 _PACKED = "bucket int, common boolean, docs binary, sizes binary, counts binary, shingles binary, holders binary"
 _PACKED_ARROW = pa.schema(
@@ -72,9 +77,16 @@ def shingle_sets(documents: DataFrame, text: str, doc_id: str, size: int = SHING
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, counts = _distinct(batch.column(1), size)
-            keys = [_sums(mix(shingles ^ np.uint64(salt)), counts).view(np.int64) for salt in (1, 2)]
-            held = np.sort(shingles)
+            sets, keys, sizes = [np.zeros(0, np.uint64)], [[], []], []
+            for begin, end in text_slices(batch.column(1), _SLICE_BYTES):
+                shingles, counts = _distinct(batch.column(1)[begin:end], size)
+                for salt, key in enumerate(keys, 1):
+                    key.append(_sums(mix(shingles ^ np.uint64(salt)), counts).view(np.int64))
+                sets.append(shingles)
+                sizes.append(counts)
+            keys, counts = [np.concatenate([np.zeros(0, np.int64), *k]) for k in keys], np.concatenate([np.zeros(0, np.int64), *sizes])
+            held = np.concatenate(sets)
+            held.sort()
             first = np.flatnonzero(np.r_[True, held[1:] != held[:-1]]) if len(held) else np.zeros(0, np.int64)
             times = np.diff(np.r_[first, len(held)])
             often = times >= max(2, COMMON_SHARE / 2 * batch.num_rows)
@@ -156,10 +168,10 @@ def shared_shingles(
     ranges = np.uint64(buckets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, j - i) for b in batches for i, j in text_slices(b.column(1), _SLICE_BYTES)):
             shingles, counts = _distinct(batch.column(1), size)
             docs, sizes = (np.repeat(x, counts) for x in (batch.column(0).to_numpy(), counts))
-            bucket = ((shingles >> _LOW) % ranges).astype(np.int32)
+            bucket = ((shingles >> np.uint64(32)) % ranges).astype(np.int32)
             is_common = np.isin(shingles, common)
             rows = []
             for flag in (False, True):
@@ -169,10 +181,10 @@ def shared_shingles(
                 at = at[np.argsort(to.astype(np.uint16) if buckets < 1 << 16 else to, kind="stable")]
                 if flag:
                     to = (docs[at] % buckets).astype(np.int32)
-                    ids = (bucket[at].astype(np.int64) << 40) | (shingles[at] & _LOW_MASK).astype(np.int64)
+                    ids = (bucket[at].astype(np.int64) << 48) | (shingles[at] & _LOW_MASK).astype(np.int64)
                     rows += _pack(to, True, docs[at], sizes[at], ids, common_docs[np.searchsorted(common, shingles[at])])
                 else:
-                    low = shingles[at].view(np.uint8).reshape(-1, 8)[:, :5]
+                    low = shingles[at].view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES]
                     rows += _pack(bucket[at], False, docs[at], sizes[at], np.ascontiguousarray(low))
             yield _record_batch(rows)
 
@@ -180,7 +192,7 @@ def shared_shingles(
         """Holders of each shingle of one hash range; shingles of one document only drop out."""
         docs, sizes, low, _ = _unpack(table, False)
         wide = np.zeros((len(docs), 8), np.uint8)
-        wide[:, :5] = low.reshape(-1, 5)
+        wide[:, :_LOW_BYTES] = low.reshape(-1, _LOW_BYTES)
         shingles = wide.view(np.int64).ravel()
         order = np.argsort(shingles, kind="stable")
         docs, sizes, shingles = docs[order], sizes[order], shingles[order]
@@ -189,7 +201,7 @@ def shared_shingles(
         holders = np.repeat(times, times)
         keep = holders > 1
         docs, sizes, shingles, holders = docs[keep], sizes[keep], shingles[keep], holders[keep]
-        shingles |= np.int64(key[0].as_py()) << 40
+        shingles |= np.int64(key[0].as_py()) << np.int64(48)
         to = (docs % buckets).astype(np.int32)
         order = np.lexsort((docs, to))
         rows = _pack(to[order], False, docs[order], sizes[order], shingles[order], holders[order])
@@ -311,8 +323,6 @@ def near_duplicates(
     nothing. Rows without doc_id are left out; rows that repeat a doc_id and its text are returned as
     often as they come. Other columns of ``documents`` are ignored.
     """
-    spark = documents.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(shingle_sets(documents, text, doc_id, size), "shingle-sets")
     sizes = sets.where("doc_id IS NOT NULL")
     least = COMMON_SHARE * sizes.count()
@@ -324,6 +334,7 @@ def near_duplicates(
 
     same = ["n_shingles", "key_a", "key_b"]
     classes = stored(sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
+    buckets = (classes.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES + 1
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     texts = texts.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
@@ -345,7 +356,9 @@ def near_duplicates(
     components = connected_components(links.union(across)).select(F.col("node").alias("first"), F.col("component").alias("reached"))
 
     resolved = classes.join(components, "first", "left").select(*same, F.coalesce("reached", "first").alias("component_id"))
-    return sizes.join(resolved, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = sizes.where("n_shingles > 0").join(resolved, same).select("doc_id", "n_shingles", "component_id")
+    # Texts without words have equal keys but no class: they would all meet in one task of the join.
+    return found.union(sizes.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
 def document_components(spark, source_dir: str) -> DataFrame:

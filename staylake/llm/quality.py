@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.labels import fold, labelled_sample
-from staylake.llm.words import hash_words, mix, text_bytes
+from staylake.llm.words import hash_words, mix, text_bytes, text_slices
+from staylake.session import stored
 
 HASH_BITS = 18
 MAX_LABELLED = 8_000
@@ -62,28 +63,31 @@ def _weight(z: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(np.abs(z) <= L1, 0.0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
 
-def fit_quality(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The learned weights, the last being that of a constant. Without texts all weights are 0."""
-    z, n = np.zeros((1 << HASH_BITS) + 1), np.zeros((1 << HASH_BITS) + 1)
-    families = _families(texts)
-    rows = []
-    for i in range(len(labels)):
-        shares = [(f[at[i] : at[i + 1]], at[i + 1] - at[i]) for f, at in families]
-        found = [(np.unique(f, return_counts=True), total) for f, total in shares if total]
-        at = np.concatenate([u for (u, _), _ in found] + [[1 << HASH_BITS]]).astype(np.int64)
-        x = np.concatenate([c / total for (_, c), total in found] + [[1.0]])
-        at, where = np.unique(at, return_inverse=True)
-        rows.append((at, np.bincount(where, x)))
-    order = np.random.default_rng(0)
-    for _ in range(EPOCHS):
-        for i in order.permutation(len(rows)):
-            at, x = rows[i]
-            w = _weight(z[at], n[at])
-            g = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - labels[i]) * x
-            sigma = (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA
-            z[at] += g - sigma * w
-            n[at] += g * g
-    return _weight(z, n).astype(np.float32)
+class Learner:
+    """The state of the online learner, which sees one text after another."""
+
+    def __init__(self, z: np.ndarray | None = None, n: np.ndarray | None = None):
+        self.z = np.zeros((1 << HASH_BITS) + 1) if z is None else z.copy()
+        self.n = np.zeros((1 << HASH_BITS) + 1) if n is None else n.copy()
+
+    def learn(self, texts: pa.Array, labels: np.ndarray) -> None:
+        families = _families(texts)
+        for i, label in enumerate(labels):
+            shares = [(f[at[i] : at[i + 1]], at[i + 1] - at[i]) for f, at in families]
+            found = [(np.unique(f, return_counts=True), total) for f, total in shares if total]
+            at = np.concatenate([u for (u, _), _ in found] + [[1 << HASH_BITS]]).astype(np.int64)
+            x = np.concatenate([c / total for (_, c), total in found] + [[1.0]])
+            at, where = np.unique(at, return_inverse=True)
+            x = np.bincount(where, x)
+            w = _weight(self.z[at], self.n[at])
+            g = (1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - label) * x
+            sigma = (np.sqrt(self.n[at] + g * g) - np.sqrt(self.n[at])) / ALPHA
+            self.z[at] += g - sigma * w
+            self.n[at] += g * g
+
+    def weights(self) -> np.ndarray:
+        """The learned weights, the last being that of a constant. Before any text all are 0."""
+        return _weight(self.z, self.n).astype(np.float32)
 
 
 def quality_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -96,16 +100,27 @@ def quality_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 
 def quality_weights(sample: DataFrame) -> np.ndarray:
-    """Learn from ``sample`` (text, label), which must be of bounded size: one task sees all of it."""
+    """Learn from ``sample`` (doc_id, text, label), of a bounded number of rows: one task reads them in turn.
+
+    The task holds a part of the texts at a time. Each of the EPOCHS reads them in another order. A row that is repeated counts again.
+    """
+    sample = stored(sample.select("doc_id", "text", "label"), "quality-sample")
+    learner = Learner()
+    for epoch in range(EPOCHS):
+        z, n = learner.z, learner.n
 
-    def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        weights = fit_quality(table.column("text").combine_chunks(), table.column("label").to_numpy())
-        return pa.table({"weights": pa.array([weights.tobytes()], pa.binary())})
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            state = Learner(z, n)
+            for batch in batches:
+                for begin, end in text_slices(batch.column(0)):
+                    state.learn(batch.column(0)[begin:end], batch.column(1)[begin:end].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (state.z, state.n)], names=["z", "n"])
 
-    together = sample.withColumn("all", F.lit(True)).groupBy("all")
-    learned = together.applyInArrow(fit, "weights binary").first()
-    return np.frombuffer(learned[0], np.float32) if learned else np.zeros((1 << HASH_BITS) + 1, np.float32)
+        order = F.xxhash64("doc_id", F.lit(epoch))
+        turn = sample.repartition(1).sortWithinPartitions(order, "doc_id", "text", "label").select("text", "label")
+        learned = turn.mapInArrow(learn, "z binary, n binary").first()
+        learner = Learner(*(np.frombuffer(x) for x in learned)) if learned else learner
+    return learner.weights()
 
 
 def with_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -113,7 +128,9 @@ def with_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(quality_scores(batch.column(1), weights))], names=["doc_id", "score"])
+            for begin, end in text_slices(batch.column(1)):
+                scores = quality_scores(batch.column(1)[begin:end], weights)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], pa.array(scores)], names=["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 

@@ -1,25 +1,10 @@
-"""Intermediate tables of the operators, kept in the cluster's shared folder."""
+"""Files that tasks read and write themselves."""
 
 from __future__ import annotations
 
 import re
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
-
-from staylake.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return the written table.
-
-    Later steps read the files instead of computing ``df`` again, so they all see the same rows,
-    and a lost executor costs only the tasks it was running.
-    """
-    spark: SparkSession = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
 
 
 def file_at(path: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.labels import fold, labelled_sample
-from staylake.llm.storage import stored
-from staylake.llm.words import SEPARATORS, hash_words, text_bytes, word_hashes
+from staylake.llm.words import SEPARATORS, hash_words, text_bytes, text_slices, word_hashes
+from staylake.session import stored
 
 MAX_LABELLED = 16_000
 MAX_LEXICON = 5_000
@@ -57,6 +57,13 @@ def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.stack([h ^ np.uint64(i) for i, (h, _) in enumerate(found)]), found[0][1]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of bounded size: the features take a multiple of the text's memory."""
+    for batch in batches:
+        for begin, end in text_slices(batch.column(0)):
+            yield batch.slice(begin, end - begin)
+
+
 def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     totals = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
     return totals[at[1:]] - totals[at[:-1]]
@@ -102,9 +109,9 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
     """Sorted hashes of the terms that mark toxic texts in ``sample`` (text, label)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, at = _terms(*text_bytes(batch.column(0)))
-            label = batch.column(1).to_numpy()
+        for part in _parts(batches):
+            terms, at = _terms(*text_bytes(part.column(0)))
+            label = part.column(1).to_numpy()
             held = [np.unique(terms[:, a:b]) for a, b in zip(at[:-1], at[1:])]
             toxic = np.repeat(label, [len(h) for h in held])
             found, where = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_inverse=True)
@@ -134,10 +141,10 @@ def with_features(rows: DataFrame, lexicon: np.ndarray, *columns: str) -> DataFr
     """``columns`` of ``rows`` (longs) and a vector of the text's features."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = features(batch.column(0), lexicon)
+        for part in _parts(batches):
+            values = features(part.column(0), lexicon)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], lists], names=[*columns, "values"])
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], lists], names=[*columns, "values"])
 
     kept = [F.col(c).cast("long").alias(c) for c in columns]
     made = rows.select("text", *kept).mapInArrow(run, ", ".join(f"{c} long" for c in columns) + ", values array<double>")

@@ -10,8 +10,9 @@ import pytest
 
 from staylake.llm.decontamination import benchmark_matches, best_match, without_benchmark
 from staylake.llm.language import language_samples, suffix_automaton, with_language
-from staylake.llm.quality import fit_quality, quality_scores
-from staylake.llm.toxicity import with_toxicity
+from staylake.llm.quality import EPOCHS, HASH_BITS, Learner, quality_scores, quality_weights
+from staylake.llm.toxicity import features, with_toxicity
+from staylake.llm.words import text_slices, word_hashes
 
 WORDS = {"en": "the house and garden were open with light".split(), "de": "das haus und der garten waren offen mit licht".split()}
 
@@ -58,12 +59,36 @@ def test_quality_on_held_out_texts():
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in good[:50]] + [f"{w} " * 30 for w in WORDS["de"] * 5]
     texts, labels = good + bad, np.array([1] * len(good) + [0] * len(bad))
     part = np.arange(len(texts)) % 3 == 0
-    weights = fit_quality(pa.array([t for t, p in zip(texts, part) if not p]), labels[~part])
+    learner, order = Learner(), np.random.default_rng(0)
+    for _ in range(EPOCHS):
+        turn = order.permutation(np.flatnonzero(~part))
+        learner.learn(pa.array([texts[i] for i in turn]), labels[turn])
+    weights = learner.weights()
     scores = quality_scores(pa.array([t for t, p in zip(texts, part) if p]), weights)
     assert ((scores >= 0.5) == labels[part]).mean() > 0.97
     assert np.isfinite(quality_scores(pa.array(["", None, "x" * 100_000], pa.string()), weights)).all()
 
 
+def test_parts_of_a_batch_do_not_matter(spark):
+    rng = random.Random(8)
+    texts = pa.array([None, "", *(sentence(rng, "en", rng.randint(1, 900)) for _ in range(60)), None])
+    parts = list(text_slices(texts, 2_000))
+    assert [a for a, _ in parts] == [0, *(b for _, b in parts[:-1])] and parts[-1][1] == len(texts) and len(parts) > 20
+    lexicon = np.sort(word_hashes(pa.array(["garden", "light"]))[0] ^ np.uint64(2))
+    assert (np.concatenate([features(texts[a:b], lexicon) for a, b in parts]) == features(texts, lexicon)).all()
+    weights = np.random.default_rng(0).normal(size=(1 << HASH_BITS) + 1)
+    assert np.allclose(np.concatenate([quality_scores(texts[a:b], weights) for a, b in parts]), quality_scores(texts, weights))
+
+
+def test_quality_is_learned_in_one_pass_an_epoch(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, "en") if i % 3 else sentence(rng, "de"), int(i % 3 > 0)) for i in range(300)]
+    df = spark.createDataFrame([*rows, *rows[:5], (900, None, 0), (901, "", 1)], "doc_id long, text string, label int")
+    scores = quality_scores(pa.array([t for _, t, _ in rows]), quality_weights(df))
+    assert ((scores >= 0.5) == np.array([label for *_, label in rows])).all()
+    assert not quality_weights(df.limit(0)).any()
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, "en") + (" you are such a " + rng.choice(["snark", "grumble"]) if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(600)]

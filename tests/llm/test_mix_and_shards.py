@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.llm.fingerprints import added, document_fingerprints, fingerprint, likeness, removed
+from staylake.llm.fingerprints import LANES, added, document_fingerprints, fingerprint, likeness, removed
 from staylake.llm.mixing import mixed, number_of_words
 from staylake.llm.sharding import balanced_shards, byte_size
 
@@ -67,6 +67,15 @@ def test_fingerprints_add_up(spark):
     assert row.order and row.sum and row.rest and row.same == 1 and row.other < 0.1 and 0.2 < row.part < 1
 
 
+def test_fingerprint_is_a_sum_of_independent_hashes(spark):
+    paragraphs = ["one", "two", "two", "é" * 5_000]
+    text = "\n".join(["", *paragraphs, " "])
+    hashes = [F.sum(F.xxhash64(F.lit(i), "p").bitwiseAND(F.lit((1 << 32) - 1))) % F.lit(1 << 32) for i in range(LANES)]
+    sums = spark.createDataFrame([(p,) for p in paragraphs], "p string").agg(F.array(*hashes)).first()[0]
+    found = spark.createDataFrame([(text,), (None,), ("",)], "t string").select(fingerprint(F.col("t"))).collect()
+    assert found[0][0][:LANES] == sums and not any(found[1][0]) and not any(found[2][0])
+
+
 def test_likeness_of_texts_of_any_length(spark):
     rows = []
     for n in (10, 100, 3000):

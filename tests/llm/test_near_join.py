@@ -68,6 +68,13 @@ def test_equals_comparison_of_all_pairs_without_common_shingles(spark, monkeypat
     assert joined(spark, rows) == by_all_pairs(rows)
 
 
+def test_ranges_and_parts_do_not_matter(spark, monkeypatch):
+    rows = made_up_texts(seed=5, copies=25)
+    monkeypatch.setattr("staylake.llm.near_join.RANGE_SHINGLES", 500)
+    monkeypatch.setattr("staylake.llm.near_join._SLICE_BYTES", 2_000)
+    assert joined(spark, rows) == by_all_pairs(rows)
+
+
 def test_links_exactly_at_the_threshold(spark):
     words = [f"w{i}" for i in range(40)]
     # 9 shingles, the last replaced: 8 in common of 10 in all; then 7 of 9 and 4 of 5.
