@@ -15,15 +15,24 @@ from staylake.llm.language import UNDETERMINED, language_samples, with_language
 from staylake.llm.mixing import mixed, number_of_words
 from staylake.llm.near_join import near_duplicates
 from staylake.llm.sharding import balanced_shards, byte_size
-from staylake.llm.storage import stored
+from staylake.session import stored
+
+
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` beside the whole row, which comes back untouched from operators that add columns of their own."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), *columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
+    """Documents whose language can be told; texts that are null or have no letter go.
+
+    Without any document to learn a language from, all texts with a letter stay. Repeated rows are judged alike.
+    """
     samples = language_samples(docs.where(fold(F.col("doc_id"), 3) != 1))
-    if not samples:  # no labels to learn from
+    if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return with_language(docs, samples).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    told = with_language(_packed(docs, "text"), samples, ["document"]).where(F.col("lang_pred") != UNDETERMINED)
+    return told.select("document.*")
 
 
 def first_of_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,19 +48,27 @@ def first_of_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null and empty texts hold none; repeated rows are judged alike."""
     return without_benchmark(docs, spark.read.parquet(f"{source_dir.rstrip('/')}/benchmark.parquet"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The standard mix of sources, each document repeated as often as it is taken."""
-    chosen = mixed(docs, number_of_words(F.col("text")))
-    return chosen.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies").cast("int")))).select(docs.columns)
+    """The standard mix of sources, each document repeated as often as it is taken.
+
+    Documents without a source count as a source of their own. Rows that share an id are taken alike.
+    """
+    chosen = mixed(_packed(docs, "doc_id", "source", "text"), number_of_words(F.col("text")))
+    return chosen.select("document", F.explode(F.array_repeat("document", F.col("copies").cast("int"))).alias("taken")).select("taken.*")
 
 
 def shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All rows with their shard and their slot in it."""
-    return balanced_shards(docs, byte_size(F.col("text")), "doc_id")
+    """All rows with their size in bytes, their shard and their slot in it; null texts have one byte.
+
+    Columns of ``docs`` named shard or slot are replaced. One named size stays, and the bytes are left out.
+    """
+    kept = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    cut = balanced_shards(_packed(docs, "doc_id", "text"), byte_size(F.col("text")), "doc_id")
+    return cut.select(*kept, *(["size"] if "size" not in docs.columns else []), "shard", "slot")
 
 
 STAGES = [
