@@ -41,7 +41,7 @@ COMMON_SHARE = 0.005
 
 # Shingles that one task counts together, on average. There are as many hash ranges as that takes, so within a range
 # the 48 bits of a hash that are kept tell shingles apart however many there are in all.
-RANGE_SHINGLES = 1 << 20
+RANGE_SHINGLES = 1 << 21
 _LOW_BYTES = 6
 _LOW_MASK = np.uint64((1 << 48) - 1)
 # Bytes of text whose shingles a task holds at a time.
