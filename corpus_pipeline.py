@@ -40,7 +40,11 @@ def first_of_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
     Different texts all stay, also if they share a doc_id or have none.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    total, ids = docs.agg(F.count("*"), F.countDistinct("doc_id")).first()
+    if ids == total:
+        rows = docs.withColumn("_row", F.col("doc_id"))
+    else:  # only a stored number tells rows apart
+        rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
