@@ -34,6 +34,12 @@ def test_rows_without_an_id_of_their_own_stay(spark):
     assert sorted(out, key=str) == sorted([*rows[:4], rows[5], rows[7]], key=str)
 
 
+def test_smallest_id_of_a_group_stays(spark):
+    words = [" ".join(f"{name}{i}" for i in range(30)) for name in "ab"]
+    docs = spark.createDataFrame([(5, words[0]), (3, words[0] + " end"), (4, words[0]), (1, words[1]), (2, None), (6, "")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.first_of_duplicates(spark, docs, "").collect()) == [1, 2, 3, 6]
+
+
 def test_texts_stay_without_language_labels(spark):
     rows = [(i, text, None) for i, text in enumerate(["some words", "漢字", "12 !?", "", None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
