@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
 from staylake.plans import audit, gold, models, quality, reconcile, reports, silver
+from staylake.plans.daily import DailyRuns
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
 from staylake.schemas import BRONZE, GOLD
@@ -406,6 +407,11 @@ def build_gold(spark: SparkSession, source_dir: str, run_id: str | None = None)
     return p.build_gold(run_id)
 
 
+def incremental_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One run for each day on which files landed, over that day's files only; the dashboard as each run left it."""
+    return DailyRuns(_warehouse(spark, "incremental_all_layers"), buckets=8).run_all(RawTables(spark, source_dir).landing())
+
+
 def run_all_layers(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
     """Landed files to bronze, silver, quarantine and gold under one run id; the dashboard."""
     run_id = run_id or run_id_now()
