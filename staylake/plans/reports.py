@@ -251,17 +251,26 @@ def amount_mismatch_report(bookings: DataFrame) -> DataFrame:
 # Payments ----------------------------------------------------------------------------------
 def payment_balance(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     """Per silver booking: paid, refunded and outstanding amounts from silver payments."""
+    return balances(bookings, payment_sums(payments))
+
+
+def payment_sums(payments: DataFrame) -> DataFrame:
+    """Per booking_id: payment_count, paid and refunded."""
     status = F.col("payment_status")
-    per_booking = payments.groupBy("booking_id").agg(
+    return payments.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
         filtered_sum("paid_amount", status == "Paid").alias("paid"),
         filtered_sum("paid_amount", status == "Refunded").alias("refunded"),
     )
+
+
+def balances(bookings: DataFrame, sums: DataFrame) -> DataFrame:
+    """The balance of each booking, given the sums of its payments."""
     paid = F.coalesce(F.col("paid"), F.lit(0)).cast(MONEY_SUM)
     refunded = F.coalesce(F.col("refunded"), F.lit(0)).cast(MONEY_SUM)
     return (
         bookings.select("booking_id", "booking_status", "total_amount")
-        .join(per_booking, "booking_id", "left")
+        .join(sums, "booking_id", "left")
         .select(
             "booking_id",
             "booking_status",
