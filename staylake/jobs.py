@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
-from staylake.plans import audit, gold, models, quality, reconcile, reports, silver
+from staylake.plans import audit, gold, history, matching, models, quality, reconcile, reports, silver, sketches
 from staylake.plans.daily import DailyRuns
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
@@ -525,3 +525,42 @@ def landing_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files by delay after their delivery date, with those that never came."""
     raw = RawTables(spark, source_dir)
     return reports.landing_arrival_lag(raw.landing(), raw.table("delivery_schedule"))
+
+
+# Past states and matches -------------------------------------------------------------------
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue as it stood on every past day."""
+    s = _silver(spark, source_dir)
+    return history.revenue_as_known(s.raw.bookings(), s.hotels)
+
+
+def cancellation_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel the share of bookings still standing after each day with a cancellation."""
+    s = _silver(spark, source_dir)
+    return history.cancellation_timing(s.bookings, s.raw.bookings())
+
+
+def gold_difference(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    """The bookings by which monthly revenue as of a date differs from today's, both versions stored."""
+    s = _silver(spark, source_dir)
+    warehouse, raw = _warehouse(spark, "gold_difference"), s.raw.bookings()
+    versions, numbers = history.BookingVersions(warehouse), []
+    for rows in (raw.where(F.col("booking_date").isNull() | (F.col("booking_date") < F.lit(as_of))), raw):
+        numbers.append(versions.store(silver.clean_bookings(rows, s.hotels)))
+        warehouse.replace(gold.monthly_revenue(versions.read(numbers[-1])), "gold", "monthly_revenue")
+    return versions.difference(*numbers)
+
+
+def orphan_payment_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open booking that each payment with an unknown booking id probably belongs to."""
+    s = _silver(spark, source_dir, "bookings")
+    balances = reports.payment_balance(s.bookings, s.payments)
+    return matching.orphan_payment_matches(s.raw.payments(), s.raw.bookings(), s.bookings, balances)
+
+
+def stored_price_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price levels over the 28 days up to every date of the reporting period, from stored daily summaries."""
+    warehouse = _warehouse(spark, "stored_price_sketches")
+    warehouse.replace(sketches.daily_price_sketches(_silver(spark, source_dir, "bookings").bookings), "gold", "daily_price_sketches")
+    daily = warehouse.read("gold", "daily_price_sketches")
+    return sketches.price_levels(daily, sketches.trailing(daily, DEFAULT_RULES.period_start, DEFAULT_RULES.period_end))
