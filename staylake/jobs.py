@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
-from staylake.plans import audit, gold, history, matching, models, quality, reconcile, reports, silver, sketches
+from staylake.plans import audit, expansion, gold, history, matching, models, quality, reconcile, reports, silver, sketches
 from staylake.plans.daily import DailyRuns
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
@@ -564,3 +564,9 @@ def stored_price_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.replace(sketches.daily_price_sketches(_silver(spark, source_dir, "bookings").bookings), "gold", "daily_price_sketches")
     daily = warehouse.read("gold", "daily_price_sketches")
     return sketches.price_levels(daily, sketches.trailing(daily, DEFAULT_RULES.period_start, DEFAULT_RULES.period_end))
+
+
+def replay_quarantine(spark: SparkSession, source_dir: str, new_cities: tuple[str, ...] = ("Goa", "Kochi", "Pune")) -> DataFrame:
+    """Per raw table, the silver and rejected rows before and after new cities are served."""
+    warehouse, raw, run_id = _warehouse(spark, "replay_quarantine"), RawTables(spark, source_dir), run_id_now()
+    return expansion.replay_quarantine(warehouse, {t: raw.table(t) for t in BRONZE}, new_cities, (run_id, f"{run_id}-new-cities"))
