@@ -17,6 +17,7 @@ from staylake.config import DEFAULT_RULES
 from staylake.functions import run_id_now
 from staylake.plans import audit, expansion, gold, history, matching, models, quality, reconcile, reports, silver, sketches
 from staylake.plans.daily import DailyRuns
+from staylake.plans.deliveries import BookingDeliveries
 from staylake.plans.entities import ENTITIES
 from staylake.plans.pipeline import Pipeline, StageFailed, run_concurrently
 from staylake.schemas import BRONZE, GOLD
@@ -570,3 +571,12 @@ def replay_quarantine(spark: SparkSession, source_dir: str, new_cities: tuple[st
     """Per raw table, the silver and rejected rows before and after new cities are served."""
     warehouse, raw, run_id = _warehouse(spark, "replay_quarantine"), RawTables(spark, source_dir), run_id_now()
     return expansion.replay_quarantine(warehouse, {t: raw.table(t) for t in BRONZE}, new_cities, (run_id, f"{run_id}-new-cities"))
+
+
+def withdraw_booking_delivery(spark: SparkSession, source_dir: str, delivery: dt.date | None = dt.date(2025, 9, 1)) -> DataFrame:
+    """Silver bookings after all deliveries were loaded and one was taken back."""
+    s = _silver(spark, source_dir)
+    deliveries = BookingDeliveries(_warehouse(spark, "withdraw_booking_delivery"), s.hotels, buckets=8)
+    deliveries.load(s.raw.bookings(), s.raw.payments())
+    deliveries.withdraw(delivery, run_id_now())
+    return deliveries.bookings.silver()

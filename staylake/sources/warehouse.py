@@ -52,6 +52,9 @@ class Warehouse:
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def tables(self, layer: str) -> list[str]:
+        return sorted(self._children(f"{self.root}/{layer}"))
+
     # -- replaced tables ---------------------------------------------------------------------
     def _versions(self, layer: str, table: str) -> list[int]:
         out = []
