@@ -68,3 +68,18 @@ def test_whole_run(spark, tmp_path, rows):
     assert bool(out) == bool(rows) and not {r.doc_id for r in out} & {200, 201, 202, 203}
     assert {tuple(r)[:-2] for r in out} <= set(rows)
     assert len({(r.shard, r.slot) for r in out}) == len(out)
+
+
+def test_language_mix_report(spark, tmp_path):
+    rows = made_up_rows()
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.language_mix_report(spark, str(tmp_path)).collect()
+    documents = {s: sum(r.documents for r in out if r.step == s) for s in range(6)}
+    assert documents[0] == len(rows) and documents[1] == len(rows) - 3 and documents[3] == documents[2] - 1 and documents[5] == documents[4]
+    came = {(r.source, r.lang): (r.documents, r.words) for r in out if r.step == 0}
+    for source, lang in came:
+        texts = [r[1] or "" for r in rows if (r[3], r[2]) == (source, lang)]
+        assert came[source, lang] == (len(texts), sum(len(t.split()) for t in texts))
+    for step in documents:
+        assert sum(r.share_of_words for r in out if r.step == step) == pytest.approx(1)
