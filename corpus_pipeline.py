@@ -6,7 +6,9 @@ hands the stored table to the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.llm.decontamination import without_benchmark
@@ -90,3 +92,21 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, source_dir), f"corpus-{name}")
     return STAGES[-1][1](spark, docs, source_dir)
+
+
+def language_mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each stage leaves of each source and language: documents, words, and their shares of what the stage leaves in all.
+
+    Step 0 are the documents as they came. Null sources and languages are groups of their own; documents that the mix repeats count as often.
+    """
+    docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
+    parts = []
+    for step, (name, stage) in enumerate([("documents", None), *STAGES]):
+        if stage is not None:
+            docs = stored(stage(spark, docs, source_dir), f"report-{name}")
+        sized = docs.select("source", "lang", number_of_words(F.col("text")).alias("words"))
+        sums = sized.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum("words").alias("words"))
+        parts.append(sums.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*"))
+    of_step = Window.partitionBy("step")
+    shares = [F.try_divide(F.col(c), F.sum(c).over(of_step)).alias(f"share_of_{c}") for c in ("documents", "words")]
+    return reduce(DataFrame.union, parts).select("*", *shares)
