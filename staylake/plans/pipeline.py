@@ -85,10 +85,10 @@ class Pipeline:
         """Replace one bronze table with the entity's landed files; False (nothing replaced)
         when a file fails validation or the entity has no files. Logs one row per file."""
         own = landing.where(F.col("file_name").startswith(f"{entity}/"))
-        return self._load(lambda _: own, landed_file_checksums(own), run_id, [entity])
+        return self._load(lambda: own, landed_file_checksums(own), run_id, [entity])
 
     def _load(
-        self, lines: Callable[[list[str]], DataFrame], checksums: DataFrame, run_id: str, entities: list[str]
+        self, lines: Callable[[], DataFrame], checksums: DataFrame, run_id: str, entities: list[str]
     ) -> bool:
         """Load ``entities`` in order, stopping at the first that fails; logs every attempted file.
 
@@ -96,7 +96,8 @@ class Pipeline:
         and checksums of all landed files make one small stored table; the per-entity verdicts (five
         rows) are the only figures brought to the driver.
         """
-        files = self.landed_files(file_validation(lines(entities)), checksums, run_id)
+        landing = lines()
+        files = self.landed_files(file_validation(landing), checksums, run_id)
         verdicts = {
             r.entity: (r.n_files, r.n_failed)
             for r in files.groupBy("entity")
@@ -119,7 +120,7 @@ class Pipeline:
 
         def write(entity: str):
             started = utc_now()
-            rows = parsed_records(lines([entity]), entity).select(*BRONZE[entity].fieldNames())
+            rows = parsed_records(landing, entity).select(*BRONZE[entity].fieldNames())
             self.warehouse.replace(rows, "bronze", entity)
             return (entity, started, utc_now(), True)
 
@@ -177,7 +178,7 @@ class Pipeline:
         Returns one row per attempted file: dataset, file_name, status, row_count, checksum. An entity
         that fails has its files returned as ``failed``; the run log then says that the stage failed.
         """
-        self._load_all(lambda _: landing, landed_file_checksums(landing), run_id)
+        self._load_all(lambda: landing, landed_file_checksums(landing), run_id)
         return self.load_results(run_id).drop("size_bytes")
 
     def load_csv_folder(self, landing_root: str, run_id: str) -> DataFrame:
@@ -185,15 +186,11 @@ class Pipeline:
 
         Checksums are those of the files' true bytes. A file without a header line fails its entity.
         """
-        spark = self.spark
-
-        def lines(entities: list[str]) -> DataFrame:
-            return file_records(file_lines(spark.read, entity_folders(spark, landing_root, entities)))
-
-        self._load_all(lines, file_checksums(spark, entity_folders(spark, landing_root)), run_id)
+        folders = entity_folders(self.spark, landing_root)
+        self._load_all(lambda: file_records(file_lines(self.spark.read, folders)), file_checksums(self.spark, folders), run_id)
         return self.load_results(run_id)
 
-    def _load_all(self, lines: Callable[[list[str]], DataFrame], checksums: DataFrame, run_id: str) -> bool:
+    def _load_all(self, lines: Callable[[], DataFrame], checksums: DataFrame, run_id: str) -> bool:
         """Load all five tables and log the stage; whether every entity loaded."""
         started = utc_now()
         try:
@@ -307,7 +304,7 @@ class Pipeline:
 
         Raises :class:`StageFailed` when an entity doesn't load, before silver is touched.
         """
-        if not self._load_all(lambda _: landing, landed_file_checksums(landing), run_id):
+        if not self._load_all(lambda: landing, landed_file_checksums(landing), run_id):
             raise StageFailed("bronze load failed; see the file rows of this run")
         self.build_silver(run_id)
         self.build_gold(run_id)

@@ -27,11 +27,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylake.schemas import BRONZE
+from staylake.session import stored
 
 # Field texts read as NULL (the common spreadsheet and dataframe spellings of a missing value).
 NULL_TOKENS = (
@@ -44,6 +45,8 @@ NULL_TOKENS = (
 # the start of the line would make the regex engine skip the character after it.
 # The repeats are possessive: they never give text back, so a field of any length needs no stack.
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Every field that is complete, for Python; the match stops before a quoted field without its closing quote.
+_COMPLETE = r'(?:,(?:"[^"]*(?:""[^"]*)*"(?!")[^,]*|(?!")[^,]*))*'
 
 
 def entity_of(file_name: Column) -> Column:
@@ -283,44 +286,129 @@ def in_file_order(lines: DataFrame) -> DataFrame:
     return numbered.repartition("file_name").sortWithinPartitions("file_name", "block_start", "position")
 
 
+def _parts(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines as one row each: file_name, block_start, part_no, text, and what they do to quotes.
+
+    Whether a run starts inside a quoted field isn't known yet, so both cases are tried: ``open_after`` and ``records``
+    tell whether a field is open behind the run and how many records ended in it if it starts outside of quotes,
+    ``open_after_open`` and ``records_open`` if it starts inside.
+    """
+
+    # Defined inside so that it ships to the workers by value, with no import of this package.
+    def join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import re
+
+        import pandas as pd
+
+        complete = re.compile(_COMPLETE)
+
+        def passed(run: list[str], is_open: bool) -> tuple[bool, int]:
+            records = 0
+            for line in run:
+                if '"' in line:
+                    text = (',"' if is_open else ",") + line
+                    is_open = complete.match(text).end() < len(text)
+                    records += not is_open
+                elif not is_open and line not in ("", "\r"):
+                    records += 1
+            return is_open, records
+
+        current, number = None, 0
+        for batch in batches:
+            out = []
+            keys, texts = list(zip(batch["file_name"], batch["block_start"])), batch["line"].tolist()
+            starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                number = number + 1 if keys[a] == current else 0
+                current, run = keys[a], texts[a:b]
+                out.append((*current, number, "\n".join(run), *passed(run, False), *passed(run, True)))
+            yield pd.DataFrame(out, columns=names)
+
+    schema = (
+        "file_name string, block_start bigint, part_no int, text string, "
+        "open_after boolean, records bigint, open_after_open boolean, records_open bigint"
+    )
+    names = [field.split()[0] for field in schema.split(", ")]
+    return lines.select("file_name", "block_start", F.make_valid_utf8("data").alias("line")).mapInPandas(join_lines, schema)
+
+
+def _part_starts(parts: DataFrame) -> DataFrame:
+    """For each part whether it starts inside a quoted field (``is_open``) and how many records end before it (``before``).
+
+    A part closes or opens quotes whatever came before, or swaps the two cases, or changes nothing. So the state behind
+    it is that of the last part of the first kind, swapped as often as parts since then swap. One file's parts meet in
+    one task, but only as these few numbers for some thousand lines each.
+    """
+    order = Window.partitionBy("file_name").orderBy("block_start", "part_no")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fixed = F.col("open_after") == F.col("open_after_open")
+    swaps = F.sum(F.when(F.col("open_after") & ~F.col("open_after_open"), 1).otherwise(0)).over(so_far)
+    counted = parts.drop("text").withColumn("swaps", swaps)
+    last = F.last(F.when(fixed, F.col("open_after").cast("int") + F.col("swaps")), ignorenulls=True).over(so_far)
+    after = counted.withColumn("after", (F.coalesce(last, F.lit(0)) + F.col("swaps")) % 2 == 1)
+    begun = after.withColumn("is_open", F.lag("after", 1, False).over(order))
+    ended = F.when(F.col("is_open"), F.col("records_open")).otherwise(F.col("records"))
+    return begun.select("file_name", "block_start", "part_no", "is_open", (F.sum(ended).over(so_far) - ended).alias("before"))
+
+
 def file_records(lines: DataFrame) -> DataFrame:
     """Lines of :func:`file_lines` as the parser takes them: ``file_name, line_no, line``, one row per record.
 
     A quoted field may hold line breaks, so a line that ends inside one is joined to the next. Blank
-    lines between records are left out, so record 1 is the header. A task holds one record at a time.
+    lines between records are left out, so record 1 is the header.
+
+    A large file is read by as many tasks as it has splits, and its lines aren't shuffled: each task sums up what its
+    lines do to quotes, and running totals of that tell every split whether it starts inside a quoted field. Only
+    records that cross from one run of lines to the next are put together afterwards, each by itself. The lines and
+    the records are stored under the shared folder, so however often the result is used, the files are read once.
     """
 
     # Defined inside so that it ships to the workers by value, with no import of this package.
-    def join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import re
 
         import pandas as pd
 
-        # Every field that is complete; the match stops before a quoted field without its closing quote.
-        complete = re.compile(r'(?:,(?:"[^"]*(?:""[^"]*)*"(?!")[^,]*|(?!")[^,]*))*')
-        current, number, parts = None, 0, []
+        complete = re.compile(_COMPLETE)
+        # The part being read, the records ended so far, the lines of an open record, and whether it began in an earlier part.
+        part, number, pending, is_open, begun_before = None, 0, [], False, False
         for batch in batches:
             out = []
-            for name, line in zip(batch["file_name"], batch["line"]):
-                if name != current:
-                    if parts:
-                        out.append((current, number + 1, "\n".join(parts)))
-                    current, number, parts = name, 0, []
-                if parts or '"' in line:
-                    text = (',"' if parts else ",") + line
-                    parts.append(line)
-                    if complete.match(text).end() < len(text):
+            columns = (batch[c] for c in ("file_name", "block_start", "part_no", "is_open", "before", "line"))
+            for name, block, part_no, opened, before, line in zip(*columns):
+                if (name, block, part_no) != part:
+                    if pending:
+                        out.append((part[0], number + 1, "\n".join(pending), *part[1:]))
+                    part, number, pending, is_open, begun_before = (name, block, part_no), before, [], opened, opened
+                if is_open or '"' in line:
+                    text = (',"' if is_open else ",") + line
+                    pending.append(line)
+                    is_open = complete.match(text).end() < len(text)
+                    if is_open:
                         continue
-                    line, parts = "\n".join(parts), []
-                if line not in ("", "\r"):
-                    number += 1
-                    out.append((name, number, line))
-            yield pd.DataFrame(out, columns=["file_name", "line_no", "line"])
-        if parts:
-            yield pd.DataFrame([(current, number + 1, "\n".join(parts))], columns=["file_name", "line_no", "line"])
-
-    texts = in_file_order(lines).select("file_name", F.make_valid_utf8("data").alias("line"))
-    return texts.mapInPandas(join_lines, "file_name string, line_no int, line string")
+                    line, pending = "\n".join(pending), []
+                elif line in ("", "\r"):
+                    continue
+                number += 1
+                out.append((name, number, line, *(part[1:] if begun_before else (None, None))))
+                begun_before = False
+            yield pd.DataFrame(out, columns=names).astype({"block_start": "Int64", "part_no": "Int32"})
+        if pending:
+            yield pd.DataFrame([(part[0], number + 1, "\n".join(pending), *part[1:])], columns=names)
+
+    schema = "file_name string, line_no bigint, line string, block_start bigint, part_no int"
+    names = [field.split()[0] for field in schema.split(", ")]
+    parts = stored(_parts(lines), "file-parts")
+    placed = parts.select("file_name", "block_start", "part_no", "text").join(
+        stored(_part_starts(parts), "file-part-starts"), ["file_name", "block_start", "part_no"]
+    )
+    in_order = placed.select("file_name", "block_start", "part_no", "is_open", "before", F.explode(F.split("text", "\n")).alias("line"))
+    records = stored(in_order.mapInPandas(split_records, schema), "file-records")
+    pieces = records.where(F.col("part_no").isNotNull()).groupBy("file_name", "line_no")
+    joined = pieces.agg(F.array_sort(F.collect_list(F.struct("block_start", "part_no", "line"))).alias("pieces"))
+    return records.where(F.col("part_no").isNull()).select("file_name", "line_no", "line").union(
+        joined.select("file_name", "line_no", F.array_join("pieces.line", "\n"))
+    )
 
 
 def entity_folders(spark: SparkSession, landing_root: str, entities: Iterable[str] = tuple(BRONZE)) -> list[str]:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import hashlib
+import random
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -243,6 +244,52 @@ def test_records_of_real_files_keep_line_breaks_in_quotes(spark, tmp_path):
     }
 
 
+def _records_in_one_go(text):
+    """The records of a whole file, character by character; a newline at its end belongs to none."""
+    text = text.removesuffix("\n")
+    records, record, quoted, field_start = [], "", False, True
+    i = 0
+    while i < len(text):
+        c = text[i]
+        if quoted and c == '"' and text[i + 1 : i + 2] == '"':
+            record, i = record + '""', i + 2
+            continue
+        if c == '"' and (quoted or field_start):
+            quoted = not quoted
+        if c == "\n" and not quoted:
+            records, record, field_start = [*records, record], "", True
+        else:
+            record, field_start = record + c, c == "," and not quoted
+        i += 1
+    return [r for r in [*records, record] if r not in ("", "\r")]
+
+
+def test_one_file_is_split_into_records_by_several_tasks(spark, tmp_path):
+    """Made-up files of random quotes, commas and line breaks, cut anywhere, also inside quotes."""
+    pick = random.Random(5)
+    words = ["a", "bc,", '"x\ny"', '"', '""', ",", "\n", "\n", "\r\n", ',"', '",', '5" nail', "é\n"]
+    files = {f"hotels_raw/{i}.csv": "".join(pick.choices(words, k=400)) for i in range(6)}
+    (tmp_path / "hotels_raw").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    small = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        lines = L.file_lines(spark.read, f"{tmp_path}/hotels_raw")
+        assert lines.where("file_name = 'hotels_raw/0.csv'").select(F.spark_partition_id()).distinct().count() > 2
+        records = L.file_records(lines)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = {}
+    for r in sorted(records.collect(), key=lambda r: (r.file_name, r.line_no)):
+        got.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, text in files.items():
+        assert got.get(name, []) == list(enumerate(_records_in_one_go(text), 1)), text
+
+
 def test_long_fields_double_returns_and_loose_dates(spark):
     """Made-up lines: a quoted field of a million characters, two carriage returns, and dates that aren't ISO."""
     long_text = 'a,""b""' * 150_000
