@@ -191,11 +191,13 @@ def file_validation(landing: DataFrame, entity: str | None = None) -> DataFrame:
 
     One pass over the landed lines for every entity at once (the entity's column list is picked
     per row), so the landing table is scanned once and aggregated once, not once per entity.
-    Files in folders without a declared bronze table are ignored.
+    A file in a folder without a declared bronze table fails: none of its columns is known.
     """
     entities = [entity] if entity else list(BRONZE)
-    lines = landed_lines(landing, entity).where(F.col("entity").isin(entities))
-    known = _per_entity(entities, lambda e: F.array(*[F.lit(c) for c in BRONZE[e].fieldNames()]))
+    lines = landed_lines(landing, entity)
+    known = F.coalesce(
+        _per_entity(entities, lambda e: F.array(*[F.lit(c) for c in BRONZE[e].fieldNames()])), F.array().cast("array<string>")
+    )
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", "entity", fields_of(F.col("text")).alias("header")
     ).select(

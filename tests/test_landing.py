@@ -154,6 +154,13 @@ def test_file_rules(spark):
     assert (v["hotels_raw/e.csv"].unknown_columns, v["hotels_raw/e.csv"].status) == (1, "fail")
 
 
+def test_files_in_unknown_folders_fail(spark):
+    landed = _landing(spark, {"guests_raw/a.csv": ["hotel_id,name", "H1,x", "H2"], "hotels_raw/a.csv": ["hotel_id", "H1"]})
+    found = {r.file_name: r for r in L.file_validation(landed).collect()}
+    assert tuple(found["guests_raw/a.csv"]) == ("guests_raw/a.csv", "guests_raw", 2, 1, 0, 2, 0, 0, "fail")
+    assert found["hotels_raw/a.csv"].status == "pass"
+
+
 def brute_force_validation(source_dir):
     out = {}
     for name, lines in _files(source_dir).items():
