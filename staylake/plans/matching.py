@@ -15,12 +15,30 @@ from staylake.plans.silver import clean
 from staylake.session import stored
 
 PERCENT, DAYS = 1, 7
-# Amounts lie in buckets whose ends differ by 3%, so all that are within 1% of an amount lie in its own or in one next to it.
-_WIDTH = math.log(1.03)
+# Amounts lie in buckets whose ends differ by 30%; what is within 1% of an amount lies less than REACH buckets from it.
+_WIDTH, _REACH = math.log(1.3), 0.05
 
 
-def _amount_bucket(amount: Column, shift: float = 0.0) -> Column:
-    return F.floor(F.log(amount.cast("double")) / _WIDTH + shift).cast("int")
+def _amount_bucket(shift: float = 0.0) -> Column:
+    return F.floor(F.log(F.col("amount").cast("double")) / _WIDTH + shift).cast("int")
+
+
+def _best(rows: DataFrame, among: DataFrame, balance: str) -> DataFrame:
+    """For each id of ``rows`` the best partner in ``among``: id, amount, partner (with id, amount, days). ``balance`` names the amount that is owed.
+
+    Both have day, amount, days and id, and partners have the same day; ``among`` has each amount once a day. So the best
+    one on a day is next to the row in the order of amounts, and no pairs have to be made of all that are possible.
+    """
+    near = among.select("day", F.explode(F.array_distinct(F.array(_amount_bucket(-_REACH), _amount_bucket(_REACH)))).alias("bucket"), "amount", F.struct("amount", "days", "id").alias("partner"))
+    both = rows.select("day", _amount_bucket().alias("bucket"), "amount", "days", "id").unionByName(near, allowMissingColumns=True)
+    group = Window.partitionBy("day", "bucket")
+    # Of equal amounts the possible partners come first in either order.
+    up, down = (group.orderBy(amount, F.col("partner").isNull()) for amount in (F.asc("amount"), F.desc("amount")))
+    sides = [F.last("partner", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for w, c in ((up, "below"), (down, "above"))]
+    found = both.select("*", *sides).where("partner IS NULL").select("id", "amount", "days", F.explode(F.array("below", "above")).alias("partner"))
+    gap, days = F.abs(F.col("amount") - F.col("partner.amount")), F.col("days") + F.col("partner.days")
+    possible = found.where(F.col("partner").isNotNull() & (gap * 100 <= F.col(balance) * PERCENT))
+    return possible.groupBy("id", "amount").agg(F.min(F.struct(gap, F.abs(days), "partner.id", "partner.amount", days.alias("days"))).alias("partner"))
 
 
 def orphan_payment_matches(payments_raw: DataFrame, bookings_raw: DataFrame, bookings: DataFrame, balances: DataFrame) -> DataFrame:
@@ -38,24 +56,17 @@ def orphan_payment_matches(payments_raw: DataFrame, bookings_raw: DataFrame, boo
     open_ = balances.where("balance > 0").select("booking_id", "balance").join(bookings.select("booking_id", "booking_date"), "booking_id")
     owed = open_.where("booking_date IS NOT NULL").groupBy("balance", "booking_date").agg(F.min("booking_id").alias("booking_id"))
 
-    # Days lie in buckets of 15, so 7 days either way reach at most one other bucket.
-    def day_bucket(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (2 * DAYS + 1))
-
-    amounts = F.array_distinct(F.array(*(_amount_bucket(F.col("paid_amount"), s) for s in (-0.5, 0.5))))
-    days = F.array_distinct(F.array(*(day_bucket(F.date_add("payment_date", d)) for d in (-DAYS, DAYS))))
-    left = paid.withColumn("amount_bucket", F.explode(amounts)).withColumn("day_bucket", F.explode(days))
-    right = owed.withColumn("amount_bucket", _amount_bucket(F.col("balance"))).withColumn("day_bucket", day_bucket(F.col("booking_date")))
-    gap, days_gap = F.col("paid_amount") - F.col("balance"), F.datediff("payment_date", "booking_date")
-    pairs = (
-        left.join(right, ["amount_bucket", "day_bucket"])
-        .where((F.abs(gap) * 100 <= F.col("balance") * PERCENT) & (F.abs(days_gap) <= DAYS))
-        .select("payment_id", "booking_id", "paid_amount", "balance", gap.cast("decimal(28,2)").alias("amount_gap"), days_gap.alias("days_gap"))
-    )
-
-    def best(of: str, partner: str) -> DataFrame:
-        order = Window.partitionBy(of).orderBy(F.abs("amount_gap"), F.abs("days_gap"), partner)
-        return pairs.withColumn("n", F.row_number().over(order)).where("n = 1").drop("n")
+    paid, owed = stored(paid, "unassigned-payments"), stored(owed, "open-bookings")
+    # A payment takes part on every day on which its booking may have been made; days: from that day to its own.
+    days = F.explode(F.array(*map(F.lit, range(-DAYS, DAYS + 1)))).alias("days")
+    amount = F.col("paid_amount").cast("decimal(28,2)").alias("amount")
+    payments = paid.select("*", days).select(F.date_sub("payment_date", F.col("days")).alias("day"), amount, "days", F.col("payment_id").alias("id"))
+    open_bookings = owed.select(F.col("booking_date").alias("day"), F.col("balance").cast("decimal(28,2)").alias("amount"), F.lit(0).alias("days"), F.col("booking_id").alias("id"))
+    first = payments.groupBy("day", "amount").agg(F.min(F.struct(F.abs("days"), "id", "days")).alias("first")).select("day", "amount", "first.days", "first.id")
 
-    pairs = stored(pairs, "possible-matches")
-    return best("payment_id", "booking_id").join(best("booking_id", "payment_id").select("payment_id", "booking_id"), ["payment_id", "booking_id"]).select(pairs.columns)
+    of_payment = _best(payments, open_bookings, "partner.amount").select(
+        F.col("id").alias("payment_id"), F.col("partner.id").alias("booking_id"), F.col("amount").cast("decimal(18,2)").alias("paid_amount"),
+        F.col("partner.amount").alias("balance"), (F.col("amount") - F.col("partner.amount")).cast("decimal(28,2)").alias("amount_gap"), F.col("partner.days").alias("days_gap"),
+    )
+    of_booking = _best(open_bookings, first, "amount").select(F.col("partner.id").alias("payment_id"), F.col("id").alias("booking_id"))
+    return of_payment.join(of_booking, ["payment_id", "booking_id"], "left_semi")

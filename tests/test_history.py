@@ -12,7 +12,9 @@ from bags import spark_bag
 from pyspark.sql import functions as F
 
 from staylake import jobs
-from staylake.plans import gold, history, silver
+from staylake.plans import gold, history, matching, silver
+from staylake.schemas import BRONZE
+from staylake.session import stored
 from staylake.sources.tables import RawTables
 from staylake.sources.warehouse import Warehouse
 
@@ -123,6 +125,23 @@ def test_orphan_payment_matches(spark, sf001, raw, frames):
     assert set(map(tuple, jobs.orphan_payment_matches(spark, sf001).collect())) == want and want
 
 
+def test_many_possible_matches_are_not_paired(spark, monkeypatch):
+    """Amounts and dates so close that every payment could belong to every booking."""
+    n, day = 300, dt.date(2025, 8, 15)
+    payments = [(f"P{i:03}", None, "Paid", Decimal(100_000 + 2 * i) / 100, day + dt.timedelta(i % 5)) for i in range(n)]
+    owed = [(f"B{i:03}", Decimal(100_001 + 3 * i) / 100, day + dt.timedelta(i % 3)) for i in range(n)]
+    bookings = spark.createDataFrame([(b, on) for b, _, on in owed], "booking_id string, booking_date date")
+    balances = spark.createDataFrame([r[:2] for r in owed], "booking_id string, balance decimal(28,2)")
+    rows = []
+    monkeypatch.setattr(matching, "stored", lambda df, name: rows.append(df.count()) or stored(df, name))
+    found = matching.orphan_payment_matches(spark.createDataFrame(payments, BRONZE["payments_raw"]), bookings, bookings, balances).collect()
+    assert max(rows) <= n
+    order = {(p, b): (abs(a - c), abs((on - made).days)) for p, _, _, a, on in payments for b, c, made in owed}
+    by_payment = {p: min((order[p, b], b) for b, *_ in owed)[1] for p, *_ in payments}
+    by_booking = {b: min((order[p, b], p) for p, *_ in payments)[1] for b, *_ in owed}
+    assert {(r.payment_id, r.booking_id) for r in found} == {(p, b) for p, b in by_payment.items() if by_booking[b] == p}
+
+
 def test_price_levels(spark, sf001, frames):
     rows = frames.bookings.select("checkin_date", "room_type", "hotel_id", "room_price_per_night").collect()
     out = {(r.end_date, r.room_type): r for r in jobs.stored_price_sketches(spark, sf001).collect()}
