@@ -35,10 +35,13 @@ def stream_bronze_bookings(
     warehouse: Warehouse,
     checkpoint: str,
     run_id: str,
-    max_files: int = 1,
+    max_bytes: int = 512 * 1024**2,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest; returns the running query (``awaitTermination`` for a backfill)."""
+    """Start the ingest; returns the running query (``awaitTermination`` for a backfill).
+
+    A batch takes the oldest waiting files up to ``max_bytes`` in all, at least one.
+    """
     entity = "bookings_raw"
     log = RunLog(warehouse)
     cols = BRONZE[entity].fieldNames()
@@ -67,7 +70,7 @@ def stream_bronze_bookings(
         log.append_frame(entries.join(logged, "message", "left_anti"))
 
     writer = (
-        file_lines(spark.readStream.option("maxFilesPerTrigger", max_files), f"{landing_root.rstrip('/')}/{entity}/")
+        file_lines(spark.readStream.option("maxBytesPerTrigger", max_bytes), f"{landing_root.rstrip('/')}/{entity}/")
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -142,6 +142,20 @@ def test_stream_bronze_files_once(spark):
     assert RunLog(wh).read().count() == 3
 
 
+def test_stream_bronze_takes_many_small_files_at_once(spark):
+    root = tempfile.mkdtemp(prefix="staylake-landing-")
+    os.makedirs(os.path.join(root, "landing", "bookings_raw"))
+    wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    header = ",".join(BRONZE["bookings_raw"].fieldNames())
+    for i in range(5):  # made up for the test
+        with open(os.path.join(root, "landing", "bookings_raw", f"b-{i}.csv"), "w") as fh:
+            fh.write(f"{header}\nB{i},H1,Delhi,Standard,2025-06-01,2025-07-10,2025-07-12,2,OTA,Leisure,Confirmed,1000,2000\n")
+    bronze_stream.stream_bronze_bookings(spark, os.path.join(root, "landing"), wh, os.path.join(root, "ck"), "run-m").awaitTermination()
+    assert sorted(r.file_name for r in bronze_stream.bronze_stream_table(wh).collect()) == [f"bookings_raw/b-{i}.csv" for i in range(5)]
+    assert RunLog(wh).read().count() == 5
+    assert [name for name in os.listdir(os.path.join(root, "ck", "commits")) if name.isdigit()] == ["0"]
+
+
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark):
     _, wh, hotels, keys = _setup(spark)
     merge = SilverMerge(wh, "bookings")
