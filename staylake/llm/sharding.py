@@ -1,9 +1,10 @@
 """Contiguous shards of near-equal byte size, cut by global prefix sums.
 
-Rows are range-partitioned and sorted, and each partition runs up its own sizes. The totals of the
-partitions, one row each, then give every partition the sum of all before it. With that each row
-knows how many bytes precede it overall, and the shards are cut at equal distances. No step sees
-all rows in one place.
+The rows' order values and sizes, without the rows, are range-partitioned and sorted, and each partition
+runs up its own sizes. The totals of the partitions, one row each, then give every partition the sum of
+all before it. With that it is known how many bytes precede each row overall, and the shards are cut at
+equal distances. The rows themselves travel once, to the places found for their value and size. No step
+sees all rows in one place.
 """
 
 from __future__ import annotations
@@ -44,18 +45,18 @@ def _running(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def balanced_shards(rows: DataFrame, size: Column, order_by: str, shards: int = SHARDS) -> DataFrame:
     """``rows`` with the columns size, shard (0 to shards - 1) and slot, its place in the shard from 0.
 
-    Shards follow the order of ``order_by``, nulls first; rows with equal values stay in one partition, in any
+    Shards follow the order of ``order_by``, nulls first, and then of size; rows equal in both lie in any
     order. A row goes to the shard that holds its middle byte, so a shard's size differs from the equal
     share by at most one row at each end, and a row larger than a share can leave a neighbour empty.
     Columns named size, shard or slot are replaced.
     """
     kept = [F.col(f"`{c}`") for c in rows.columns if c not in ("size", "shard", "slot")]
-    ranged = rows.select(size.cast("long").alias("size"), F.col(order_by).alias("_order"), F.struct(*kept).alias("row"))
-    ranged = ranged.repartitionByRange("_order").sortWithinPartitions("_order").select("size", "row")
+    key = F.struct(F.col(order_by).alias("value"), size.cast("long").alias("size")).alias("_key")
+    ranged = rows.select(key).repartitionByRange("_key").sortWithinPartitions("_key").select("_key.size", "_key")
     schema = T.StructType([*ranged.schema, *map(T.StructField, ("_part", "_row", "_before"), (T.IntegerType(), T.LongType(), T.LongType()))])
-    placed = stored(ranged.mapInArrow(_running, schema), "shard-order")
+    ordered = stored(ranged.mapInArrow(_running, schema), "shard-order")
 
-    totals = placed.groupBy("_part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    totals = ordered.groupBy("_part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
     before, overall = Window.orderBy("_part"), Window.partitionBy()
     offsets = totals.select(
         "_part",
@@ -63,13 +64,19 @@ def balanced_shards(rows: DataFrame, size: Column, order_by: str, shards: int =
         (F.sum("bytes").over(before) - F.col("bytes")).alias("bytes_before"),
         F.sum("bytes").over(overall).alias("all_bytes"),
     )
-    middle = (F.col("bytes_before") + F.col("_before")) + F.col("size") / 2
-    shard = F.least(F.floor(middle / F.col("all_bytes") * shards), F.lit(shards - 1)).cast("int")
-    cut = placed.join(F.broadcast(offsets), "_part").select(  # one row for each partition
-        "row", "size", shard.alias("shard"), (F.col("rows_before") + F.col("_row")).alias("_row")
+    places = ordered.join(F.broadcast(offsets), "_part").select(  # one row for each partition
+        "_key", "size", "all_bytes", (F.col("rows_before") + F.col("_row")).alias("_row"), (F.col("bytes_before") + F.col("_before")).alias("_before")
     )
-    starts = cut.groupBy("shard").agg(F.min("_row").alias("_start"))
-    return cut.join(F.broadcast(starts), "shard").select(  # one row for each shard
+    shard = F.least(F.floor((F.col("_before") + F.col("size") / 2) / F.col("all_bytes") * shards), F.lit(shards - 1)).cast("int")
+    starts = places.groupBy(shard.alias("shard")).agg(F.min("_row").alias("_start"))
+
+    # Rows of one value and size take the places from the first one on.
+    first = places.groupBy("_key").agg(*(F.min(c).alias(c) for c in ("_row", "_before", "all_bytes")))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key")) - 1
+    placed = rows.select(key, F.struct(*kept).alias("row")).withColumn("_nth", nth).join(first, "_key").select(
+        "row", "_key.size", "all_bytes", (F.col("_row") + F.col("_nth")).alias("_row"), (F.col("_before") + F.col("_nth") * F.col("_key.size")).alias("_before")
+    )
+    return placed.withColumn("shard", shard).join(F.broadcast(starts), "shard").select(  # one row for each shard
         "row.*", "size", "shard", (F.col("_row") - F.col("_start")).alias("slot")
     )
 

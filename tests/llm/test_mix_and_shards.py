@@ -8,9 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from staylake.llm import sharding
 from staylake.llm.fingerprints import LANES, added, document_fingerprints, fingerprint, likeness, removed
 from staylake.llm.mixing import mixed, number_of_words
 from staylake.llm.sharding import balanced_shards, byte_size
+from staylake.session import stored
 
 
 def test_mix_reaches_targets(spark):
@@ -57,6 +59,22 @@ def test_shards_are_contiguous_and_even(spark):
     assert balanced_shards(df.limit(0), byte_size(F.col("text")), "doc_id").count() == 0
 
 
+def test_shards_of_repeated_and_missing_ids(spark, monkeypatch):
+    rows = [(None if i % 5 == 0 else i // 7, "x" * (i % 3)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = []
+    monkeypatch.setattr(sharding, "stored", lambda frame, name: kept.append(frame.schema.simpleString()) or stored(frame, name))
+    out = sharding.balanced_shards(df, byte_size(F.col("text")), "doc_id", 7).collect()
+    assert not any("text" in schema for schema in kept)  # texts are not copied to find their places
+    assert sorted((r.doc_id or -1, r.text) for r in out) == sorted((i or -1, t) for i, t in rows)
+    ordered = sorted(out, key=lambda r: (r.shard, r.slot))
+    assert [r.doc_id for r in ordered] == sorted((r.doc_id for r in out), key=lambda i: (i is not None, i))
+    for s in range(7):
+        mine = [r for r in ordered if r.shard == s]
+        assert [r.slot for r in mine] == list(range(len(mine)))
+        assert abs(sum(r.size for r in mine) - sum(r.size for r in out) / 7) <= 6
+
+
 def test_fingerprints_add_up(spark):
     df = spark.createDataFrame([("one\ntwo\n\nthree", "three\none\ntwo", "one\ntwo", "three", "four")], "a string, b string, c string, d string, e string")
     f = {c: fingerprint(F.col(c)) for c in "abcde"}
