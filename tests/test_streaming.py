@@ -175,3 +175,21 @@ def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark):
     assert {r.booking_id for r in merge.silver().collect()} == {"B2"}
     merge.revalidate(keys)
     assert as_bag(merge.silver().collect()) == expected
+
+
+def test_deferred_merges_rewrite_buckets_when_the_table_has_doubled(spark):
+    _, wh, hotels, keys = _setup(spark)
+    merge = SilverMerge(wh, "bookings", buckets=2, deferred=True)
+    everything, rewritten = _all_bookings(spark), []
+    batches = [PHASE_1, PHASE_2, PHASE_1, PHASE_2[:1], PHASE_1[:1], PHASE_2[2:]]
+    for i, rows in enumerate(batches):
+        merge.merge(spark.createDataFrame([tuple(r) for r in rows], BRONZE["bookings_raw"]), keys)
+        rewritten.append(tuple(wh.bucket_folders("merged", "bookings").values()))
+        so_far = spark.createDataFrame([tuple(r) for batch in batches[: i + 1] for r in batch], BRONZE["bookings_raw"])
+        assert as_bag(SilverMerge(wh, "bookings").silver().collect()) == as_bag(clean_bookings(so_far, hotels).collect())
+    assert 1 < len(set(rewritten)) < len(batches)
+    wh.remove_old_versions("merged", "bookings")
+    assert as_bag(merge.silver().collect()) == as_bag(clean_bookings(everything, hotels).collect())
+    # The latest judgement of a row counts, also while both lie in its bucket.
+    merge.merge(everything, keys.where("hotel_id <> 'H1'"))
+    assert {r.booking_id for r in merge.silver().collect()} == {"B2"}
