@@ -53,7 +53,7 @@ def stream_silver_bookings(
 
     ``hotel_keys`` is the static ``hotel_id`` column of silver hotels.
     """
-    merge = SilverMerge(warehouse, "bookings", rules)
+    merge = SilverMerge(warehouse, "bookings", rules, deferred=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge.merge(batch, hotel_keys)
