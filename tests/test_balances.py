@@ -60,3 +60,19 @@ def test_both_folders_are_read(spark, tmp_path):
         stream = PaymentBalances(Warehouse(spark, str(tmp_path / "warehouse")), buckets=2)
         stream.start(*folders, spark.createDataFrame([("H1",)], "hotel_id string"), str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted((r.booking_id, r.payment_count, int(r.balance)) for r in stream.table().collect()) == [("B1", 2, 800), ("B2", 1, 800), ("B3", 0, 900)]
+
+
+def test_stored_balances_are_moved_once(spark, tmp_path, monkeypatch):
+    hotels = spark.createDataFrame([("H1",)], "hotel_id string")
+    warehouse = Warehouse(spark, str(tmp_path))
+    stream, replace, exchanges = PaymentBalances(warehouse, buckets=2), warehouse.replace, []
+
+    def counted(df, layer, table, **kwargs):
+        if layer == "gold":
+            exchanges.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return replace(df, layer, table, **kwargs)
+
+    monkeypatch.setattr(warehouse, "replace", counted)
+    for i, batch in enumerate(BATCHES[:2]):
+        stream.merge(*(spark.createDataFrame(rows, BRONZE[t]) for rows, t in zip(batch, ("bookings_raw", "payments_raw"))), hotels, i)
+    assert exchanges == [1, 1]
