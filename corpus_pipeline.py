@@ -100,12 +100,13 @@ def language_mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Step 0 are the documents as they came. Null sources and languages are groups of their own; documents that the mix repeats count as often.
     """
     docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
+    # Texts pass the stages unchanged, so their words are counted once and the number goes along.
+    docs = docs.withColumn("_words", number_of_words(F.col("text")))
     parts = []
     for step, (name, stage) in enumerate([("documents", None), *STAGES]):
         if stage is not None:
             docs = stored(stage(spark, docs, source_dir), f"report-{name}")
-        sized = docs.select("source", "lang", number_of_words(F.col("text")).alias("words"))
-        sums = sized.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum("words").alias("words"))
+        sums = docs.groupBy("source", "lang").agg(F.count("*").alias("documents"), F.sum("_words").alias("words"))
         parts.append(sums.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "*"))
     of_step = Window.partitionBy("step")
     shares = [F.try_divide(F.col(c), F.sum(c).over(of_step)).alias(f"share_of_{c}") for c in ("documents", "words")]

@@ -83,3 +83,12 @@ def test_language_mix_report(spark, tmp_path):
         assert came[source, lang] == (len(texts), sum(len(t.split()) for t in texts))
     for step in documents:
         assert sum(r.share_of_words for r in out if r.step == step) == pytest.approx(1)
+
+
+def test_report_counts_words_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(made_up_rows(), SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    counted, count = [], corpus_pipeline.number_of_words
+    monkeypatch.setattr(corpus_pipeline, "number_of_words", lambda text: counted.append(text) or count(text))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, docs, __: docs) for name in ("first", "second")])
+    out = corpus_pipeline.language_mix_report(spark, str(tmp_path)).collect()
+    assert len(counted) == 1 and len({sum(r.words for r in out if r.step == s) for s in range(3)}) == 1
