@@ -193,3 +193,16 @@ def test_deferred_merges_rewrite_buckets_when_the_table_has_doubled(spark):
     # The latest judgement of a row counts, also while both lie in its bucket.
     merge.merge(everything, keys.where("hotel_id <> 'H1'"))
     assert {r.booking_id for r in merge.silver().collect()} == {"B2"}
+
+
+def test_several_tasks_rewrite_a_bucket_of_a_deferred_merge(spark):
+    _, wh, hotels, keys = _setup(spark)
+    merge, everything = SilverMerge(wh, "bookings", buckets=1, deferred=True), _all_bookings(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merge.merge(everything, keys)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (folder,) = wh.bucket_folders("merged", "bookings").values()
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) > 1
+    assert as_bag(merge.silver().collect()) == as_bag(clean_bookings(everything, hotels).collect())
