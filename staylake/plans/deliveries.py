@@ -28,8 +28,8 @@ UNDATED = "undated"
 class BookingDeliveries:
     def __init__(self, warehouse: Warehouse, hotels: DataFrame, rules: Rules = DEFAULT_RULES, buckets: int = 32):
         self.wh, self.hotels = warehouse, hotels.select("hotel_id")
-        self.bookings = SilverMerge(warehouse, "bookings", rules, buckets)
-        self.payments = SilverMerge(warehouse, "payments", rules, buckets)
+        self.bookings = SilverMerge(warehouse, "bookings", rules, buckets, spread=True)
+        self.payments = SilverMerge(warehouse, "payments", rules, buckets, spread=True)
 
     def bronze(self, without: str | None = None) -> DataFrame:
         """The raw bookings of all deliveries, or of all but one."""

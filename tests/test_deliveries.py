@@ -44,3 +44,26 @@ def test_withdrawn_and_loaded_again(spark, sf0001, tmp_path, monkeypatch):
     assert_built_from(raw.bookings())
     deliveries.withdraw(None, "r4")
     assert_built_from(raw.bookings().where("booking_date IS NOT NULL"))
+
+
+def test_several_tasks_write_a_bucket(spark, sf0001, tmp_path):
+    raw = RawTables(spark, sf0001)
+    hotels = silver.clean_hotels(raw.hotels())
+    wh = Warehouse(spark, str(tmp_path))
+    deliveries = BookingDeliveries(wh, hotels, buckets=1)
+    some = raw.bookings().where("booking_date between '2025-08-15' and '2025-09-15'")
+
+    def files() -> int:
+        (folder,) = wh.bucket_folders("merged", "bookings").values()
+        return len([name for name in wh._names(folder) if name.endswith(".parquet")])
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        deliveries.load(some)
+        assert files() > 1
+        deliveries.withdraw(dt.date(2025, 9, 1), "run-w")
+        assert files() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rest = some.where("booking_date < '2025-09-01'")
+    assert spark_bag(deliveries.bookings.silver()) == spark_bag(silver.clean_bookings(rest, hotels))
