@@ -62,7 +62,7 @@ def stream_monthly_revenue(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``gold.monthly_revenue`` equal to the monthly revenue of all raw rows read so far."""
-    merge = SilverMerge(warehouse, "bookings", rules)
+    merge = SilverMerge(warehouse, "bookings", rules, deferred=True)
     revenue = MonthlyRevenueMerge(warehouse)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,9 +74,8 @@ def stream_monthly_revenue(
         revenue_v = None if last is None else last.revenue_version
         # Start from the state of the last committed batch, whatever a failed attempt left.
         base_revenue = warehouse.read_version("gold", "monthly_revenue", revenue_v, GOLD["monthly_revenue"])
-        touched = merge.merge(batch, hotel_keys)
-        warehouse.replace(base_revenue, "gold", "monthly_revenue")
-        revenue.apply(merge.silver(touched, silver_v or 0), merge.silver(touched))
+        before, after = merge.merge_changes(batch, hotel_keys, silver_v or 0)
+        revenue.apply(before, after, base_revenue)
         warehouse.append(
             spark.createDataFrame(
                 [(batch_id, warehouse.current_version("merged", "bookings"), warehouse.current_version("gold", "monthly_revenue"))],

@@ -9,6 +9,8 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from staylake.plans import gold, reports
 from staylake.plans.incremental import SilverMerge
 from staylake.plans.silver import clean_bookings, clean_hotels, reject_bookings
@@ -206,3 +208,17 @@ def test_several_tasks_rewrite_a_bucket_of_a_deferred_merge(spark):
     (folder,) = wh.bucket_folders("merged", "bookings").values()
     assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) > 1
     assert as_bag(merge.silver().collect()) == as_bag(clean_bookings(everything, hotels).collect())
+
+
+def test_changes_of_a_merge_are_those_of_its_keys(spark):
+    _, wh, hotels, keys = _setup(spark)
+    merge = SilverMerge(wh, "bookings", buckets=1, deferred=True)
+    first, second = (spark.createDataFrame([tuple(r) for r in rows], BRONZE["bookings_raw"]) for rows in (PHASE_1, PHASE_2))
+    merge.merge(first, keys)
+    version, ids = merge.version(), [r[0] for r in second.selectExpr("trim(booking_id)").distinct().collect()]
+    for _ in range(2):  # the second time as after a stop between the merge and its commit
+        changes = merge.merge_changes(second, keys, version)
+        for got, rows in zip(changes, (first, _all_bookings(spark))):
+            expected = clean_bookings(rows, hotels).where(F.col("booking_id").isin(ids))
+            assert as_bag(got.collect()) == as_bag(expected.collect())
+    assert as_bag(merge.silver().collect()) == as_bag(clean_bookings(_all_bookings(spark), hotels).collect())
